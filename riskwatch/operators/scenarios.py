@@ -1,0 +1,125 @@
+"""What-if analysis: loans under an economic downturn, and outcomes that are not reported yet."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskwatch import policy
+from riskwatch.functions.draws import uniform, uniform_int, unit_draw, weighted_choice
+from riskwatch.functions.loans import valid_label
+from riskwatch.functions.values import clip
+from riskwatch.operators.features import with_features
+from riskwatch.operators.labels import with_logged_score
+
+
+@dataclass(frozen=True)
+class Scenario:
+    """How applicants change. Each loan draws its own change uniformly from each range."""
+
+    income_factor: tuple[float, float]
+    cost_factor: tuple[float, float]
+    down_payment_factor: tuple[float, float]
+    bureau_drop: tuple[int, int]
+    extra_dependents: tuple[int, int]
+    rate_rise: tuple[float, float]
+    category_shares: Mapping[str, Mapping[str, float]]
+
+
+# The standard stress: poorer, more indebted borrowers buy dearer units with less money down.
+DOWNTURN = Scenario(
+    income_factor=(0.55, 0.80),
+    cost_factor=(1.10, 1.30),
+    down_payment_factor=(0.45, 0.75),
+    bureau_drop=(80, 179),
+    extra_dependents=(1, 3),
+    rate_rise=(1.0, 4.0),
+    category_shares={
+        "has_existing_loan": {"Yes": 0.75, "No": 0.25},
+        "res_resident_status": {"Rented": 0.60, "Living with Parents": 0.25, "Owned": 0.15},
+        "channel": {"ONLINE": 0.65, "DEALER": 0.25, "DIRECT": 0.10},
+        "manufacturer": {
+            "Rusi": 0.35,
+            "TMX": 0.25,
+            "Honda": 0.15,
+            "Yamaha": 0.10,
+            "Suzuki": 0.10,
+            "Kawasaki": 0.05,
+        },
+    },
+)
+
+# Projected outcomes run a tenth worse than scored; arrears are drawn from these ranges of days.
+OUTCOME_PESSIMISM = 1.10
+DEFAULTED_ARREARS = (90, 180)
+PERFORMING_ARREARS = (0, 59)
+
+
+def under_stress(
+    loans: DataFrame,
+    identity: Sequence[str],
+    scenario: Scenario = DOWNTURN,
+    seed: int = policy.SEED,
+) -> DataFrame:
+    """The loans as they would be in the scenario, kept within the limits of an application.
+
+    The ``identity`` columns fix a loan's draws. A missing number stays missing, and a borrower
+    without bureau history stays without.
+    """
+
+    def draw(name: str) -> Column:
+        return unit_draw(seed, name, "_identity")
+
+    def scaled(name: str, factor: tuple[float, float]) -> Column:
+        return F.round(F.col(name) * uniform(draw(name), *factor), 2)
+
+    bureau = F.col("bureau_score")
+    moved = {
+        "total_income": scaled("total_income", scenario.income_factor),
+        "loan_asset_cost": scaled("loan_asset_cost", scenario.cost_factor),
+        "down_payment_amount": scaled("down_payment_amount", scenario.down_payment_factor),
+        "bureau_score": bureau - uniform_int(draw("bureau_score"), *scenario.bureau_drop),
+        "number_of_dependents": F.try_add(
+            "number_of_dependents", uniform_int(draw("dependents"), *scenario.extra_dependents)
+        ),
+        "interest_rate": F.round(F.col("interest_rate") + uniform(draw("rate"), *scenario.rate_rise), 2),
+    }
+    moved = {name: clip(value, *policy.APPLICATION_RANGES[name]) for name, value in moved.items()}
+    moved["bureau_score"] = F.when(bureau == policy.NO_BUREAU_HISTORY, bureau).otherwise(moved["bureau_score"])
+    for name, shares in scenario.category_shares.items():
+        moved[name] = weighted_choice(draw(name), shares)
+
+    least_down = F.round(F.col("loan_asset_cost") * policy.DOWN_PAYMENT_SHARE_RANGE[0], 2)
+    stressed = (
+        with_features(loans.withColumn("_identity", F.xxhash64(*identity)))
+        .withColumns(moved)
+        .withColumn("down_payment_amount", clip("down_payment_amount", least_down, None))
+    )
+    return with_features(stressed.drop("_identity"))
+
+
+def with_projected_outcomes(merged_log: DataFrame, seed: int = policy.SEED) -> DataFrame:
+    """The due, scored predictions of a merged log, each with a real or a projected outcome.
+
+    A real label always stands. The others are drawn from the prediction's own score and marked
+    with ``label_source`` 'projected'; they flatter the model and must never be trained on.
+    """
+
+    def draw(purpose: str) -> Column:
+        return unit_draw(seed, purpose, "prediction_id")
+
+    chance = clip(clip("score", 0.01, 0.99) * OUTCOME_PESSIMISM, 0.01, 0.95)
+    defaults = draw("default") < chance
+    projected = {
+        "actual_target": defaults.cast("int"),
+        "actual_days_past_due": F.when(
+            defaults, uniform_int(draw("arrears"), *DEFAULTED_ARREARS)
+        ).otherwise(uniform_int(draw("arrears"), *PERFORMING_ARREARS)),
+        "label_source": F.lit("projected"),
+    }
+    unknown = valid_label("actual_target").isNull()
+    due = with_logged_score(merged_log).where("label_is_mature_at_evaluation")
+    return due.withColumns(
+        {name: F.when(unknown, value).otherwise(F.col(name)) for name, value in projected.items()}
+    )

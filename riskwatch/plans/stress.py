@@ -1,0 +1,115 @@
+"""Stress tests: what a downturn would do to the pending book, and whether monitoring would see it."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskwatch import policy
+from riskwatch.functions.decisions import decision
+from riskwatch.functions.loans import is_pending
+from riskwatch.functions.metrics import CONFUSION_COUNTS, is_drift_alert
+from riskwatch.operators.drift import Baseline, reference_cohort
+from riskwatch.operators.evaluation import performance
+from riskwatch.operators.features import with_features
+from riskwatch.operators.labels import merge_outcomes
+from riskwatch.operators.sampling import bootstrap
+from riskwatch.operators.scenarios import under_stress, with_projected_outcomes
+from riskwatch.operators.scoring import answer_applications, log_records
+from riskwatch.schema import FEATURES, INPUTS
+from riskwatch.sources.registry import serving_model
+from riskwatch.sources.storage import publication
+from riskwatch.sources.tables import read_table
+
+
+def _exposed_loans(spark: SparkSession, source: str) -> DataFrame:
+    """The loans that a downturn would hit: the pending ones, or all if none is pending."""
+    loans = read_table(spark, source, "loans")
+    pending = loans.where(is_pending())
+    return (loans if pending.isEmpty() else pending).select("loan_account_no", *INPUTS)
+
+
+def stress_decision_migration(
+    spark: SparkSession, source: str, registry: str | None = None, seed: int = policy.SEED
+) -> DataFrame:
+    """Score each pending loan as it is and under a downturn; count the moves between decisions."""
+    model = serving_model(spark, registry or source)
+    today = model.score(with_features(_exposed_loans(spark, source)), "score_today")
+    both = model.score(under_stress(today, ["loan_account_no", *INPUTS], seed=seed))
+    return both.groupBy(
+        decision("score_today").alias("decision_today"), decision("score").alias("decision_stressed")
+    ).agg(
+        F.count("*").alias("loan_count"),
+        F.sum("score_today").alias("expected_defaults_today"),
+        F.sum("score").alias("expected_defaults_stressed"),
+    )
+
+
+def stress_predictions(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    registry: str | None = None,
+    applicants: int | None = None,
+    book_date: date = policy.BOOK_DATE,
+    seed: int = policy.SEED,
+) -> DataFrame:
+    """Publish the log rows that a wave of downturn applicants would leave, apart from the real log.
+
+    The applicants are drawn with replacement from the pending loans, by default as many as those.
+    """
+    drawn = bootstrap(_exposed_loans(spark, source), applicants, seed)
+    applications = under_stress(drawn, ["draw_no"], seed=seed).withColumns(
+        {
+            "request_id": F.col("draw_no"),
+            "applicant_name": F.format_string("Stress Applicant %d", "draw_no"),
+            "received_at": F.lit(book_date).cast("timestamp_ntz"),
+            "loan_origination_date": F.lit(book_date),
+        }
+    )
+    answers = answer_applications(applications, serving_model(spark, registry or source))
+    with publication(spark, output, "stress_predictions") as folder:
+        return (folder / "prediction_log.parquet").write_table(log_records(answers, "stress"))
+
+
+def stress_drift_detection(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    registry: str | None = None,
+    applicants: int | None = None,
+) -> DataFrame:
+    """Show which drift alerts would newly fire if a wave of downturn applicants joined the log."""
+    logged = read_table(spark, source, "prediction_log").select(*FEATURES)
+    wave = stress_predictions(spark, source, output, registry, applicants).select(*FEATURES)
+    rows = logged.withColumn("real", F.lit(True)).union(wave.withColumn("real", F.lit(False)))
+    baseline = Baseline.of(reference_cohort(read_table(spark, source, "loans")))
+    # Real predictions count in both views of the log, the wave only in the stressed one.
+    views = F.explode(F.expr("if(real, array('today', 'stressed'), array('stressed'))"))
+    tally = baseline.tally(rows, ["real"]).withColumn("view", views)
+    return (
+        baseline.stability(tally, ["view"])
+        .groupBy("feature")
+        .pivot("view", ["today", "stressed"])
+        .agg(F.max("psi").alias("psi"), F.max("status").alias("status"))
+        .fillna("INSUFFICIENT_DATA", ["today_status"])
+        .withColumn("newly_alerted", is_drift_alert("stressed_status") & ~is_drift_alert("today_status"))
+    )
+
+
+def projected_label_performance(
+    spark: SparkSession, source: str, as_of: date = policy.EVALUATION_DATE, seed: int = policy.SEED
+) -> DataFrame:
+    """Preview delayed performance with the overdue labels projected from their own scores.
+
+    Gives one row each for the really ``labelled`` predictions, the ``projected`` ones and ``all``.
+    """
+    log, outcomes = (read_table(spark, source, name) for name in ("prediction_log", "loan_outcomes"))
+    completed = with_projected_outcomes(merge_outcomes(log, outcomes, as_of), seed)
+    populations = "array('all', if(label_source = 'projected', 'projected', 'labelled'))"
+    scored = completed.selectExpr(
+        f"explode({populations}) AS population", "score", "actual_target AS label"
+    )
+    return performance(scored, ["population"]).select(
+        "population", "row_count", "default_rate", *policy.MODEL_METRICS, *CONFUSION_COUNTS
+    )
