@@ -1,8 +1,8 @@
 """Plain single-machine SQL (DuckDB dialect) that states what the jobs compute.
 
-``plans/sql`` and ``streaming/sql`` hold one statement per job, named after it. The tests compare
-each job with its statement. A statement may start with ``-- uses: NAME, ...`` to build on other
-statements or on the shared definitions in ``plans/sql/shared``.
+``plans/sql`` and ``streaming/sql`` hold one statement per job, named after it, and the tests compare
+each job with its statement. A line ``-- uses: NAME, NAME AS ALIAS`` builds on other statements or
+on the definitions in ``plans/sql/shared``.
 """
 
 import re
@@ -21,14 +21,15 @@ def statements() -> dict[str, str]:
     jobs = _read("*/sql/*.sql")
     texts = jobs | _read("*/sql/shared/*.sql")
 
-    def prerequisites(name: str) -> list[str]:
-        direct = [used for line in _USES.findall(texts[name]) for used in line.split(", ")]
-        return [needed for used in direct for needed in (*prerequisites(used), used)]
+    def definitions(text: str) -> dict[str, str]:
+        found = {}
+        for use in (use for line in _USES.findall(text) for use in line.split(", ")):
+            name, _, alias = use.partition(" AS ")
+            found |= definitions(texts[name]) | {alias or name: texts[name]}
+        return found
 
-    def whole(name: str) -> str:
-        parts = [f"{used} AS (\n{texts[used]})" for used in dict.fromkeys(prerequisites(name))]
-        if not parts:
-            return texts[name]
-        return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM (\n{texts[name]})"
+    def whole(text: str) -> str:
+        parts = ",\n".join(f"{name} AS (\n{body})" for name, body in definitions(text).items())
+        return f"WITH {parts}\nSELECT * FROM (\n{text})" if parts else text
 
-    return {name: whole(name) for name in jobs}
+    return {name: whole(text) for name, text in jobs.items()}

@@ -8,6 +8,7 @@ earlier results whole, on object stores as well as on HDFS.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskwatch.errors import MissingInputError
 from riskwatch.session import shared_folder
 
+logger = logging.getLogger(__name__)
+
 # A CSV dialect in which every value survives a round trip, line breaks and padding included.
 CSV_OPTIONS = {
     "header": "true",
@@ -149,6 +152,7 @@ class Output:
         (folder / "_STARTED").write_lines([])
         yield folder
         (folder / f"{_FINISHED}{quote(key, safe='')}").write_lines([])
+        logger.info("Published %s", folder)
 
     def publish_once(self, key: str, write: Callable[[Location], object]) -> Location:
         """The run with this key, which ``write`` produces only if none has finished yet."""
