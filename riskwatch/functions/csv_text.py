@@ -13,9 +13,14 @@ _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 
 
-def csv_lines(content: ColumnOrName, limit: int = -1) -> Column:
-    """A file's lines, empty ones included, without its byte-order mark."""
-    return F.split(F.regexp_replace(content, "\\A\ufeff", ""), r"\r?\n", limit)
+def csv_lines(content: ColumnOrName) -> Column:
+    """A file's lines, empty ones included. LF or CRLF ends a line."""
+    return F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
+
+
+def csv_header(content: ColumnOrName) -> Column:
+    """A file's first line without its byte-order mark."""
+    return F.regexp_extract(content, r"\A\uFEFF?((?:[^\r\n]++|\r(?!\n))*+)", 1)
 
 
 def csv_fields(line: ColumnOrName) -> Column:

@@ -14,23 +14,25 @@ _STRICT = {
 }
 
 
-def json_object(text: ColumnOrName, keys: Sequence[str]) -> Column:
+def json_object(text: ColumnOrName, keys: Sequence[str], as_text: Sequence[str] = ()) -> Column:
     """A struct with the top-level ``keys`` as variants; null unless the text is one JSON object.
 
-    Of repeated keys the last counts. Spark's parser stops after the first value and would pass
-    ``{...} trailing text``. So the text is parsed as the first item of a list whose second item
-    is a checksum of the text: only a whole, single object lets the parser arrive at it.
+    Keys in ``as_text`` come as strings whatever their type, which is cheaper to read. Of repeated
+    keys the last counts.
+
+    Spark's parser stops after the first value and would pass ``{...} trailing text``. So the text
+    is parsed as the first item of a list whose second item is a checksum of the text: only a
+    whole, single object lets the parser arrive at it.
     """
-    checksum = F.xxhash64(text)
-    envelope = F.concat(
-        F.lit('{"items":['), text, F.lit(',{"_end":'), checksum.cast("string"), F.lit("}]}")
-    )
-    fields = ", ".join(f"`{key}`: variant" for key in (*keys, "_end"))
-    parsed = F.from_json(envelope, f"items array<struct<{fields}>>, _corrupt string", _STRICT)
+    checksum = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":"'), checksum, F.lit('"}]}'))
+    fields = ", ".join(f"`{key}`: {'string' if key in as_text else 'variant'}" for key in keys)
+    schema = f"items array<struct<{fields}, _end: string>>, _corrupt string"
+    parsed = F.from_json(envelope, schema, _STRICT)
 
     def first_item_if_whole(document: Column) -> Column:
         items = document["items"]
-        arrived = F.get(items, 1)["_end"].try_cast("bigint") == checksum
+        arrived = F.get(items, 1)["_end"] == checksum
         return F.when(document["_corrupt"].isNull() & arrived, F.get(items, 0))
 
     # Passing the document to a lambda parses it once, however often the lambda looks at it.

@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskwatch import policy
-from riskwatch.functions.values import ColumnOrName, as_column, finite, spells
+from riskwatch.functions.values import ColumnOrName, as_column, finite, present, spells
+from riskwatch.schema import LOAN_COLUMNS
 
 
 def is_matured() -> Column:
@@ -46,7 +47,7 @@ def in_range(name: str, ranges: Mapping[str, tuple[float, float | None]]) -> Col
     A bureau score may also be the marker of a borrower without history.
     """
     low, high = ranges[name]
-    value = finite(F.col(name).try_cast("double"))
+    value = present(name, LOAN_COLUMNS[name])
     inside = value >= low if high is None else value.between(low, high)
     return inside | (value == policy.NO_BUREAU_HISTORY) if name == "bureau_score" else inside
 

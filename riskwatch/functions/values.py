@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -56,10 +57,13 @@ def readable_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_DATE_TEXT), text.try_cast("date"))
 
 
+def _any_of(words: Sequence[str]) -> str:
+    return "|".join(rf"\Q{word}\E" for word in words)
+
+
 def spells(text: ColumnOrName, *words: str) -> Column:
     """Whether the untrimmed text is one of the words in any letter case; null for null."""
-    choices = "|".join(rf"\Q{word}\E" for word in words)
-    return as_column(text).cast("string").rlike(rf"(?i)\A(?:{choices})\z")
+    return as_column(text).cast("string").rlike(rf"(?i)\A(?:{_any_of(words)})\z")
 
 
 def readable_flag(text: ColumnOrName) -> Column:
@@ -67,13 +71,18 @@ def readable_flag(text: ColumnOrName) -> Column:
     return F.when(spells(text, "true"), True).when(spells(text, "false"), False)
 
 
+def ascii_lower(text: ColumnOrName) -> Column:
+    """Lower case for comparing with ASCII words; ``lower`` first spends seconds on Unicode tables."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def canonical(text: ColumnOrName, members: Sequence[str]) -> Column:
     """The member that the text spells once case and surrounding white space are ignored."""
     text = as_column(text)
-    member = F.when(text.isin(*members), text)
-    for name in members:
-        member = member.when(text.rlike(rf"(?iu)\A{_PADDING}\Q{name}\E{_PADDING}\z"), name)
-    return member
+    pattern = rf"(?i)\A{_PADDING}({_any_of(members)}){_PADDING}\z"
+    by_lower_case = F.str_to_map(F.lit(",".join(f"{name.lower()}:{name}" for name in members)))
+    respelled = F.try_element_at(by_lower_case, ascii_lower(F.regexp_extract(text, pattern, 1)))
+    return F.when(text.isin(*members), text).otherwise(respelled)
 
 
 def category(value: ColumnOrName) -> Column:
@@ -96,6 +105,11 @@ def no_names() -> Column:
     return F.array().cast("array<string>")
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their names, for ``select`` and ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def total(count: ColumnOrName) -> Column:
     """Aggregate: the sum of counts, which is 0 and not null over no rows."""
     return F.coalesce(F.sum(count), F.lit(0))

@@ -5,6 +5,7 @@ split once for a whole batch, and combining the answers arithmetically, needs no
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -38,21 +39,23 @@ def split_features(trees: Sequence[Tree]) -> list[str]:
 
 def split_answers(batch: Mapping[str, pa.Array]) -> Callable[[Node], np.ndarray]:
     """A function that says, as 1 or 0 per row, whether a split sends the row to its yes side."""
-    known: dict[tuple, np.ndarray] = {}
-
-    def goes_yes(node: Node) -> np.ndarray:
-        missing_goes_yes = node.missing_node == node.yes_node
-        question = (node.feature, node.threshold, node.category, missing_goes_yes)
-        if question not in known:
-            values = batch[node.feature]
-            if node.category is None:
-                answers = pc.less(values, node.threshold)
-            else:
-                answers = pc.equal(values, node.category)
-            known[question] = answers.fill_null(missing_goes_yes).cast(pa.int8()).to_numpy()
-        return known[question]
-
-    return goes_yes
+
+    @cache
+    def numbers(feature: str) -> np.ndarray:
+        return batch[feature].to_numpy(zero_copy_only=False).astype(float)
+
+    @cache
+    def answer(feature: str, threshold: float, category: str | None, if_missing: bool) -> np.ndarray:
+        if category is not None:
+            matches = pc.equal(batch[feature], category).fill_null(if_missing)
+            return matches.to_numpy(zero_copy_only=False).view(np.int8)
+        # A missing number is NaN here, for which every comparison is false.
+        values = numbers(feature)
+        return (~(values >= threshold) if if_missing else values < threshold).view(np.int8)
+
+    return lambda node: answer(
+        node.feature, node.threshold, node.category, node.missing_node == node.yes_node
+    )
 
 
 def leaves_reached(tree: Tree, goes_yes: Callable[[Node], np.ndarray]) -> np.ndarray:

@@ -14,7 +14,15 @@ from riskwatch.functions.values import (
     present,
     readable_date,
 )
-from riskwatch.schema import FEATURE_COLUMNS, INPUTS, NUMERIC_INPUTS, RATIO, TABLES
+from riskwatch.operators.columns import with_each
+from riskwatch.schema import (
+    CATEGORICAL_FEATURES,
+    FEATURE_COLUMNS,
+    INPUTS,
+    NUMERIC_INPUTS,
+    RATIO,
+    TABLES,
+)
 
 OPTIONAL_FIELDS = ("applicant_name", "loan_origination_date")
 ACCEPTED_COLUMNS = {
@@ -31,23 +39,20 @@ def _field(name: str) -> Column:
     return F.col(f"_json.{name}")
 
 
-def _cleaned_fields() -> dict[str, Column]:
-    """Each field's value, null if it has the wrong type. Numbers stay doubles until judged."""
-    numbers = {
-        name: F.coalesce(json_number(_field(name)), plain_decimal(json_string(_field(name))))
-        for name in NUMERIC_INPUTS
-    }
-    # No other JSON type prints as a category, so these need no type test.
-    categories = {
-        name: canonical(_field(name).try_cast("string"), members)
-        for name, members in policy.CATEGORIES.items()
-    }
-    return {
-        **numbers,
-        **categories,
-        "applicant_name": json_string(_field("applicant_name")),
-        "loan_origination_date": readable_date(json_string(_field("loan_origination_date"))),
-    }
+def _number(value: Column) -> Column:
+    return F.coalesce(json_number(value), plain_decimal(json_string(value)))
+
+
+def _with_fields(requests: DataFrame) -> DataFrame:
+    """Add each field's value, null if it has the wrong type. Numbers stay doubles until judged."""
+    # No other JSON type prints as a category or a date, so these need no type test.
+    as_text = (*CATEGORICAL_FEATURES, "loan_origination_date")
+    rows = requests.withColumn("_json", json_object("body", (*INPUTS, *OPTIONAL_FIELDS), as_text))
+    cleaned = {name: canonical(_field(name), known) for name, known in policy.CATEGORIES.items()}
+    cleaned["applicant_name"] = json_string(_field("applicant_name"))
+    cleaned["loan_origination_date"] = readable_date(_field("loan_origination_date"))
+    numbers = {name: _field(name) for name in NUMERIC_INPUTS}
+    return with_each(rows.withColumns(cleaned), numbers, _number)
 
 
 def _is_valid(name: str) -> Column:
@@ -90,8 +95,7 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     )
     # As a generated column, ``errors`` stops filters, which would repeat the parsing per field.
     return (
-        requests.withColumn("_json", json_object("body", (*INPUTS, *OPTIONAL_FIELDS)))
-        .withColumns(_cleaned_fields())
+        _with_fields(requests)
         .withColumn("_invalid", names_where(invalid))
         .withColumn("errors", F.explode(F.array(errors)))
         .drop("_json", "_invalid")
@@ -117,8 +121,12 @@ def payload_faults(log: DataFrame) -> DataFrame:
 
     def differs(name: str) -> Column:
         logged = present(name, FEATURE_COLUMNS[name])
-        sent = (json_number if name in NUMERIC_INPUTS else json_string)(_field(name))
-        return ~F.coalesce(sent == logged, json_is_null(_field(name)) & logged.isNull())
+        both_empty = logged.isNull() & json_is_null(_field(name))
+        return ~F.coalesce(F.col(f"sent_{name}") == logged, both_empty)
+
+    rows = log.withColumn("_json", json_object("input_payload_json", INPUTS))
+    for names, read in ((NUMERIC_INPUTS, json_number), (CATEGORICAL_FEATURES, json_string)):
+        rows = with_each(rows, {f"sent_{name}": _field(name) for name in names}, read)
 
     unreadable = F.isnull("_json")
     fields = names_where({name: differs(name) for name in sorted(INPUTS)})
@@ -126,8 +134,5 @@ def payload_faults(log: DataFrame) -> DataFrame:
         F.when(unreadable, "UNREADABLE").otherwise("MISMATCH").alias("fault"),
         F.when(unreadable, no_names()).otherwise(fields).alias("fields"),
     )
-    return (
-        log.withColumn("_json", json_object("input_payload_json", INPUTS))
-        .select("prediction_id", F.inline(F.array(finding)))
-        .where("fault = 'UNREADABLE' OR size(fields) > 0")
-    )
+    findings = rows.select("prediction_id", F.inline(F.array(finding)))
+    return findings.where("fault = 'UNREADABLE' OR size(fields) > 0")

@@ -1,12 +1,17 @@
 """Delivered CSV loan files: reading them, auditing them and merging them into the loan book."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskwatch.functions.csv_text import closes_quotes, csv_fields, csv_lines, has_fields
+from riskwatch.functions.csv_text import (
+    closes_quotes,
+    csv_fields,
+    csv_header,
+    csv_lines,
+    has_fields,
+)
 from riskwatch.functions.values import (
+    ascii_lower,
     finite,
     no_names,
     plain_decimal,
@@ -14,6 +19,7 @@ from riskwatch.functions.values import (
     readable_flag,
     whole_number,
 )
+from riskwatch.operators.columns import with_each
 from riskwatch.operators.joins import as_lookup, with_totals
 from riskwatch.schema import LOAN_COLUMNS, LOAN_DATE_COLUMNS
 from riskwatch.session import materialize
@@ -30,8 +36,6 @@ def typed_loans(loans: DataFrame) -> DataFrame:
 
 def _opened(files: DataFrame) -> DataFrame:
     """Add each file's lower-cased ``header`` and the ``status`` that follows from it."""
-    first_line = F.get(csv_lines("content", limit=2), 0)
-    lowered = F.translate(first_line, ascii_uppercase, ascii_lowercase)
     declared = (F.col("header") == F.lit(list(LOAN_COLUMNS))) & closes_quotes("first_line")
     status = (
         F.when(F.coalesce("content", F.lit("")) == "", "EMPTY")
@@ -40,7 +44,7 @@ def _opened(files: DataFrame) -> DataFrame:
     )
     # As a generated column, the first line is cut out once even when files are filtered by it.
     return (
-        files.withColumn("first_line", F.explode(F.array(lowered)))
+        files.withColumn("first_line", F.explode(F.array(ascii_lower(csv_header("content")))))
         .withColumn("header", F.coalesce(csv_fields("first_line"), no_names()))
         .withColumn("status", status)
     )
@@ -59,15 +63,12 @@ def _is_whole_line() -> Column:
 
 def delivered_loans(files: DataFrame) -> DataFrame:
     """A typed loan for each whole line of each file with the declared header."""
-    readers = {"int": whole_number, "double": plain_decimal}
-
-    def value(index: int, kind: str) -> Column:
-        text = F.get("fields", index)
-        return readers[kind](text) if kind in readers else F.when(text != "", text)
-
     lines = _data_lines(files).where(_is_whole_line()).withColumn("fields", csv_fields("line"))
-    values = [value(at, kind).alias(name) for at, (name, kind) in enumerate(LOAN_COLUMNS.items())]
-    return typed_loans(lines.select("file_id", "line_no", "delivered_at", *values))
+    fields = {name: F.get("fields", at) for at, name in enumerate(LOAN_COLUMNS)}
+    readers = {"int": whole_number, "double": plain_decimal, "string": lambda t: F.when(t != "", t)}
+    for kind, read in readers.items():
+        lines = with_each(lines, {k: v for k, v in fields.items() if LOAN_COLUMNS[k] == kind}, read)
+    return typed_loans(lines.select("file_id", "line_no", "delivered_at", *LOAN_COLUMNS))
 
 
 def refused_files(files: DataFrame) -> DataFrame:

@@ -5,21 +5,22 @@ Most measures work on *cells*: rows of ``feature``, ``cell`` (a decile bin or a
 ``reference`` and ``current`` counts. A null cell holds the values that lie outside every bin.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskwatch.functions.loans import is_matured
 from riskwatch.functions.metrics import jensen_shannon_term, psi_status, psi_term
-from riskwatch.functions.values import category, finite, total
+from riskwatch.functions.values import category, total
 from riskwatch.operators.features import with_features
 from riskwatch.operators.joins import as_lookup, join_groups, with_totals
-from riskwatch.operators.quantiles import describe, distribution, quantile
-from riskwatch.schema import CATEGORICAL_FEATURES, FEATURE_COLUMNS, FEATURES, NUMERIC_FEATURES
-from riskwatch.session import materialize
+from riskwatch.operators.quantiles import distribution, quantile
+from riskwatch.operators.selection import as_series, exact_quantiles
+from riskwatch.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
+from riskwatch.session import materialize, small_table
 
 SIDES = ("reference", "current")
 DECILES = tuple(step / 10 for step in range(11))
@@ -30,10 +31,14 @@ def reference_cohort(loans: DataFrame) -> DataFrame:
     return with_features(loans.where(is_matured()))
 
 
-def numeric_values(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One ``value`` per row and numeric ``feature``, null where it is missing."""
-    values = rows.unpivot(list(keep), list(NUMERIC_FEATURES), "feature", "value")
-    return values.withColumn("value", finite("value"))
+def per_feature(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Each row once for each ``feature``."""
+    return rows.withColumn("feature", F.explode(F.lit(list(features))))
+
+
+def with_feature_names(rows: DataFrame) -> DataFrame:
+    """Replace the ``series`` number of a numeric feature by its name."""
+    return rows.withColumn("feature", F.get(F.lit(list(NUMERIC_FEATURES)), "series")).drop("series")
 
 
 def category_values(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -47,33 +52,37 @@ def bin_edges(deciles: Column) -> Column:
     return F.when(F.size(edges) >= 3, edges)
 
 
-def bin_number() -> Column:
-    """The bin of ``value`` between ``edges``, from 1; only the last bin includes its upper edge."""
-    value, last = F.col("value"), F.size("edges") - 1
-    number = F.when(F.isnull("edges") | F.isnull(value), None)
-    number = number.when(~value.between(F.get("edges", 0), F.get("edges", last)), None)
-    for upper in range(1, len(DECILES) - 1):
-        number = number.when(value < F.get("edges", upper), upper)
-    return number.otherwise(last)
+def edge_table(spark: SparkSession, deciles: Mapping[int, Sequence[float]]) -> DataFrame:
+    """The ``deciles`` and bin ``edges`` of each numeric ``series``; twelve rows, to be broadcast."""
+    records = ({"series": at, "deciles": deciles.get(at, [])} for at in range(len(NUMERIC_FEATURES)))
+    table = small_table(spark, records, {"series": "int", "deciles": "array<double>"})
+    return F.broadcast(table.withColumn("edges", bin_edges(F.col("deciles"))))
 
 
-def _side_sums() -> list[Column]:
-    return [total(side).alias(side) for side in SIDES]
+def bin_number() -> Column:
+    """The bin of ``value`` between ``edges``, from 1; only the last bin includes its upper edge."""
+    below = " ".join(f"WHEN value < get(edges, {n}) THEN {n}" for n in range(1, len(DECILES) - 1))
+    inside = "value >= edges[0] AND value <= element_at(edges, -1)"
+    return F.expr(f"if({inside}, CASE {below} ELSE size(edges) - 1 END, NULL)")
 
 
 def count_cells(rows: DataFrame, group: Sequence[str], cell: Column | str) -> DataFrame:
     """Add up the ``reference`` and ``current`` counts of rows per group and cell."""
     named = cell if isinstance(cell, str) else cell.alias("cell")
-    return rows.groupBy(*group, named).agg(*_side_sums())
+    return rows.groupBy(*group, named).agg(*[total(side).alias(side) for side in SIDES])
+
+
+def binned_cells(values: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The cells of numeric values, given the ``edges`` of each of their groups and series."""
+    group = [*by, "series"]
+    cells = count_cells(join_groups(values, edges, group), group, bin_number())
+    return with_feature_names(cells.withColumn("cell", F.col("cell").cast("string")))
 
 
 def with_shares(cells: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add each side's count in all of the group's cells, and the cell's share of that."""
-    totals = {f"{side}_total": total(F.when(F.isnotnull("cell"), F.col(side))) for side in SIDES}
-    shares = {
-        f"{side}_share": F.coalesce(F.try_divide(side, f"{side}_total"), F.lit(0.0))
-        for side in SIDES
-    }
+    totals = {f"{side}_total": F.expr(f"sum(if(cell IS NULL, 0, {side}))") for side in SIDES}
+    shares = {f"{side}_share": F.expr(f"{side} / greatest({side}_total, 1)") for side in SIDES}
     return with_totals(cells, group, totals).withColumns(shares)
 
 
@@ -93,15 +102,6 @@ def jensen_shannon() -> Column:
     return F.when(counted, F.sqrt(F.greatest(F.sum(terms), F.lit(0.0))))
 
 
-def cumulative_gap(before_value: bool = False) -> Column:
-    """On a distribution of both sides: how far their cumulative shares lie apart at the value."""
-    reference, current = (
-        F.try_divide(F.col(f"{side}_through") - (F.col(side) if before_value else 0), f"{side}_total")
-        for side in SIDES
-    )
-    return F.abs(reference - current)
-
-
 def rate_stability(sizes: DataFrame, cells: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add ``psi`` and ``status`` to ``sizes``, which lists every group with its ``current_rows``."""
     indexes = with_shares(cells, group).groupBy(*group).agg(psi().alias("psi"))
@@ -109,116 +109,111 @@ def rate_stability(sizes: DataFrame, cells: DataFrame, group: Sequence[str]) ->
     return rated.withColumn("status", psi_status("psi", "current_rows"))
 
 
-def per_feature(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each row once for each ``feature``."""
-    return rows.withColumn("feature", F.explode(F.lit(list(features))))
+def reference_edges() -> Column:
+    """Aggregate over a distribution of both sides: the bin edges at the reference's deciles."""
+    return bin_edges(F.array(*[quantile(share, "reference") for share in DECILES]))
 
 
 class Cohorts:
     """A reference and a current cohort, compared as a whole or within each group of ``by``.
 
-    The counts are computed on first use and kept, so any number of reports cost one scan of the
-    numeric and one of the categorical columns. A feature that either side lacks is listed in
-    ``absent`` and counts as missing throughout.
+    What is expensive is computed on first use and kept, so several reports share it. A feature
+    that either side lacks is listed in ``absent`` and counts as missing throughout.
     """
 
     def __init__(self, reference: DataFrame, current: DataFrame, by: Sequence[str] = ()):
         shared = set(reference.columns) & set(current.columns)
         self.absent = [name for name in FEATURES if name not in shared]
         self.by = list(by)
-        self.group = [*by, "feature"]
-        columns = [*by]
-        for name, kind in FEATURE_COLUMNS.items():
-            value = name if name in shared else "NULL"
-            columns.append(f"try_cast({value} AS {'string' if kind == 'string' else 'double'}) {name}")
+        columns = list(by)
+        for name in FEATURES:
+            kind = "double" if name in NUMERIC_FEATURES else "string"
+            columns.append(f"try_cast({name if name in shared else 'NULL'} AS {kind}) AS {name}")
         self.rows = reference.selectExpr(*columns, "1 AS reference", "0 AS current").union(
             current.selectExpr(*columns, "0 AS reference", "1 AS current")
         )
 
     @property
     def sizes(self) -> DataFrame:
-        """Each side's number of rows."""
-        return self.rows.groupBy(*self.by).agg(*[total(s).alias(f"{s}_rows") for s in SIDES])
+        """The number of ``current_rows``."""
+        current = self.rows.where("current = 1")
+        return current.groupBy(*self.by).agg(F.count("*").alias("current_rows"))
 
-    @cached_property
+    @property
     def numbers(self) -> DataFrame:
-        """The distribution of each numeric feature on both sides."""
-        values = numeric_values(self.rows, [*self.by, *SIDES]).where(F.isnotnull("value"))
-        return distribution(count_cells(values, self.group, "value"), self.group, SIDES)
+        """Every numeric ``value`` that is not missing, with its ``series`` and its side."""
+        return as_series(self.rows, NUMERIC_FEATURES, [*self.by, *SIDES]).where("value IS NOT NULL")
+
+    @cached_property
+    def distributions(self) -> DataFrame:
+        """The whole distribution of each numeric series on both sides. This sorts distinct values."""
+        group = [*self.by, "series"]
+        return distribution(count_cells(self.numbers, group, "value"), group, SIDES)
 
     @cached_property
     def categories(self) -> DataFrame:
         """Both sides' counts of each categorical ``value``, null included."""
         values = category_values(self.rows, [*self.by, *SIDES])
-        return materialize(count_cells(values, self.group, "value"))
-
-    @cached_property
-    def edges(self) -> DataFrame:
-        """The bin ``edges`` of each numeric feature: the reference's exact deciles."""
-        deciles = F.array(*[quantile(share, "reference") for share in DECILES])
-        return as_lookup(self.numbers.groupBy(*self.group).agg(bin_edges(deciles).alias("edges")))
-
-    @property
-    def numeric_cells(self) -> DataFrame:
-        """The cells of the numeric features, numbered by bin."""
-        return count_cells(join_groups(self.numbers, self.edges, self.group), self.group, bin_number())
+        return materialize(count_cells(values, [*self.by, "feature"], "value"))
 
     @property
     def category_cells(self) -> DataFrame:
         """The cells of the categorical features, in which null is the category 'MISSING'."""
-        return count_cells(self.categories, self.group, category("value"))
+        present = self.categories.where(~F.col("feature").isin(self.absent))
+        return count_cells(present, [*self.by, "feature"], category("value"))
+
+    def quantiles(self, shares: Sequence[float]) -> dict[str, dict[int, list[float]]]:
+        """Exact quantiles by side and numeric series, over all groups together."""
+        numbered = self.numbers.withColumn("series", F.expr("2 * series + current"))
+        found = exact_quantiles(numbered, shares)
+        return {
+            side: {number // 2: values for number, values in found.items() if number % 2 == parity}
+            for parity, side in enumerate(SIDES)
+        }
+
+    def deciles(self) -> dict[int, list[float]]:
+        """The reference's exact deciles by numeric series, over all groups together."""
+        return exact_quantiles(self.numbers.where("reference = 1"), DECILES)
 
-    @property
-    def cells(self) -> DataFrame:
-        """The cells of all features."""
-        numeric = self.numeric_cells.withColumn("cell", F.col("cell").cast("string"))
-        return numeric.union(self.category_cells)
-
-    def distances(self) -> DataFrame:
-        """Each feature's Jensen-Shannon distance and, if numeric, normed Wasserstein distance."""
-        # Summing by parts gives the area between the two step functions without neighbour rows.
-        area = F.sum(F.col("value") * (cumulative_gap(before_value=True) - cumulative_gap()))
-        wasserstein = F.try_divide(F.abs(area), describe("reference")["std"])
-        areas = self.numbers.groupBy(*self.group).agg(wasserstein.alias("wasserstein"))
-        divergences = (
-            with_shares(self.cells, self.group)
-            .groupBy(*self.group)
-            .agg(jensen_shannon().alias("jensen_shannon"))
-        )
-        features = per_feature(self.sizes, FEATURES).select(*self.group)
-        return join_groups(join_groups(features, areas, self.group, "left"), divergences, self.group, "left")
+    def numeric_cells(self) -> DataFrame:
+        """The cells of the numeric features, each group binned at its own reference deciles."""
+        if not self.by:
+            return binned_cells(self.numbers, edge_table(self.rows.sparkSession, self.deciles()))
+        edges = self.distributions.groupBy(*self.by, "series").agg(reference_edges().alias("edges"))
+        return binned_cells(self.distributions, as_lookup(edges), self.by)
+
+
+def tally_cells(rows: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The ``rows`` and ``current`` values in each cell of all features; also runs on a stream."""
+    numbers = as_series(rows, NUMERIC_FEATURES, by).join(edges, "series")
+    binned = with_feature_names(numbers).select(
+        *by, "feature", bin_number().cast("string").alias("cell"), F.isnotnull("value").alias("known")
+    )
+    named = category_values(rows, by).select(*by, "feature", category("value"), F.lit(True))
+    return (
+        binned.union(named)
+        .groupBy(*by, "feature", "cell")
+        .agg(F.count("*").alias("rows"), F.count_if("known").alias("current"))
+    )
 
 
 @dataclass(frozen=True)
 class Baseline:
-    """A reference cohort reduced to its bin ``edges`` and its ``cells``.
+    """A reference cohort reduced to its ``deciles`` and ``cells``, to compare many periods with."""
 
-    Current rows are binned where they are read and only their counts are shuffled, which suits
-    many periods or a stream.
-    """
-
-    edges: DataFrame
+    deciles: Mapping[int, Sequence[float]]
     cells: DataFrame
 
     @classmethod
     def of(cls, reference: DataFrame) -> "Baseline":
         """The baseline of a reference cohort."""
-        alone = Cohorts(reference, reference.limit(0))
-        return cls(alone.edges, alone.cells)
+        deciles = exact_quantiles(as_series(reference, NUMERIC_FEATURES), DECILES)
+        counts = tally_cells(reference, edge_table(reference.sparkSession, deciles))
+        return cls(deciles, counts.selectExpr("feature", "cell", "current AS reference"))
 
     def tally(self, current: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The ``rows`` and ``current`` values per cell; also runs on a stream."""
-        # There is one row of edges per numeric feature.
-        numbers = numeric_values(current, by).join(F.broadcast(self.edges), "feature", "left")
-        binned = numbers.select(
-            *by, "feature", bin_number().cast("string").alias("cell"), F.isnotnull("value").alias("counts")
-        )
-        named = category_values(current, by).select(*by, "feature", category("value"), F.lit(True))
-        return (
-            binned.union(named)
-            .groupBy(*by, "feature", "cell")
-            .agg(F.count("*").alias("rows"), F.count_if("counts").alias("current"))
-        )
+        """Count current rows in the baseline's bins."""
+        return tally_cells(current, edge_table(current.sparkSession, self.deciles), by)
 
     def stability(self, tally: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Each feature's ``current_rows``, ``psi`` and ``status`` in each group of a tally."""
@@ -226,6 +221,6 @@ class Baseline:
         # Every row is tallied once under each feature, so any one feature counts the rows.
         rows = total(F.when(F.col("feature") == FEATURES[0], F.col("rows")))
         sizes = per_feature(tally.groupBy(*by).agg(rows.alias("current_rows")), FEATURES)
-        expected = self.cells.join(sizes.select(*group), "feature")
+        expected = self.cells.join(sizes.select(*group), "feature") if by else self.cells
         cells = count_cells(expected.unionByName(tally, allowMissingColumns=True), group, "cell")
         return rate_stability(sizes, cells, group)

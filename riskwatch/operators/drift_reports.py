@@ -2,32 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskwatch import policy
 from riskwatch.functions.metrics import psi_status, psi_term
-from riskwatch.functions.values import rounded, total
+from riskwatch.functions.sketches import sketched_quantiles
+from riskwatch.functions.values import named, rounded, total
 from riskwatch.operators.drift import (
     DECILES,
     SIDES,
     Cohorts,
-    bin_edges,
     bin_number,
-    count_cells,
-    cumulative_gap,
-    numeric_values,
+    binned_cells,
+    edge_table,
+    jensen_shannon,
     per_feature,
     psi,
+    reference_edges,
+    with_feature_names,
     with_shares,
 )
-from riskwatch.operators.quantiles import describe, quantile
+from riskwatch.operators.quantiles import describe
 from riskwatch.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 from riskwatch.session import materialize
 
+_LEVELS = {"p50": 0.5, "p95": 0.95}
+
 
 def _for_every(features: Sequence[str], cohorts: Cohorts, *figures: DataFrame) -> DataFrame:
-    """One row per feature, even one without values, with the cohort sizes and the figures."""
+    """One row per feature, even one without values, with ``current_rows`` and the figures."""
     report = per_feature(cohorts.sizes, features)
     for table in figures:
         report = report.join(table, "feature", "left")
@@ -45,19 +49,40 @@ def _most_frequent(value: str, side: str) -> Column:
     return F.min(F.when((F.col(side) > 0) & F.isnotnull(value), rank))[value]
 
 
+def _value_counts() -> list[Column]:
+    return [F.sum(side).alias(f"{side}_count") for side in SIDES]
+
+
+def _cumulative_gap(count: str = "{0}_through") -> Column:
+    """On a distribution: how far the two sides' shares of values up to this one lie apart."""
+    reference, current = (f"try_divide({count.format(side)}, {side}_total)" for side in SIDES)
+    return F.expr(f"abs({reference} - {current})")
+
+
 def numeric_report(cohorts: Cohorts) -> DataFrame:
     """Each numeric feature's stability, with both sides' mean, median and 0.95-quantile."""
-    figures = {f"{side}_mean": describe(side)["mean"] for side in SIDES}
+    quantiles = cohorts.quantiles([*_LEVELS.values(), *DECILES])
+    deciles = {at: found[len(_LEVELS) :] for at, found in quantiles["reference"].items()}
+    cells = (
+        cohorts.numbers.join(edge_table(cohorts.rows.sparkSession, deciles), "series")
+        .groupBy("series", bin_number().alias("cell"))
+        .agg(
+            *[F.sum(side).alias(side) for side in SIDES],
+            *[F.sum(F.col(side) * F.col("value")).alias(f"{side}_sum") for side in SIDES],
+        )
+    )
+    figures = {f"{side}_mean": F.try_divide(F.sum(f"{side}_sum"), F.sum(side)) for side in SIDES}
     figures["mean_difference"] = figures["current_mean"] - figures["reference_mean"]
-    figures |= {f"{side}_p50": quantile(0.5, side) for side in SIDES}
-    figures |= {f"{side}_p95": quantile(0.95, side) for side in SIDES}
-    levels = cohorts.numbers.groupBy("feature").agg(*[v.alias(k) for k, v in figures.items()])
-    shares = with_shares(cohorts.numeric_cells, ["feature"])
-    indexes = shares.groupBy("feature").agg(psi().alias("psi"))
+    for at, level in enumerate(_LEVELS):
+        for side, found in quantiles.items():
+            by_series = [found[n][at] if n in found else None for n in range(len(NUMERIC_FEATURES))]
+            figures[f"{side}_{level}"] = F.get(F.lit(by_series), "series").cast("double")
+    figures["psi"] = psi()
+    measured = with_shares(cells, ["series"]).groupBy("series").agg(*named(figures))
     return (
-        _for_every(NUMERIC_FEATURES, cohorts, levels, indexes)
-        .select("feature", _status(cohorts), *figures, "psi")
-        .withColumns(rounded(*figures, "psi"))
+        _for_every(NUMERIC_FEATURES, cohorts, with_feature_names(measured))
+        .select("feature", _status(cohorts), *figures)
+        .withColumns(rounded(*figures))
     )
 
 
@@ -66,25 +91,29 @@ def categorical_report(cohorts: Cohorts) -> DataFrame:
     unseen = F.sort_array(F.collect_list(F.when(F.col("reference") == 0, F.col("cell"))))
     figures = {f"{side}_top_category": _most_frequent("cell", side) for side in SIDES}
     figures |= {"unseen_categories_in_current": F.array_join(unseen, ", "), "psi": psi()}
-    cells = cohorts.category_cells.where(~F.col("feature").isin(cohorts.absent))
-    shifts = with_shares(cells, ["feature"]).groupBy("feature")
+    shifts = with_shares(cohorts.category_cells, ["feature"]).groupBy("feature").agg(*named(figures))
     return (
-        _for_every(CATEGORICAL_FEATURES, cohorts, shifts.agg(*[v.alias(k) for k, v in figures.items()]))
+        _for_every(CATEGORICAL_FEATURES, cohorts, shifts)
         .select("feature", _status(cohorts), *figures)
         .withColumns(rounded("psi"))
+        .fillna("", "unseen_categories_in_current")
     )
 
 
 def bin_detail(cohorts: Cohorts) -> DataFrame:
     """Every bin of every numeric feature, empty ones included, with its part in the index."""
-    cell = F.col("cell")
-    bins = cohorts.edges.withColumn("cell", F.explode(F.sequence(F.lit(1), F.array_size("edges") - 1)))
-    counted = bins.join(cohorts.numeric_cells, ["feature", "cell"], "left").fillna(0, list(SIDES))
-    return with_shares(counted, ["feature"]).select(
+    edges = edge_table(cohorts.rows.sparkSession, cohorts.deciles())
+    bins = (
+        with_feature_names(edges)
+        .withColumn("bin_no", F.expr("explode(sequence(1, array_size(edges) - 1))"))
+        .withColumn("cell", F.col("bin_no").cast("string"))
+    )
+    counted = bins.join(binned_cells(cohorts.numbers, edges), ["feature", "cell"], "left")
+    return with_shares(counted.fillna(0, list(SIDES)), ["feature"]).select(
         "feature",
-        cell.alias("bin_no"),
-        F.get("edges", cell - 1).alias("lower_edge"),
-        F.get("edges", cell).alias("upper_edge"),
+        "bin_no",
+        F.expr("edges[bin_no - 1]").alias("lower_edge"),
+        F.expr("edges[bin_no]").alias("upper_edge"),
         *[F.col(side).alias(f"{side}_count") for side in SIDES],
         "reference_share",
         "current_share",
@@ -92,16 +121,12 @@ def bin_detail(cohorts: Cohorts) -> DataFrame:
     )
 
 
-def _value_counts() -> list[Column]:
-    return [F.sum(side).alias(f"{side}_count") for side in SIDES]
-
-
 def ks_report(cohorts: Cohorts) -> DataFrame:
     """Each numeric feature's two-sample Kolmogorov-Smirnov statistic."""
-    gaps = cohorts.numbers.groupBy("feature").agg(
-        *_value_counts(), F.max(cumulative_gap()).alias("ks_statistic")
+    gaps = cohorts.distributions.groupBy("series").agg(
+        *_value_counts(), F.max(_cumulative_gap()).alias("ks_statistic")
     )
-    report = _for_every(NUMERIC_FEATURES, cohorts, gaps).select(*gaps.columns)
+    report = _for_every(NUMERIC_FEATURES, cohorts, with_feature_names(gaps)).drop("current_rows")
     return report.fillna(0, ["reference_count", "current_count"])
 
 
@@ -119,75 +144,80 @@ def chi_square_report(cohorts: Cohorts) -> DataFrame:
             F.sum(F.when(~known, observed)).alias("unseen_rows"),
         )
     )
-    report = _for_every(CATEGORICAL_FEATURES, cohorts, statistics).select(*statistics.columns)
+    report = _for_every(CATEGORICAL_FEATURES, cohorts, statistics).drop("current_rows")
     return report.fillna(0, "unseen_rows")
 
 
 def dataset_report(cohorts: Cohorts) -> DataFrame:
-    """Which features drifted by either distance, and whether the data set as a whole did."""
+    """Each feature's Wasserstein and Jensen-Shannon distance, and whether the data set drifted."""
+    # Summing by parts gives the area between the two step functions without neighbouring rows.
+    area = F.sum(F.col("value") * (_cumulative_gap("{0}_through - {0}") - _cumulative_gap()))
+    wasserstein = F.try_divide(F.abs(area), describe("reference")["std"])
+    numeric = materialize(
+        cohorts.distributions.groupBy("series").agg(
+            wasserstein.alias("wasserstein"), reference_edges().alias("edges")
+        )
+    )
+    # ``numeric`` and the window below both have one row per feature.
+    cells = binned_cells(cohorts.distributions, F.broadcast(numeric))
+    divergences = (
+        with_shares(cells.unionByName(cohorts.category_cells), ["feature"])
+        .groupBy("feature")
+        .agg(jensen_shannon().alias("jensen_shannon"))
+    )
     distance = F.greatest("wasserstein", "jensen_shannon", F.lit(0.0))
-    # The window spans one row per feature.
-    drifted_share = F.avg(F.col("drifted").cast("int")).over(Window.partitionBy())
     return (
-        cohorts.distances()
+        _for_every(FEATURES, cohorts, with_feature_names(numeric), divergences)
+        .select("feature", "wasserstein", "jensen_shannon")
         .withColumn("drifted", distance >= policy.DRIFT_DISTANCE)
-        .withColumn("drifted_share", drifted_share)
+        .withColumn("drifted_share", F.expr("avg(int(drifted)) OVER ()"))
         .withColumn("dataset_drift", F.col("drifted_share") >= policy.DATASET_DRIFT_SHARE)
     )
 
 
+def _profile(counts: DataFrame, key: str, top: str) -> DataFrame:
+    """One row per key and cohort from both sides' value counts, with the spread if numeric."""
+    sides = []
+    for side in SIDES:
+        rows = F.when((F.col(side) > 0) & F.isnotnull("value"), F.col(side))
+        figures = {
+            "cohort": F.lit(side),
+            "value_count": total(rows),
+            "distinct_count": F.count(rows),
+            top: _most_frequent("value", side),
+            "top_count": F.max(rows),
+        }
+        sides.append(F.struct(*named(figures | (describe(side) if key == "series" else {}))))
+    return counts.groupBy(key).agg(F.array(*sides).alias("sides")).select(key, F.inline("sides"))
+
+
 def quality_report(cohorts: Cohorts) -> DataFrame:
     """The profile of every feature in each cohort: counts, spread and most frequent value."""
-
-    def profile(counts: DataFrame, top: str, numeric: bool) -> DataFrame:
-        sides = []
-        for side in SIDES:
-            rows = F.when((F.col(side) > 0) & F.isnotnull("value"), F.col(side))
-            figures = {"cohort": F.lit(side), "value_count": total(rows), "distinct_count": F.count(rows)}
-            figures |= describe(side) if numeric else {}
-            figures |= {top: _most_frequent("value", side), "top_count": F.max(rows)}
-            sides.append(F.struct(*[figure.alias(name) for name, figure in figures.items()]))
-        both = counts.groupBy("feature").agg(F.array(*sides).alias("sides"))
-        return both.select("feature", F.inline("sides"))
-
-    profiles = profile(cohorts.numbers, "top_number", numeric=True).unionByName(
-        profile(cohorts.categories, "top_category", numeric=False), allowMissingColumns=True
-    )
-    sizes = cohorts.sizes.toDF(*SIDES).unpivot([], list(SIDES), "cohort", "cohort_rows")
+    numeric = with_feature_names(_profile(cohorts.distributions, "series", "top_number"))
+    categorical = _profile(cohorts.categories, "feature", "top_category")
+    sizes = cohorts.rows.agg(*[total(side).alias(side) for side in SIDES])
     return (
-        per_feature(sizes, FEATURES)
-        .join(profiles, ["cohort", "feature"], "left")
+        per_feature(sizes.unpivot([], None, "cohort", "cohort_rows"), FEATURES)
+        .join(numeric.unionByName(categorical, allowMissingColumns=True), ["cohort", "feature"], "left")
         .fillna(0, ["value_count", "distinct_count"])
-        .select(
-            "cohort",
-            "feature",
-            "value_count",
-            F.expr("cohort_rows - value_count").alias("missing_count"),
+        .selectExpr(
+            *("cohort", "feature", "value_count", "cohort_rows - value_count AS missing_count"),
             *("distinct_count", "mean", "std", "minimum", "p25", "p50", "p75", "maximum"),
             *("top_number", "top_category", "top_count"),
         )
     )
 
 
-def sketched_numeric_report(cohorts: Cohorts, accuracy: int) -> DataFrame:
-    """Numeric stability with deciles from a sketch: two scans, and no shuffle of values.
-
-    The inner deciles have a rank error of at most ``1 / accuracy``; all counts are exact.
-    """
-    values = numeric_values(cohorts.rows, SIDES).where(F.isnotnull("value"))
-    inner = F.percentile_approx("value", list(DECILES[1:-1]), accuracy)
-    deciles = materialize(
-        values.where("reference = 1")
-        .groupBy("feature")
-        .agg(F.concat(F.array(F.min("value")), inner, F.array(F.max("value"))).alias("deciles"))
-    )
-    # There is one row of edges per numeric feature.
-    edges = F.broadcast(deciles.select("feature", bin_edges(F.col("deciles")).alias("edges")))
-    cells = count_cells(values.join(edges, "feature", "left"), ["feature"], bin_number())
-    indexes = with_shares(cells, ["feature"]).groupBy("feature").agg(*_value_counts(), psi().alias("psi"))
+def sketched_numeric_report(cohorts: Cohorts, rank_error: float) -> DataFrame:
+    """Numeric stability in exactly two scans, the inner deciles being off by ``rank_error`` at most."""
+    inner = sketched_quantiles(F.col("value"), DECILES[1:-1], rank_error)
+    deciles = F.concat(F.array(F.min("value")), inner, F.array(F.max("value")))
+    by_series = cohorts.numbers.where("reference = 1").groupBy("series").agg(deciles).collect()
+    edges = edge_table(cohorts.rows.sparkSession, dict(by_series))
+    shares = with_shares(binned_cells(cohorts.numbers, edges), ["feature"])
+    indexes = shares.groupBy("feature").agg(*_value_counts(), psi().alias("psi"))
     return (
-        _for_every(NUMERIC_FEATURES, cohorts, deciles, indexes)
+        _for_every(NUMERIC_FEATURES, cohorts, with_feature_names(edges), indexes)
         .fillna(0, ["reference_count", "current_count"])
-        .withColumn("deciles", F.coalesce("deciles", F.array().cast("array<double>")))
         .select("feature", "reference_count", "current_count", "deciles", "psi", _status(cohorts))
     )

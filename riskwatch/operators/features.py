@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riskwatch.errors import FeatureError
 from riskwatch.functions.loans import is_matured, is_pending, loan_to_income
 from riskwatch.functions.values import finite, readable_date
-from riskwatch.operators.quantiles import exact_median
+from riskwatch.operators.selection import exact_median
 from riskwatch.schema import FEATURES, LEAKAGE_COLUMNS, RATIO
 from riskwatch.session import materialize
 

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskwatch.functions.values import total
+from riskwatch.functions.values import named, total
 from riskwatch.session import materialize
 
 BROADCAST_BYTES = 32 * 2**20
@@ -33,11 +33,11 @@ def as_lookup(table: DataFrame) -> DataFrame:
 
 
 def with_totals(rows: DataFrame, group: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
-    """Add aggregates of each row's group, without bringing the group together in one task."""
+    """Add plain aggregates of each row's group, without gathering a group from several tasks."""
     rows = materialize(rows)
+    if rows.rdd.getNumPartitions() == 1:
+        whole_group = Window.partitionBy(*group)
+        return rows.withColumns({name: value.over(whole_group) for name, value in totals.items()})
     if not group:
         return rows.withColumns({name: rows.agg(value).scalar() for name, value in totals.items()})
-    per_group = rows.groupBy(*group).agg(*[value.alias(name) for name, value in totals.items()])
-    if rows.rdd.getNumPartitions() > 1:
-        per_group = as_lookup(per_group)
-    return join_groups(rows, per_group, group)
+    return join_groups(rows, as_lookup(rows.groupBy(*group).agg(*named(totals))), group)

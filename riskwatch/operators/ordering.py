@@ -34,7 +34,8 @@ def running_totals(
     entries = ranges.withColumns(through)
     whole_group = Window.partitionBy(*group)
 
-    if ranges.rdd.getNumPartitions() == 1:
+    range_count = ranges.rdd.getNumPartitions()
+    if range_count == 1:
         so_far = whole_group.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         sums = {name: F.sum(amount).over(whole_group) for name, amount in totals.items()}
         sums |= {name: F.sum(name).over(so_far) for name in through}
@@ -62,6 +63,7 @@ def running_totals(
     sums |= {name: F.sum(name).over(so_far) for name in through}
     return (
         entries.unionByName(openings, allowMissingColumns=True)
+        .repartitionById(range_count, "_range")
         .withColumns(sums)
         .where(F.isnull("_opening"))
         .drop("_range", "_opening")

@@ -1,4 +1,4 @@
-"""Exact quantiles at any scale.
+"""Exact quantiles of any number of groups, each of any size.
 
 Spark's ``percentile`` gathers all values of a group in one task's memory. Here values are counted,
 the counts are accumulated in value order across tasks, and a quantile is then an ordinary
@@ -11,12 +11,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskwatch.functions.values import clip, total
+from riskwatch.functions.values import named, total
 from riskwatch.operators.ordering import running_totals
 
-SKETCH_ACCURACY = 10_000
-IN_MEMORY_VALUES = 200_000
-
 
 def value_counts(values: DataFrame, group: Sequence[str]) -> DataFrame:
     """The ``rows`` of each non-null ``value`` within each group."""
@@ -66,27 +63,3 @@ def describe(weight: str = "rows") -> dict[str, Column]:
         "p75": quantile(0.75, weight),
         "maximum": F.max(seen),
     }
-
-
-def summarize(values: DataFrame, group: Sequence[str]) -> DataFrame:
-    """One row per group of a distribution, with the figures of :func:`describe`."""
-    return values.groupBy(*group).agg(*[figure.alias(name) for name, figure in describe().items()])
-
-
-def exact_median(rows: DataFrame, value: Column) -> float | None:
-    """The median of the non-null values, in two scans and without shuffling them.
-
-    A sketch brackets the middle. Clamping everything to that bracket leaves the median where it
-    is, and only a sliver of the distinct values to count.
-    """
-    values = rows.select(value.alias("value"))
-    slack = 3 / SKETCH_ACCURACY
-    sketch = F.percentile_approx("value", [0.5 - slack, 0.5 + slack], SKETCH_ACCURACY)
-    count, bracket = values.agg(F.count("value"), sketch).first()
-    if not count:
-        return None
-    values = values.select(clip("value", *bracket).alias("value"))
-    # The bracket spans twice the slack, plus the sketch's error at either end.
-    if count * (2 * slack + 2 / SKETCH_ACCURACY) <= IN_MEMORY_VALUES:
-        return values.agg(F.median("value")).first()[0]
-    return distribution(value_counts(values, []), []).agg(quantile(0.5)).first()[0]

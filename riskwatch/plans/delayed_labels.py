@@ -178,14 +178,14 @@ def risk_factor_default_rates(
     default_rate = F.sum("defaults") / F.sum("rows")
     pieces = F.array_distinct(F.split("risk_factors", rf"\Q{LIST_SEPARATOR}\E"))
     return (
-        with_totals(lists, [], {"overall_rate": default_rate})
+        with_totals(lists, [], {"all_defaults": F.sum("defaults"), "all_rows": F.sum("rows")})
         .withColumn("risk_factor", F.explode(F.array_remove(pieces, "")))
         .groupBy("risk_factor")
         .agg(
             F.sum("rows").alias("row_count"),
             default_rate.alias("default_rate"),
             (F.sum("scores") / F.sum("rows")).alias("mean_probability"),
-            F.try_divide(default_rate, F.first("overall_rate")).alias("lift"),
+            F.try_divide(default_rate, F.expr("first(all_defaults / all_rows)")).alias("lift"),
         )
     )
 

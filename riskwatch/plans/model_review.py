@@ -83,14 +83,14 @@ def fairness_audit(spark: SparkSession, source: str, registry: str | None = None
     )
     approved = (F.col("score") < policy.REVIEW_THRESHOLD).cast("int")
     groups = performance(members, ["attribute", "group_value"], {"approved": approved})
-    overall = {"overall_approval": F.sum("approved") / F.sum("row_count")}
+    overall = {"all_approved": F.sum("approved"), "all_rows": F.sum("row_count")}
     return with_totals(groups, ["attribute"], overall).selectExpr(
         "attribute",
         "group_value",
         "row_count AS loan_count",
         "default_rate",
         "approved / row_count AS approval_rate",
-        "try_divide(approved / row_count, overall_approval) AS approval_ratio",
+        "try_divide(approved / row_count, all_approved / all_rows) AS approval_ratio",
         "try_divide(true_positive, default_count) AS true_positive_rate",
         "try_divide(false_positive, row_count - default_count) AS false_positive_rate",
         "auc_roc",

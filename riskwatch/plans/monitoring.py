@@ -13,7 +13,7 @@ from riskwatch.functions.metrics import (
     probability_band,
     psi_term,
 )
-from riskwatch.functions.values import finite, month_of, share_where, timestamp_literal
+from riskwatch.functions.values import finite, month_of, share_where, timestamp_literal, total
 from riskwatch.operators import drift_reports
 from riskwatch.operators.drift import (
     Baseline,
@@ -80,9 +80,9 @@ def data_quality_report(spark: SparkSession, source: str) -> DataFrame:
     return drift_reports.quality_report(logged_against_matured(spark, source))
 
 
-def approx_numeric_drift(spark: SparkSession, source: str, accuracy: int = 2500) -> DataFrame:
-    """Compute numeric drift from sketched deciles, for cohorts too large to sort."""
-    return drift_reports.sketched_numeric_report(logged_against_matured(spark, source), accuracy)
+def approx_numeric_drift(spark: SparkSession, source: str, rank_error: float = 0.001) -> DataFrame:
+    """Compute numeric drift from sketched deciles, in two scans however large the cohorts."""
+    return drift_reports.sketched_numeric_report(logged_against_matured(spark, source), rank_error)
 
 
 def decision_monitoring(spark: SparkSession, source: str) -> DataFrame:
@@ -111,7 +111,7 @@ def write_monitoring(spark: SparkSession, source: str, folder: Location) -> Data
     too_few = F.col("current_logged_predictions") < policy.MIN_RELIABLE_ROWS
     summary = figures.select(
         timestamp_literal(run_time()).alias("report_generated_at"),
-        cohorts.sizes.select("reference_rows").scalar().alias("reference_rows_matured_training"),
+        cohorts.rows.agg(total("reference")).scalar().alias("reference_rows_matured_training"),
         "*",
         numeric.agg(alerts).scalar().alias("numeric_drift_alert_count"),
         categorical.agg(alerts).scalar().alias("categorical_drift_alert_count"),
@@ -162,8 +162,9 @@ def branch_drift(spark: SparkSession, source: str) -> DataFrame:
         F.count_if(is_matured()).alias("reference_rows"),
         F.count_if(is_pending()).alias("current_rows"),
     )
-    rated = rate_stability(per_feature(sizes, NUMERIC_FEATURES), cohorts.numeric_cells, cohorts.group)
-    return rated.select(*cohorts.group, "reference_rows", "current_rows", "psi", "status")
+    group = ["branch_name", "feature"]
+    rated = rate_stability(per_feature(sizes, NUMERIC_FEATURES), cohorts.numeric_cells(), group)
+    return rated.select(*group, "reference_rows", "current_rows", "psi", "status")
 
 
 def weekly_score_drift(spark: SparkSession, source: str) -> DataFrame:

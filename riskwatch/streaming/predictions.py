@@ -73,11 +73,11 @@ def _fixed_baseline(spark: SparkSession, source: str, root: Location) -> Baselin
 
     def write(folder: Location) -> None:
         baseline = Baseline.of(reference_cohort(read_table(spark, source, "loans")))
-        (folder / "edges").write_table(baseline.edges)
+        (folder / "deciles.json").write_json(list(baseline.deciles.items()))
         (folder / "cells").write_table(baseline.cells)
 
     stored = Output(root / "drift_baseline").publish_once("fixed", write)
-    return Baseline((stored / "edges").read_table(), (stored / "cells").read_table())
+    return Baseline(dict((stored / "deciles.json").read_json()), (stored / "cells").read_table())
 
 
 def stream_drift_monitor(
