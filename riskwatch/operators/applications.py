@@ -57,8 +57,10 @@ def _with_fields(requests: DataFrame) -> DataFrame:
 
 def _is_valid(name: str) -> Column:
     value = F.col(name)
-    if name in OPTIONAL_FIELDS:
+    if name == "applicant_name":
         return value.isNotNull() | json_is_null(_field(name))
+    if name == "loan_origination_date":
+        return value.isNotNull() | _field(name).isNull()
     valid = value.isNotNull()
     if name in policy.APPLICATION_RANGES:
         valid &= in_range(name, policy.APPLICATION_RANGES)

@@ -15,7 +15,7 @@ from riskwatch.operators.ordering import numbered
 from riskwatch.operators.scoring import batch_scores
 from riskwatch.session import run_time
 from riskwatch.sources.registry import serving_model
-from riskwatch.sources.storage import Location, Output, publication
+from riskwatch.sources.storage import Location, Output, publication, workspace
 from riskwatch.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ def scores_in(folder: Location) -> DataFrame:
 
 def latest_batch_scores(spark: SparkSession, output: str) -> DataFrame:
     """The scores of the last batch run that finished in a workspace."""
-    return scores_in(Output(Location(spark, output) / "batch_scores").latest())
+    return scores_in(Output(workspace(spark, output) / "batch_scores").latest())
 
 
 def batch_score_pending_loans(

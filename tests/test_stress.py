@@ -1,0 +1,82 @@
+import math
+from datetime import date
+
+import pytest
+
+from riskwatch.operators.labels import merge_outcomes
+from riskwatch.operators.scenarios import under_stress, with_projected_outcomes
+from riskwatch.plans import stress
+from riskwatch.schema import LOG_COLUMNS
+from riskwatch.sources.tables import read_table
+from tests.builders import keyed, outcome, pending_loan, prediction, random_loans, registry
+
+PENDING = [pending_loan(f"P{number}") for number in range(2000)]
+
+
+def test_the_downturn_moves_each_feature_within_its_range(spark, source):
+    loans = read_table(spark, source(loans=PENDING), "loans")
+    stressed = under_stress(loans, ["loan_account_no"]).toPandas()
+    ranges = {
+        "total_income": (11_000, 16_000),
+        "loan_asset_cost": (88_000, 104_000),
+        "down_payment_amount": (9_000, 15_000),
+        "bureau_score": (521, 620),
+        "number_of_dependents": (3, 5),
+        "interest_rate": (17, 20),
+    }
+    for name, (low, high) in ranges.items():
+        assert stressed[name].between(low, high).all()
+        assert stressed[name].mean() == pytest.approx((low + high) / 2, abs=(high - low) * 0.04)
+    shares = stressed.channel.value_counts(normalize=True).to_dict()
+    assert shares == pytest.approx({"ONLINE": 0.65, "DEALER": 0.25, "DIRECT": 0.10}, abs=0.04)
+    assert (stressed.loan_to_income_ratio == stressed.loan_asset_cost / stressed.total_income).all()
+    assert abs(stressed.total_income.corr(stressed.loan_asset_cost)) < 0.08
+
+
+def test_the_downturn_respects_limits_and_gaps(spark, source):
+    extreme = pending_loan(
+        bureau_score=-1,
+        total_income=5000.0,
+        loan_asset_cost=199_000.0,
+        down_payment_amount=1.0,
+        number_of_dependents=10,
+        interest_rate=math.nan,
+    )
+    row = under_stress(read_table(spark, source(loans=[extreme]), "loans"), ["age"]).first()
+    assert (row.bureau_score, row.number_of_dependents, row.interest_rate) == (-1, 10, None)
+    assert (row.total_income, row.loan_asset_cost, row.down_payment_amount) == (5e3, 2e5, 1e4)
+
+
+def test_every_pending_loan_migrates_once(spark, source):
+    moves = stress.stress_decision_migration(spark, source(loans=PENDING, **registry())).collect()
+    assert sum(row.loan_count for row in moves) == len(PENDING)
+    assert {row.decision_today for row in moves} == {"APPROVED"}
+    assert all(row.expected_defaults_stressed > row.expected_defaults_today for row in moves)
+
+
+def test_a_wave_of_applicants_is_a_repeatable_log_that_raises_alerts(spark, source):
+    log = [prediction(str(number)) for number in range(40)]
+    tables = source(loans=[*random_loans(100), *PENDING[:5]], prediction_log=log, **registry())
+    first, second = (stress.stress_predictions(spark, tables, applicants=80) for _ in range(2))
+    assert first.dtypes == list(LOG_COLUMNS.items())
+    assert keyed(first, "prediction_id") == keyed(second, "prediction_id") and first.count() == 80
+    assert first.first().expected_label_date == "2026-09-02"
+
+    alerts = keyed(stress.stress_drift_detection(spark, tables, applicants=80), "feature")
+    assert (alerts["channel"].today_psi, alerts["channel"].newly_alerted) == (0, True)
+    assert (alerts["gender"].stressed_psi, alerts["gender"].newly_alerted) == (0, False)
+
+
+def test_real_outcomes_stand_and_the_others_follow_their_score(spark, source):
+    log = [prediction(str(number), 0.5) for number in range(3000)]
+    log += [prediction("real", 0.99), prediction("later", expected_label_date="2027-01-01")]
+    tables = source(prediction_log=log, loan_outcomes=[outcome(1, "real", 70)])
+    inputs = [read_table(spark, tables, name) for name in ("prediction_log", "loan_outcomes")]
+    rows = keyed(with_projected_outcomes(merge_outcomes(*inputs, date(2026, 10, 15))), "prediction_id")
+    real = rows.pop("real")
+    assert (real.actual_target, real.actual_days_past_due, real.label_source) == (0, 70, "servicing")
+    assert all(row.actual_target == (row.actual_days_past_due >= 90) for row in rows.values())
+
+    report = keyed(stress.projected_label_performance(spark, tables), "population")
+    assert [report[name].row_count for name in ("all", "labelled", "projected")] == [3001, 1, 3000]
+    assert report["projected"].default_rate == pytest.approx(0.55, abs=0.03)
