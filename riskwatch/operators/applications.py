@@ -61,7 +61,7 @@ def _is_valid(name: str) -> Column:
         return value.isNotNull() | json_is_null(_field(name))
     if name == "loan_origination_date":
         return value.isNotNull() | _field(name).isNull()
-    valid = value.isNotNull()
+    valid = present(name, FEATURE_COLUMNS[name]).isNotNull()
     if name in policy.APPLICATION_RANGES:
         valid &= in_range(name, policy.APPLICATION_RANGES)
     if name == "number_of_installments":
