@@ -19,7 +19,7 @@ from riskwatch.plans import (
     study,
     training,
 )
-from riskwatch.streaming import outcomes, predictions, requests
+from riskwatch.streaming import label_join, outcomes, predictions, requests
 
 _JOBS = (
     ingestion.ingest_loan_files,
@@ -105,7 +105,7 @@ _JOBS = (
     predictions.stream_log_dedup,
     predictions.stream_decision_windows,
     predictions.stream_drift_monitor,
-    outcomes.stream_label_join,
+    label_join.stream_label_join,
     outcomes.stream_outcome_upsert,
     outcomes.stream_delayed_performance,
     training.train_default_model,

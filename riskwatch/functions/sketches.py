@@ -10,7 +10,7 @@ _DISTINCT_SKETCH_BITS = 14
 
 
 def sketched_quantiles(value: Column, shares: Sequence[float], rank_error: float) -> Column:
-    """Aggregate: values of the column at these quantiles, give or take ``rank_error``; null if none.
+    """Aggregate: the column's values at these quantiles, within ``rank_error``; null if none.
 
     A KLL sketch of size k errs by about 1.2 / k in rank (one standard deviation), so the size
     chosen here puts the bound eight deviations out.

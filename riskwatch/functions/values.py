@@ -72,7 +72,7 @@ def readable_flag(text: ColumnOrName) -> Column:
 
 
 def ascii_lower(text: ColumnOrName) -> Column:
-    """Lower case for comparing with ASCII words; ``lower`` first spends seconds on Unicode tables."""
+    """Lower case for comparing with ASCII words, without loading ``lower``'s Unicode tables."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 

@@ -63,9 +63,13 @@ def fit_indicators(rows: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
     weights = _newton(design, positives, negatives) if exists else None
     records = (
         {"term": name, "row_count": int(count), "weight": None if weights is None else weights[at]}
-        for at, (name, count) in enumerate(zip(terms, (positives + negatives) @ design, strict=True))
+        for at, (name, count) in enumerate(
+            zip(terms, (positives + negatives) @ design, strict=True)
+        )
+    )
+    return small_table(
+        rows.sparkSession, records, {"term": "string", "row_count": "bigint", "weight": "double"}
     )
-    return small_table(rows.sparkSession, records, {"term": "string", "row_count": "bigint", "weight": "double"})
 
 
 def _logit(probability: Column) -> Column:
@@ -76,15 +80,21 @@ def _starting_lines(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     """Each group's fit to its probabilities at four decimals, which are at most 10,000 rows."""
 
     def fit(cells: pa.Table) -> pa.Table:
-        x, positives, negatives = (cells[name].to_numpy() for name in ("x", "positives", "negatives"))
+        x, positives, negatives = (
+            cells[name].to_numpy() for name in ("x", "positives", "negatives")
+        )
         line = _newton(np.column_stack([np.ones_like(x), x]), positives, negatives)
         intercept, slope = (0.0, 0.0) if line is None else line
-        return pa.table({**{key: cells[key][:1] for key in group}, "intercept": [intercept], "slope": [slope]})
+        return pa.table(
+            {**{key: cells[key][:1] for key in group}, "intercept": [intercept], "slope": [slope]}
+        )
 
     cells = counts.groupBy(*group, _logit(F.round("probability", 4)).alias("x")).agg(
         F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")
     )
-    lines = cells.select(*group, F.lit(None).cast("double").alias("intercept"), F.col("x").alias("slope"))
+    lines = cells.select(
+        *group, F.lit(None).cast("double").alias("intercept"), F.col("x").alias("slope")
+    )
     return cells.groupBy(*group).applyInArrow(fit, lines.schema)
 
 
@@ -119,7 +129,9 @@ def fit_recalibration(rows: DataFrame, group: Sequence[str], probability: Column
             F.sum("label").alias("positives"), F.sum(1 - F.col("label")).alias("negatives")
         )
     )
-    ones, zeros = (F.when(F.col(side) > 0, F.col("probability")) for side in ("positives", "negatives"))
+    ones, zeros = (
+        F.when(F.col(side) > 0, F.col("probability")) for side in ("positives", "negatives")
+    )
     groups = counts.groupBy(*group).agg(
         F.expr("sum(positives + negatives)").alias("row_count"),
         ((F.min(ones) < F.max(zeros)) & (F.min(zeros) < F.max(ones))).alias("overlap"),

@@ -48,7 +48,9 @@ class Model:
         """The columns that the trees may split on, one for each of the standard features."""
         return FEATURES if self.classes is None else (*NUMERIC_FEATURES, *CODED_FEATURES)
 
-    def _prepared(self, rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
+    def _prepared(
+        self, rows: DataFrame, names: Sequence[str]
+    ) -> tuple[DataFrame, dict[str, Column]]:
         require_features(rows, self.features)
         if self.classes is not None:
             rows = with_codes(rows, self.classes)
@@ -71,7 +73,7 @@ class Model:
         return with_margin.withColumn(name, probability).drop("margins")
 
     def explain(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Each row's ``attribution`` per ``feature``; they add up to its margin less ``base_margin``."""
+        """Each row's ``attribution`` per ``feature``; with ``base_margin`` they make its margin."""
         trees = self._ordered_trees
         prepared, inputs = self._prepared(rows, self.inputs)
         explained = prepared.select(*keep, shapley.attributions(trees, inputs).alias("values"))
@@ -129,7 +131,9 @@ def collect_trees(tree_table: DataFrame) -> dict[int, Tree]:
         raise RiskwatchError(f"The model has more than {MAX_MODEL_NODES} nodes")
     columns = table.sort_by([("tree_no", "ascending"), ("at", "ascending")]).to_pydict()
     trees: dict[int, list[Node]] = {}
-    for number, *fields in zip(*[columns[name] for name in ("tree_no", *Node._fields)], strict=True):
+    for number, *fields in zip(
+        *[columns[name] for name in ("tree_no", *Node._fields)], strict=True
+    ):
         trees.setdefault(number, []).append(Node(*fields))
     return trees
 

@@ -25,7 +25,9 @@ _CACHED_TABLES = 2**14
 _Path = dict[str, tuple[float, np.ndarray]]
 
 
-def _leaf_paths(tree: Tree, goes_yes: Callable[[Node], np.ndarray]) -> Iterator[tuple[float, _Path]]:
+def _leaf_paths(
+    tree: Tree, goes_yes: Callable[[Node], np.ndarray]
+) -> Iterator[tuple[float, _Path]]:
     """Each leaf's value and path."""
     unvisited: list[tuple[int, _Path]] = [(0, {})]
     while unvisited:

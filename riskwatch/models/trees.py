@@ -45,7 +45,9 @@ def split_answers(batch: Mapping[str, pa.Array]) -> Callable[[Node], np.ndarray]
         return batch[feature].to_numpy(zero_copy_only=False).astype(float)
 
     @cache
-    def answer(feature: str, threshold: float, category: str | None, if_missing: bool) -> np.ndarray:
+    def answer(
+        feature: str, threshold: float, category: str | None, if_missing: bool
+    ) -> np.ndarray:
         if category is not None:
             matches = pc.equal(batch[feature], category).fill_null(if_missing)
             return matches.to_numpy(zero_copy_only=False).view(np.int8)

@@ -53,8 +53,10 @@ def bin_edges(deciles: Column) -> Column:
 
 
 def edge_table(spark: SparkSession, deciles: Mapping[int, Sequence[float]]) -> DataFrame:
-    """The ``deciles`` and bin ``edges`` of each numeric ``series``; twelve rows, to be broadcast."""
-    records = ({"series": at, "deciles": deciles.get(at, [])} for at in range(len(NUMERIC_FEATURES)))
+    """The ``deciles`` and bin ``edges`` of each numeric ``series``: twelve broadcast rows."""
+    records = (
+        {"series": at, "deciles": deciles.get(at, [])} for at in range(len(NUMERIC_FEATURES))
+    )
     table = small_table(spark, records, {"series": "int", "deciles": "array<double>"})
     return F.broadcast(table.withColumn("edges", bin_edges(F.col("deciles"))))
 
@@ -103,7 +105,7 @@ def jensen_shannon() -> Column:
 
 
 def rate_stability(sizes: DataFrame, cells: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add ``psi`` and ``status`` to ``sizes``, which lists every group with its ``current_rows``."""
+    """Add ``psi`` and ``status`` to ``sizes``, which lists each group's ``current_rows``."""
     indexes = with_shares(cells, group).groupBy(*group).agg(psi().alias("psi"))
     rated = join_groups(sizes, indexes, group, "left")
     return rated.withColumn("status", psi_status("psi", "current_rows"))
@@ -146,7 +148,7 @@ class Cohorts:
 
     @cached_property
     def distributions(self) -> DataFrame:
-        """The whole distribution of each numeric series on both sides. This sorts distinct values."""
+        """Each numeric series' whole distribution on both sides. This sorts distinct values."""
         group = [*self.by, "series"]
         return distribution(count_cells(self.numbers, group, "value"), group, SIDES)
 
@@ -187,7 +189,10 @@ def tally_cells(rows: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> Da
     """The ``rows`` and ``current`` values in each cell of all features; also runs on a stream."""
     numbers = as_series(rows, NUMERIC_FEATURES, by).join(edges, "series")
     binned = with_feature_names(numbers).select(
-        *by, "feature", bin_number().cast("string").alias("cell"), F.isnotnull("value").alias("known")
+        *by,
+        "feature",
+        bin_number().cast("string").alias("cell"),
+        F.isnotnull("value").alias("known"),
     )
     named = category_values(rows, by).select(*by, "feature", category("value"), F.lit(True))
     return (

@@ -91,7 +91,8 @@ def categorical_report(cohorts: Cohorts) -> DataFrame:
     unseen = F.sort_array(F.collect_list(F.when(F.col("reference") == 0, F.col("cell"))))
     figures = {f"{side}_top_category": _most_frequent("cell", side) for side in SIDES}
     figures |= {"unseen_categories_in_current": F.array_join(unseen, ", "), "psi": psi()}
-    shifts = with_shares(cohorts.category_cells, ["feature"]).groupBy("feature").agg(*named(figures))
+    shares = with_shares(cohorts.category_cells, ["feature"])
+    shifts = shares.groupBy("feature").agg(*named(figures))
     return (
         _for_every(CATEGORICAL_FEATURES, cohorts, shifts)
         .select("feature", _status(cohorts), *figures)
@@ -198,7 +199,11 @@ def quality_report(cohorts: Cohorts) -> DataFrame:
     sizes = cohorts.rows.agg(*[total(side).alias(side) for side in SIDES])
     return (
         per_feature(sizes.unpivot([], None, "cohort", "cohort_rows"), FEATURES)
-        .join(numeric.unionByName(categorical, allowMissingColumns=True), ["cohort", "feature"], "left")
+        .join(
+            numeric.unionByName(categorical, allowMissingColumns=True),
+            ["cohort", "feature"],
+            "left",
+        )
         .fillna(0, ["value_count", "distinct_count"])
         .selectExpr(
             *("cohort", "feature", "value_count", "cohort_rows - value_count AS missing_count"),
@@ -209,7 +214,7 @@ def quality_report(cohorts: Cohorts) -> DataFrame:
 
 
 def sketched_numeric_report(cohorts: Cohorts, rank_error: float) -> DataFrame:
-    """Numeric stability in exactly two scans, the inner deciles being off by ``rank_error`` at most."""
+    """Numeric stability in exactly two scans, with inner deciles within ``rank_error``."""
     inner = sketched_quantiles(F.col("value"), DECILES[1:-1], rank_error)
     deciles = F.concat(F.array(F.min("value")), inner, F.array(F.max("value")))
     by_series = cohorts.numbers.where("reference = 1").groupBy("series").agg(deciles).collect()

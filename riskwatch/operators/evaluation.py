@@ -25,7 +25,7 @@ def _share_of_pairs(pairs: Column) -> Column:
 
 
 def _auc() -> Column:
-    """Aggregate over a score ladder: each negative loses to all higher and half the tied positives."""
+    """Aggregate over a score ladder: a negative loses to higher positives and half of the tied."""
     return _share_of_pairs(F.expr("negatives * (positives_through - positives / 2)"))
 
 

@@ -83,7 +83,9 @@ def merge_outcomes(log: DataFrame, outcomes: DataFrame, as_of: date) -> DataFram
         "actual_days_past_due": F.col("outcome.days_past_due"),
         "actual_label_arrival_date": F.to_date("outcome.received_at").cast("string"),
     }
-    merged = {name: F.when(reported, new).otherwise(F.col(name)) for name, new in from_report.items()}
+    merged = {
+        name: F.when(reported, new).otherwise(F.col(name)) for name, new in from_report.items()
+    }
     merged["label_is_mature_at_evaluation"] = is_due(as_of)
     merged["label_source"] = (
         F.when(reported, "servicing").when(F.isnotnull("actual_target"), "log").otherwise("none")
@@ -103,8 +105,10 @@ def unmatched_outcomes(log: DataFrame, outcomes: DataFrame) -> DataFrame:
     return outcomes.join(known, "prediction_id", "left_anti").select(*outcomes.columns)
 
 
-def retraining_rows(loans: DataFrame, log: DataFrame, outcomes: DataFrame, as_of: date) -> DataFrame:
-    """Matured loans and the complete logged applications whose real label was known on ``as_of``."""
+def retraining_rows(
+    loans: DataFrame, log: DataFrame, outcomes: DataFrame, as_of: date
+) -> DataFrame:
+    """Matured loans, and the complete logged applications whose label was known on ``as_of``."""
     booked = with_features(training_rows(loans), median_ratio(loans))
     labelled = materialize(
         labelled_predictions(log, outcomes, as_of).select("prediction_id", *FEATURES, "label")

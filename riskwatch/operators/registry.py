@@ -21,7 +21,7 @@ def leaked_features() -> Column:
 
 
 def with_saved_metrics(versions: DataFrame) -> DataFrame:
-    """Add what ``metrics_json`` says: ``saved_auc``, and the ``missing_metrics`` without a number."""
+    """Add from ``metrics_json`` the ``saved_auc`` and the ``missing_metrics`` without a number."""
     saved = {name: json_number(F.col(f"_saved.{name}")) for name in policy.MODEL_METRICS}
     return (
         versions.withColumn("_saved", json_object("metrics_json", policy.MODEL_METRICS))

@@ -83,10 +83,13 @@ def under_stress(
         "number_of_dependents": F.try_add(
             "number_of_dependents", uniform_int(draw("dependents"), *scenario.extra_dependents)
         ),
-        "interest_rate": F.round(F.col("interest_rate") + uniform(draw("rate"), *scenario.rate_rise), 2),
+        "interest_rate": F.round(
+            F.col("interest_rate") + uniform(draw("rate"), *scenario.rate_rise), 2
+        ),
     }
     moved = {name: clip(value, *policy.APPLICATION_RANGES[name]) for name, value in moved.items()}
-    moved["bureau_score"] = F.when(bureau == policy.NO_BUREAU_HISTORY, bureau).otherwise(moved["bureau_score"])
+    no_history = bureau == policy.NO_BUREAU_HISTORY
+    moved["bureau_score"] = F.when(no_history, bureau).otherwise(moved["bureau_score"])
     for name, shares in scenario.category_shares.items():
         moved[name] = weighted_choice(draw(name), shares)
 

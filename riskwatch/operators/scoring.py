@@ -96,5 +96,5 @@ def log_records(answers: DataFrame, origin: str = "request") -> DataFrame:
 
 
 def logged_request_id() -> Column:
-    """The request from which :func:`log_records` made a log row."""
-    return F.substring_index("prediction_id", ":", -1).try_cast("bigint")
+    """The request from which :func:`log_records` made a log row; null for rows of other origin."""
+    return F.regexp_extract("prediction_id", r"^request:(-?\d+)$", 1).try_cast("bigint")

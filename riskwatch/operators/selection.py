@@ -26,7 +26,7 @@ _LOG_SCALE = "int(signum(value) * log1p(abs(value)) * 128)"
 
 
 class _Bucket(NamedTuple):
-    """The ``rows`` values of a series from ``low`` to ``high``, with ``below`` values before them."""
+    """The ``rows`` values of a series from ``low`` to ``high``, which follow ``below`` others."""
 
     series: int
     step: int
@@ -42,8 +42,10 @@ class _Bucket(NamedTuple):
         return self.low if rank == self.below or self.low == self.high else None
 
 
-def _histogram(values: DataFrame, parent: str, cell: str, below: Sequence[int] = ()) -> dict[int, list[_Bucket]]:
-    """The occupied cells of each parent in ascending order, ranked on from the parent's ``below``."""
+def _histogram(
+    values: DataFrame, parent: str, cell: str, below: Sequence[int] = ()
+) -> dict[int, list[_Bucket]]:
+    """Each parent's occupied cells in ascending order, ranked on from the parent's ``below``."""
     table = (
         values.groupBy(F.col(parent).alias("parent"), "series", "step", F.expr(cell).alias("cell"))
         .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("rows"))
@@ -68,9 +70,18 @@ def _subdivide(values: DataFrame, buckets: Sequence[_Bucket]) -> dict[_Bucket, l
     ranges = small_table(
         values.sparkSession,
         ({"bucket": at, **bucket._asdict()} for at, bucket in enumerate(buckets)),
-        {"bucket": "int", "series": "int", "step": "int", "low": "double", "high": "double", "rows": "bigint"},
+        {
+            "bucket": "int",
+            "series": "int",
+            "step": "int",
+            "low": "double",
+            "high": "double",
+            "rows": "bigint",
+        },
     )
-    inside = values.join(F.broadcast(ranges), ["series", "step"]).where("value BETWEEN low AND high")
+    # There is at most one range per wanted rank.
+    nearby = values.join(F.broadcast(ranges), ["series", "step"])
+    inside = nearby.where("value BETWEEN low AND high")
     cell = f"if(rows <= {parts}, value, floor((value - low) / (high - low) * {parts}))"
     finer = _histogram(inside, "bucket", cell, [bucket.below for bucket in buckets])
     return {bucket: finer[at] for at, bucket in enumerate(buckets)}
@@ -81,7 +92,9 @@ def exact_quantiles(values: DataFrame, shares: Sequence[float]) -> dict[int, lis
 
     Nulls are skipped, and a series without values is left out.
     """
-    values = values.where("value IS NOT NULL").selectExpr("series", "value", f"{_LOG_SCALE} AS step")
+    values = values.where("value IS NOT NULL").selectExpr(
+        "series", "value", f"{_LOG_SCALE} AS step"
+    )
     positions, holders = {}, {}
     for series, buckets in _histogram(values, "series", "step").items():
         last = buckets[-1].below + buckets[-1].rows - 1
@@ -98,7 +111,9 @@ def exact_quantiles(values: DataFrame, shares: Sequence[float]) -> dict[int, lis
         lower, upper = (Fraction(holders[series, rank].value_at(rank)) for rank in ranks)
         return float(lower + (upper - lower) * (position % 1))
 
-    return {series: [interpolate(series, at) for at in wanted] for series, wanted in positions.items()}
+    return {
+        series: [interpolate(series, at) for at in wanted] for series, wanted in positions.items()
+    }
 
 
 def exact_median(rows: DataFrame, value: Column) -> float | None:

@@ -39,7 +39,9 @@ def accept_applications(spark: SparkSession, source: str, output: str | None = N
         return (folder / "applications").write_table(applications)
 
 
-def quarantine_applications(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def quarantine_applications(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Set malformed or implausible requests aside, each with its raw body and its errors."""
     refused = rejected(judged_requests(spark, source))
     with publication(spark, output, "quarantined_applications") as folder:

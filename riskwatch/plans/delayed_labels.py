@@ -72,7 +72,9 @@ def _decision_text(report: Row) -> list[str]:
     ]
 
 
-def write_delayed_evaluation(spark: SparkSession, source: str, folder: Location, as_of: date) -> DataFrame:
+def write_delayed_evaluation(
+    spark: SparkSession, source: str, folder: Location, as_of: date
+) -> DataFrame:
     """Write the labelled log, the evaluated rows, the performance report and the decision."""
     log = read_filled_table(spark, source, "prediction_log")
     merged = labels.merge_outcomes(log, read_table(spark, source, "loan_outcomes"), as_of)
@@ -89,7 +91,10 @@ def write_delayed_evaluation(spark: SparkSession, source: str, folder: Location,
 
 
 def evaluate_delayed_labels(
-    spark: SparkSession, source: str, output: str | None = None, as_of: date = policy.EVALUATION_DATE
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    as_of: date = policy.EVALUATION_DATE,
 ) -> DataFrame:
     """Measure the predictions whose labels have matured and decide whether to retrain."""
     with publication(spark, output, "delayed_evaluation") as folder:
@@ -97,13 +102,18 @@ def evaluate_delayed_labels(
 
 
 def merge_outcomes_into_log(
-    spark: SparkSession, source: str, output: str | None = None, as_of: date = policy.EVALUATION_DATE
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    as_of: date = policy.EVALUATION_DATE,
 ) -> DataFrame:
     """Publish the log with the outcomes reported so far; set aside reports of no prediction."""
     log, outcomes = _log_and_outcomes(spark, source)
     with publication(spark, output, "labelled_log") as folder:
         (folder / "unmatched_outcomes").write_table(labels.unmatched_outcomes(log, outcomes))
-        merged = (folder / "prediction_log.parquet").write_table(labels.merge_outcomes(log, outcomes, as_of))
+        merged = (folder / "prediction_log.parquet").write_table(
+            labels.merge_outcomes(log, outcomes, as_of)
+        )
     return merged.select(
         "prediction_id",
         "label_is_mature_at_evaluation",
@@ -114,7 +124,9 @@ def merge_outcomes_into_log(
     )
 
 
-def threshold_sweep(spark: SparkSession, source: str, as_of: date = policy.EVALUATION_DATE) -> DataFrame:
+def threshold_sweep(
+    spark: SparkSession, source: str, as_of: date = policy.EVALUATION_DATE
+) -> DataFrame:
     """Show how precision and recall trade off across the candidate decision thresholds."""
     return sweep_thresholds(evaluated(spark, source, as_of))
 
@@ -135,7 +147,9 @@ def monthly_model_performance(
     spark: SparkSession, source: str, as_of: date = policy.EVALUATION_DATE
 ) -> DataFrame:
     """Track each version's performance by month of scoring and flag months below the floors."""
-    scored = evaluated(spark, source, as_of).withColumn("prediction_month", month_of("prediction_timestamp"))
+    scored = evaluated(spark, source, as_of).withColumn(
+        "prediction_month", month_of("prediction_timestamp")
+    )
     return _against_floors(performance(scored, ["model_version", "prediction_month"])).select(
         *("model_version", "prediction_month", "row_count", "default_rate"),
         *("auc_roc", "precision", "recall", "f1"),
@@ -144,7 +158,9 @@ def monthly_model_performance(
     )
 
 
-def calibration_table(spark: SparkSession, source: str, as_of: date = policy.EVALUATION_DATE) -> DataFrame:
+def calibration_table(
+    spark: SparkSession, source: str, as_of: date = policy.EVALUATION_DATE
+) -> DataFrame:
     """Compare predicted with observed default rates per version and probability band."""
     return (
         evaluated(spark, source, as_of)
@@ -173,7 +189,11 @@ def risk_factor_default_rates(
     lists = (
         evaluated(spark, source, as_of)
         .groupBy("risk_factors")
-        .agg(F.count("*").alias("rows"), F.sum("label").alias("defaults"), F.sum("score").alias("scores"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.sum("label").alias("defaults"),
+            F.sum("score").alias("scores"),
+        )
     )
     default_rate = F.sum("defaults") / F.sum("rows")
     pieces = F.array_distinct(F.split("risk_factors", rf"\Q{LIST_SEPARATOR}\E"))
@@ -221,7 +241,9 @@ def label_backlog_by_month(spark: SparkSession, source: str) -> DataFrame:
         with_totals(cohorts, [], {"last_month": F.max("made")})
         .withColumn("month", F.expr("explode(sequence(made, last_month, INTERVAL 1 MONTH))"))
         .groupBy(F.last_day("month").alias("as_of"))
-        .agg(*[total(F.expr(f"if({holds}, count, 0)")).alias(name) for name, holds in states.items()])
+        .agg(
+            *[total(F.expr(f"if({holds}, count, 0)")).alias(name) for name, holds in states.items()]
+        )
     )
 
 

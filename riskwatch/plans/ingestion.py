@@ -18,7 +18,9 @@ def ingest_loan_files(spark: SparkSession, source: str, output: str | None = Non
     with publication(spark, output, "ingested_loans") as folder:
         (folder / "refused_files").write_table(deliveries.refused_files(files))
         (folder / "refused_lines").write_table(deliveries.refused_lines(files))
-        return (folder / "loans").write_table(deliveries.delivered_loans(files).drop("delivered_at"))
+        return (folder / "loans").write_table(
+            deliveries.delivered_loans(files).drop("delivered_at")
+        )
 
 
 def loan_file_audit(spark: SparkSession, source: str) -> DataFrame:
@@ -26,7 +28,9 @@ def loan_file_audit(spark: SparkSession, source: str) -> DataFrame:
     return deliveries.audit_files(read_table(spark, source, "loan_files"))
 
 
-def upsert_loan_deliveries(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def upsert_loan_deliveries(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Merge new and restated loans into the book; an account's latest delivered row wins.
 
     Delivered rows without an account number cannot be merged and are set aside.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskwatch import policy
@@ -20,7 +20,8 @@ AUDITED_ATTRIBUTES = ("gender", "occupation_type", "res_province")
 
 
 def _labelled_loans(spark: SparkSession, source: str, keep: Sequence[str] = ()) -> DataFrame:
-    return training_table(read_table(spark, source, "loans"), keep).withColumnRenamed("target", "label")
+    table = training_table(read_table(spark, source, "loans"), keep)
+    return table.withColumnRenamed("target", "label")
 
 
 def _scored_loans(spark: SparkSession, source: str, registry: str | None, keep: str) -> DataFrame:
@@ -66,7 +67,7 @@ def champion_challenger_comparison(
     records = ({"model_role": role, "version_no": v.version_no} for role, v in versions.items())
     figures = [*RATES, *CONFUSION_COUNTS, "flagged_only_here"]
     # The window spans the two roles.
-    serving_auc = F.max(F.expr("if(model_role = 'serving', auc_roc, NULL)")).over(Window.partitionBy())
+    serving_auc = F.expr("max(if(model_role = 'serving', auc_roc, NULL)) OVER ()")
     return (
         small_table(spark, records, {"model_role": "string", "version_no": "int"})
         .join(measured.select("model_role", "auc_roc", *figures), "model_role", "left")
@@ -122,5 +123,7 @@ def approx_model_auc(
     """Estimate the serving model's AUC per origination month without ranking the loans."""
     month = month_of(readable_date("loan_origination_date"))
     scored = _scored_loans(spark, source, registry, "loan_origination_date")
-    estimates = estimate_auc(scored.withColumn("origination_month", month), ["origination_month"], max_error)
+    estimates = estimate_auc(
+        scored.withColumn("origination_month", month), ["origination_month"], max_error
+    )
     return estimates.withColumnsRenamed({"row_count": "loan_count", "auc_roc": "auc_estimate"})

@@ -97,7 +97,9 @@ def write_monitoring(spark: SparkSession, source: str, folder: Location) -> Data
     log = read_filled_table(spark, source, "prediction_log")
     cohorts = logged_against_matured(spark, source)
     numeric = (folder / "numeric_drift").write_csv(drift_reports.numeric_report(cohorts))
-    categorical = (folder / "categorical_drift").write_csv(drift_reports.categorical_report(cohorts))
+    categorical = (folder / "categorical_drift").write_csv(
+        drift_reports.categorical_report(cohorts)
+    )
     (folder / "decisions").write_csv(decision_monitoring(spark, source))
 
     probability, alerts = finite("default_probability"), F.count_if(is_drift_alert("status"))
@@ -173,7 +175,9 @@ def weekly_score_drift(spark: SparkSession, source: str) -> DataFrame:
     weeks = (
         with_logged_score(read_table(spark, source, "prediction_log"))
         .withColumn("band", probability_band("score"))
-        .groupBy("model_version", F.trunc(F.to_date("prediction_timestamp"), "week").alias("week_start"))
+        .groupBy(
+            "model_version", F.trunc(F.to_date("prediction_timestamp"), "week").alias("week_start")
+        )
         .agg(
             rows.alias("row_count"),
             F.avg("score").alias("mean_probability"),

@@ -18,7 +18,9 @@ from riskwatch.sources.tables import fingerprint, read_filled_table, read_table
 LOG_CUTOVER = datetime(2026, 10, 1, 12)
 
 
-def append_with_backup(root: Location, batch: DataFrame, name: str) -> tuple[EventTable, EventTable]:
+def append_with_backup(
+    root: Location, batch: DataFrame, name: str
+) -> tuple[EventTable, EventTable]:
     """Back a workspace's log up, then append the named batch once. Returns log and backup.
 
     The backup only copies the batches it lacks, so its cost does not grow with the log.
@@ -72,6 +74,7 @@ def replay_logged_predictions(
     log = read_table(spark, source, "prediction_log")
     logged = log.select("prediction_id", "decision", "default_probability", *FEATURES).distinct()
     difference = F.col("score") - finite("default_probability")
+    close = F.abs(difference) < policy.REPRODUCTION_TOLERANCE
     return (
         serving_model(spark, registry or source)
         .score(logged)
@@ -80,7 +83,7 @@ def replay_logged_predictions(
             F.col("score").alias("replayed_probability"),
             decision("score").alias("replayed_decision"),
             difference.alias("difference"),
-            F.coalesce(F.abs(difference) < policy.REPRODUCTION_TOLERANCE, F.lit(False)).alias("reproduced"),
+            F.coalesce(close, F.lit(False)).alias("reproduced"),
             (~decision("score").eqNullSafe(F.col("decision"))).alias("decision_changed"),
         )
     )

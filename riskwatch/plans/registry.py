@@ -35,10 +35,13 @@ def production_auc_lookup(spark: SparkSession, source: str) -> DataFrame:
     return rules.production_auc(registry.model_versions, registry.run_metrics)
 
 
-def write_promotions(registry: Registry, folder: Location, only_name: str | None = None) -> DataFrame:
+def write_promotions(
+    registry: Registry, folder: Location, only_name: str | None = None
+) -> DataFrame:
     """Write the registry after the promotion rule, and each version's ``decisions`` row."""
     judged = rules.with_promotions(registry.model_versions, registry.run_metrics, only_name)
-    promoted = judged.withColumn("stage", F.col("new_stage")).select(*registry.model_versions.columns)
+    stored_columns = registry.model_versions.columns
+    promoted = judged.withColumn("stage", F.col("new_stage")).select(*stored_columns)
     Registry(promoted, registry.run_metrics, registry.model_trees).write(folder)
     decisions = judged.select(
         "model_name",
@@ -53,14 +56,20 @@ def write_promotions(registry: Registry, folder: Location, only_name: str | None
     return (folder / "decisions").write_table(decisions)
 
 
-def promote_candidate_models(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def promote_candidate_models(
+    spark: SparkSession, source: str, output: str | None = None
+) -> DataFrame:
     """Promote the candidates that hold up against production and archive what they replace."""
     registry = Registry.read(spark, source)
     with publication(spark, output, "registry") as folder:
-        return write_promotions(registry, folder).drop("candidate_auc", "production_auc", "promoted")
+        return write_promotions(registry, folder).drop(
+            "candidate_auc", "production_auc", "promoted"
+        )
 
 
-def model_artifact_checks(spark: SparkSession, source: str, registry: str | None = None) -> DataFrame:
+def model_artifact_checks(
+    spark: SparkSession, source: str, registry: str | None = None
+) -> DataFrame:
     """Check every version for leaking inputs, inputs the loans lack and incomplete metrics."""
     supplied = sorted(available_columns(read_table(spark, source, "loans")) | {RATIO})
     versions = rules.with_saved_metrics(Registry.read(spark, registry or source).model_versions)

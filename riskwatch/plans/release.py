@@ -93,7 +93,9 @@ def release_readiness_checks(
     An absent input fails its checks and is named in the report; the other checks still run.
     """
     observed, absent = {}, []
-    inputs = ((_observe_loans, source), (_observe_model, registry or source), (_observe_log, source))
+    inputs = (
+        (_observe_loans, source), (_observe_model, registry or source), (_observe_log, source)
+    )
     for observe, location in inputs:
         try:
             observed |= observe(spark, location).first().asDict()
@@ -118,4 +120,6 @@ def release_readiness_checks(
                 f"FINAL STATUS: {'NOT READY' if counts['FAIL'] else 'READY'}",
             ]
         )
-    return small_table(spark, checks, {"check_name": "string", "status": "string", "observed": "double"})
+    return small_table(
+        spark, checks, {"check_name": "string", "status": "string", "observed": "double"}
+    )

@@ -11,7 +11,8 @@ WITH readings AS (
         [
             if(regexp_full_match(f, '-?[0-9]+(\.0+)?'), try_cast(f AS INT), NULL) FOR f IN fields
         ] AS ints,
-        [if(try_cast(f AS DATE)::VARCHAR = f AND len(f) = 10, f::DATE, NULL) FOR f IN fields] AS dates,
+        [if(try_cast(f AS DATE)::VARCHAR = f AND len(f) = 10, f::DATE, NULL) FOR f IN fields]
+            AS dates,
         [MAP {'true': true, 'false': false}[lower(f)] FOR f IN fields] AS flags
     FROM file_lines
     WHERE line_no > 1 AND closed AND len(fields) = 31

@@ -1,5 +1,5 @@
 -- uses: cohort_numbers
--- At each distinct value: the gap between the two cumulative shares, and the step to the next value.
+-- At each distinct value: the gap between the cumulative shares, and the step to the next value.
 SELECT
     feature,
     count(*) FILTER (cohort = 'reference') AS r,

@@ -4,7 +4,8 @@ WITH splits AS (
     FROM model_trees SEMI JOIN serving_version USING (version_id)
 ), inputs AS (
     SELECT
-        if(category IS NULL, 'num__' || feature, 'cat__' || feature || '_' || category) AS input_name,
+        if(category IS NULL, 'num__' || feature, 'cat__' || feature || '_' || category)
+            AS input_name,
         count(*) AS split_count,
         avg(gain) AS mean_gain
     FROM splits

@@ -1,4 +1,4 @@
-"""Stress tests: what a downturn would do to the pending book, and whether monitoring would see it."""
+"""Stress tests: what a downturn would do to pending loans, and whether monitoring would see it."""
 
 from datetime import date
 
@@ -37,7 +37,8 @@ def stress_decision_migration(
     today = model.score(with_features(_exposed_loans(spark, source)), "score_today")
     both = model.score(under_stress(today, ["loan_account_no", *INPUTS], seed=seed))
     return both.groupBy(
-        decision("score_today").alias("decision_today"), decision("score").alias("decision_stressed")
+        decision("score_today").alias("decision_today"),
+        decision("score").alias("decision_stressed"),
     ).agg(
         F.count("*").alias("loan_count"),
         F.sum("score_today").alias("expected_defaults_today"),
@@ -93,7 +94,9 @@ def stress_drift_detection(
         .pivot("view", ["today", "stressed"])
         .agg(F.max("psi").alias("psi"), F.max("status").alias("status"))
         .fillna("INSUFFICIENT_DATA", ["today_status"])
-        .withColumn("newly_alerted", is_drift_alert("stressed_status") & ~is_drift_alert("today_status"))
+        .withColumn(
+            "newly_alerted", is_drift_alert("stressed_status") & ~is_drift_alert("today_status")
+        )
     )
 
 
@@ -104,7 +107,9 @@ def projected_label_performance(
 
     Gives one row each for the really ``labelled`` predictions, the ``projected`` ones and ``all``.
     """
-    log, outcomes = (read_table(spark, source, name) for name in ("prediction_log", "loan_outcomes"))
+    log, outcomes = (
+        read_table(spark, source, name) for name in ("prediction_log", "loan_outcomes")
+    )
     completed = with_projected_outcomes(merge_outcomes(log, outcomes, as_of), seed)
     populations = "array('all', if(label_source = 'projected', 'projected', 'labelled'))"
     scored = completed.selectExpr(

@@ -47,10 +47,11 @@ class EventTable:
     def _write(self, events: DataFrame, folder: Location) -> None:
         partition = self._partition(F.col(self.time_column)).alias(self.partition_column)
         writers = int(self.root.spark.conf.get("spark.sql.shuffle.partitions"))
-        # Ranges give a quiet day one file and spread a busy day over many tasks.
+        # Ranges give a quiet day one file, and spread a busy day or a flood of copies over tasks.
         (
-            events.select(*self.columns, partition)
-            .repartitionByRange(writers, self.partition_column, self.id_column)
+            events.select(*self.columns, partition, F.spark_partition_id().alias("_origin"))
+            .repartitionByRange(writers, self.partition_column, self.id_column, "_origin")
+            .drop("_origin")
             .write.partitionBy(self.partition_column)
             .parquet(folder.path, mode="append")
         )

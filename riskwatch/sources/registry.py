@@ -1,4 +1,4 @@
-"""The model registry as three tables. Jobs never change it in place; they publish a changed copy."""
+"""The model registry as three tables. Jobs never change it in place but publish a changed copy."""
 
 from __future__ import annotations
 
@@ -59,7 +59,9 @@ class Registry:
             versions = versions.where(F.col("stage") == stage)
         version = versions.orderBy(F.desc("version_no"), F.desc("version_id")).first()
         if version is None:
-            raise MissingInputError(f"The registry has no {stage or 'registered'} version of '{name}'")
+            raise MissingInputError(
+                f"The registry has no {stage or 'registered'} version of '{name}'"
+            )
         return version
 
     def serving_version(self, name: str = policy.MODEL_NAME) -> Row:
@@ -106,7 +108,7 @@ class Registry:
         stage: str,
         name: str = policy.MODEL_NAME,
     ) -> Registry:
-        """The registry with a boosted model as the name's next version. No other version changes."""
+        """The registry with a boosted model as the name's next version, and no other change."""
         if not model.log_odds or model.classes is not None:
             raise ValueError("The registry stores only boosted models on the standard features")
         spark = self.model_versions.sparkSession

@@ -1,6 +1,6 @@
 """Following the servicing system's reports and corrections as they arrive."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,31 +9,17 @@ from riskwatch import policy
 from riskwatch.functions.decisions import predicts_default
 from riskwatch.functions.loans import default_label, valid_label
 from riskwatch.functions.metrics import CONFUSION_COUNTS, classification_rates
-from riskwatch.functions.values import finite
 from riskwatch.operators import labels
 from riskwatch.operators.evaluation import confusion_counts
 from riskwatch.operators.joins import as_lookup
-from riskwatch.schema import LOG_COLUMNS, TABLES
+from riskwatch.schema import TABLES
 from riskwatch.session import materialize
 from riskwatch.sources.growing import EventTable, KeyedTable
 from riskwatch.sources.storage import Location, Output, workspace
 from riskwatch.sources.tables import fingerprint, read_table, stream_table
 from riskwatch.streaming.runner import run_stream
 
-_REPORT_COLUMNS = TABLES["loan_outcomes"]
-_PREDICTION_COLUMNS = {
-    name: LOG_COLUMNS[name]
-    for name in ("prediction_id", "prediction_timestamp", "default_probability")
-}
-_PAIR_COLUMNS = {
-    "outcome_id": "bigint",
-    "prediction_id": "string",
-    "default_probability": "double",
-    "days_past_due": "int",
-    "actual_target": "int",
-    "latency_days": "int",
-}
-_STANDING_COLUMNS = {
+_STANDING_OUTCOME = {
     "prediction_id": "string",
     "outcome_id": "bigint",
     "received_at": "timestamp_ntz",
@@ -43,64 +29,9 @@ _STANDING_COLUMNS = {
 }
 
 
-def _pairs(predictions: DataFrame, reports: DataFrame, window_days: int) -> DataFrame:
-    made = F.col("prediction_timestamp")
-    in_time = F.col("received_at").between(made, made + F.make_dt_interval(F.lit(window_days)))
-    figures = {
-        "default_probability": finite("default_probability"),
-        "actual_target": default_label("days_past_due"),
-        "latency_days": F.datediff(F.to_date("received_at"), F.to_date(made)),
-    }
-    known = as_lookup(predictions.select(*_PREDICTION_COLUMNS).distinct())
-    matched = reports.select(*_REPORT_COLUMNS).join(known, "prediction_id").where(in_time)
-    return matched.withColumns(figures).select(*_PAIR_COLUMNS, "received_at")
-
-
-def stream_label_join(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    window_days: int = policy.LABEL_WINDOW_DAYS + policy.REPORTING_GRACE_DAYS,
-    files_per_batch: int | None = None,
-    trigger_every: str | None = None,
-) -> DataFrame:
-    """Pair predictions with the outcomes reported within the label window, whichever comes first.
-
-    Months of predictions would not fit in stream state. Both sides are stored by month instead,
-    and new rows look for partners only in the months that the window reaches.
-    """
-    root, window = workspace(spark, output), timedelta(days=window_days)
-
-    def table(name: str, columns: dict[str, str], key: str, time: str) -> EventTable:
-        return EventTable(root / "label_join" / name, columns, key, time, "month", monthly=True)
-
-    predictions = table("predictions", _PREDICTION_COLUMNS, "prediction_id", "prediction_timestamp")
-    reports = table("reports", _REPORT_COLUMNS, "outcome_id", "received_at")
-    pairs = table("pairs", {**_PAIR_COLUMNS, "received_at": "timestamp_ntz"}, "outcome_id", "received_at")
-
-    def pair_up(batch: DataFrame, _: str) -> None:
-        new_predictions = batch.where(F.isnull("outcome_id"))
-        new_reports = batch.where(F.isnotnull("outcome_id"))
-        made, received = F.to_date("prediction_timestamp"), F.to_date("received_at")
-        spans = batch.agg(F.min(made), F.max(made), F.min(received), F.max(received))
-        first_made, last_made, first_received, last_received = spans.first()
-        if first_made:
-            predictions.append_new(new_predictions)
-            waiting = reports.read_between(first_made, last_made + window)
-            if not waiting.isEmpty():
-                pairs.append_new(materialize(_pairs(new_predictions, waiting, window_days)))
-        if first_received:
-            reports.append_new(new_reports)
-            candidates = predictions.read_between(first_received - window, last_received)
-            named = as_lookup(new_reports.select("prediction_id").distinct())
-            partners = candidates.join(named, "prediction_id", "left_semi")
-            pairs.append_new(materialize(_pairs(partners, new_reports, window_days)))
-
-    logged = stream_table(spark, source, "prediction_log", files_per_batch).select(*_PREDICTION_COLUMNS)
-    reported = stream_table(spark, source, "loan_outcomes", files_per_batch)
-    arrivals = logged.unionByName(reported.where(labels.is_complete_report()), allowMissingColumns=True)
-    run_stream(arrivals, pair_up, root, "label_join", trigger_every=trigger_every)
-    return pairs.read().select(*_PAIR_COLUMNS)
+def standing_outcomes_in(root: Location) -> KeyedTable:
+    """The stored latest outcome of each prediction."""
+    return KeyedTable(root / "standing_outcomes", _STANDING_OUTCOME, ["prediction_id"])
 
 
 def _revised_outcomes(standing: KeyedTable, reports: DataFrame) -> DataFrame:
@@ -129,25 +60,74 @@ def stream_outcome_upsert(
     trigger_every: str | None = None,
 ) -> DataFrame:
     """Keep a table of each prediction's latest outcome; an older report that comes late loses."""
-    reports, root = stream_table(spark, source, "loan_outcomes", files_per_batch), workspace(spark, output)
-    standing = KeyedTable(root / "standing_outcomes", _STANDING_COLUMNS, ["prediction_id"])
+    reports = stream_table(spark, source, "loan_outcomes", files_per_batch)
+    root = workspace(spark, output)
+    standing = standing_outcomes_in(root)
     quarantine = EventTable(
-        root / "incomplete_reports", _REPORT_COLUMNS, "outcome_id", "received_at", "month", monthly=True
+        root / "incomplete_reports",
+        TABLES["loan_outcomes"],
+        id_column="outcome_id",
+        time_column="received_at",
+        partition_column="month",
+        monthly=True,
     )
 
-    def apply(batch: DataFrame, name: str) -> None:
+    def store(batch: DataFrame, name: str) -> None:
         quarantine.append_new(batch.where(~labels.is_complete_report()))
         standing.upsert(_revised_outcomes(standing, batch.where(labels.is_complete_report())), name)
 
-    run_stream(reports, apply, root, "outcome_upsert", trigger_every=trigger_every)
+    run_stream(reports, store, root, "outcome_upsert", trigger_every=trigger_every)
     return standing.read()
 
 
-def _confusion_by_version(moves: DataFrame) -> DataFrame:
-    """Confusion counts from rows that put a prediction with a ``label`` in (+1) or take it out (-1)."""
-    positives, negatives = F.expr("label * step"), F.expr("(1 - label) * step")
-    counts = confusion_counts(predicts_default("score"), positives, negatives)
-    return moves.where(F.isnotnull("label")).groupBy("model_version").agg(*counts)
+class LivePerformance:
+    """Each model version's confusion counts, adjusted by each batch instead of counted anew.
+
+    The counts start from the labels in the log. A batch takes the predictions that it touches out
+    under their old label (``step`` -1) and puts them back under their new one (``step`` 1).
+    """
+
+    def __init__(self, root: Location, log: DataFrame, as_of: date):
+        self.standing = standing_outcomes_in(root)
+        self.results = Output(root / "results")
+        scored = labels.with_logged_score(log.where(labels.is_due(as_of)))
+        due = scored.select("prediction_id", "model_version", "score", "actual_target").distinct()
+
+        def start(folder: Location) -> None:
+            entered = {"label": valid_label("actual_target"), "step": F.lit(1)}
+            moves = (folder / "due_predictions").write_table(due).withColumns(entered)
+            self._write(self._net_counts(moves), folder)
+
+        self.due = (self.results.publish_once("start", start) / "due_predictions").read_table()
+
+    def read(self) -> DataFrame:
+        """The current counts and rates."""
+        return (self.results.latest() / "performance").read_table()
+
+    def add(self, reports: DataFrame, batch: str) -> None:
+        """Apply a named batch of complete reports, once."""
+        revised = _revised_outcomes(self.standing, reports)
+        steps = [
+            F.struct(labels.label_of(days).alias("label"), F.lit(step).alias("step"))
+            for days, step in (("days_before", -1), ("days_past_due", 1))
+        ]
+        arrears = as_lookup(revised.select("prediction_id", "days_before", "days_past_due"))
+        moves = self.due.join(arrears, "prediction_id").select("*", F.inline(F.array(*steps)))
+        counts = self.read().unionByName(self._net_counts(moves), allowMissingColumns=True)
+        # The counts go first: a replay needs the outcomes as they stood before this batch.
+        self.results.publish_once(batch, lambda folder: self._write(counts, folder))
+        self.standing.upsert(revised, batch)
+
+    @staticmethod
+    def _net_counts(moves: DataFrame) -> DataFrame:
+        positives, negatives = F.expr("label * step"), F.expr("(1 - label) * step")
+        counts = confusion_counts(predicts_default("score"), positives, negatives)
+        return moves.where(F.isnotnull("label")).groupBy("model_version").agg(*counts)
+
+    @staticmethod
+    def _write(counts: DataFrame, folder: Location) -> None:
+        totals = counts.groupBy("model_version").agg(*[F.sum(c).alias(c) for c in CONFUSION_COUNTS])
+        (folder / "performance").write_table(totals.withColumns(classification_rates()))
 
 
 def stream_delayed_performance(
@@ -160,41 +140,13 @@ def stream_delayed_performance(
 ) -> DataFrame:
     """Keep each version's confusion counts and rates current as outcomes and corrections arrive.
 
-    The counts start from the labels in the log. Each batch takes the predictions it touches out
-    under their old label and puts them in under their new one. That holds for one state of the
-    log and one ``as_of``; if either has changed at a start, the reports are counted afresh.
+    The counts belong to one state of the stored log and one ``as_of``. If either has changed when
+    the job starts, all reports are counted afresh.
     """
     reports = stream_table(spark, source, "loan_outcomes", files_per_batch)
-    root = workspace(spark, output) / "live_performance" / fingerprint(spark, source, ["prediction_log"], as_of)
-    standing = KeyedTable(root / "standing_outcomes", _STANDING_COLUMNS, ["prediction_id"])
-    results = Output(root / "results")
-
-    def write_due_predictions(folder: Location) -> None:
-        log = read_table(spark, source, "prediction_log").where(labels.is_due(as_of))
-        scored = labels.with_logged_score(log)
-        (folder / "rows").write_table(scored.select("prediction_id", "model_version", "score", "actual_target").distinct())
-
-    def publish(counts: DataFrame, name: str) -> None:
-        totals = counts.groupBy("model_version").agg(*[F.sum(c).alias(c) for c in CONFUSION_COUNTS])
-        report = totals.withColumns(classification_rates())
-        results.publish_once(name, lambda folder: (folder / "performance").write_table(report))
-
-    def current() -> DataFrame:
-        return (results.latest() / "performance").read_table()
-
-    def apply(batch: DataFrame, name: str) -> None:
-        revised = _revised_outcomes(standing, batch)
-        steps = [
-            F.struct(labels.label_of(days).alias("label"), F.lit(step).alias("step"))
-            for days, step in (("days_before", -1), ("days_past_due", 1))
-        ]
-        moves = due.join(as_lookup(revised.drop("actual_target")), "prediction_id").select("*", F.inline(F.array(*steps)))
-        # The counts go first: a replay needs the outcomes as they stood before this batch.
-        publish(current().unionByName(_confusion_by_version(moves), allowMissingColumns=True), name)
-        standing.upsert(revised, name)
-
-    due = (Output(root / "due_predictions").publish_once("fixed", write_due_predictions) / "rows").read_table()
-    publish(_confusion_by_version(due.withColumns({"label": valid_label("actual_target"), "step": F.lit(1)})), "log")
+    basis = fingerprint(spark, source, ["prediction_log"], as_of)
+    root = workspace(spark, output) / "live_performance" / basis
+    live = LivePerformance(root, read_table(spark, source, "prediction_log"), as_of)
     counted = reports.where(labels.is_complete_report() & labels.received_by(as_of))
-    run_stream(counted, apply, root, "delayed_performance", trigger_every=trigger_every)
-    return current()
+    run_stream(counted, live.add, root, "delayed_performance", trigger_every=trigger_every)
+    return live.read()

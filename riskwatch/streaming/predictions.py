@@ -31,9 +31,14 @@ def stream_log_dedup(
     trigger_every: str | None = None,
 ) -> DataFrame:
     """Collect prediction records, however often delivered, into a log that holds each once."""
-    records, root = stream_table(spark, source, "prediction_log", files_per_batch), workspace(spark, output)
+    records = stream_table(spark, source, "prediction_log", files_per_batch)
+    root = workspace(spark, output)
     log = prediction_log_at(root / "prediction_log")
-    run_stream(records, lambda batch, _: log.append_new(batch), root, "log_dedup", trigger_every=trigger_every)
+
+    def store(batch: DataFrame, _: str) -> None:
+        log.append_new(batch)
+
+    run_stream(records, store, root, "log_dedup", trigger_every=trigger_every)
     return log.read().select(*LOG_COLUMNS)
 
 
@@ -88,7 +93,8 @@ def stream_drift_monitor(
     trigger_every: str | None = None,
 ) -> DataFrame:
     """Keep every feature's drift from the matured loans current. The state is one count per bin."""
-    records, root = stream_table(spark, source, "prediction_log", files_per_batch), workspace(spark, output)
+    records = stream_table(spark, source, "prediction_log", files_per_batch)
+    root = workspace(spark, output)
     baseline, reports = _fixed_baseline(spark, source, root), Output(root / "live_drift")
 
     def refresh(tally: DataFrame, batch: str) -> None:

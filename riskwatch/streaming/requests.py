@@ -26,18 +26,24 @@ def stream_validate_requests(
     """Route each arriving request, once, to the accepted applications or to the quarantine."""
     requests = stream_table(spark, source, "application_requests", files_per_batch)
     root = workspace(spark, output)
-    valid = EventTable(root / "accepted_requests", ACCEPTED_COLUMNS, "request_id", "received_at", "received_on")
+    valid = EventTable(
+        root / "accepted_requests", ACCEPTED_COLUMNS, "request_id", "received_at", "received_on"
+    )
     quarantine = quarantine_at(root / "rejected_requests")
 
     def route(judged: DataFrame, _: str) -> None:
         valid.append_new(accepted(judged))
         quarantine.append_new(rejected(judged))
 
-    run_stream(judge_requests(requests), route, root, "validate_requests", trigger_every=trigger_every)
+    run_stream(
+        judge_requests(requests), route, root, "validate_requests", trigger_every=trigger_every
+    )
     passed = valid.read().select(
         "request_id", "received_at", F.lit("accepted").alias("status"), no_names().alias("errors")
     )
-    return passed.union(quarantine.read().select("request_id", "received_at", F.lit("rejected"), "errors"))
+    return passed.union(
+        quarantine.read().select("request_id", "received_at", F.lit("rejected"), "errors")
+    )
 
 
 def stream_score_requests(
@@ -60,4 +66,5 @@ def stream_score_requests(
         trigger_every=trigger_every,
     )
     log = prediction_log_at(root / "prediction_log").read()
-    return log.select(logged_request_id().alias("request_id"), *LOG_COLUMNS)
+    answered = log.select(logged_request_id().alias("request_id"), *LOG_COLUMNS)
+    return answered.where(F.isnotnull("request_id"))

@@ -79,7 +79,9 @@ BODIES = [
 def test_each_body_gets_its_errors_and_is_quarantined_whole(spark, source, output):
     requests = [request(number, body) for number, (body, _) in enumerate(BODIES)]
     tables = source(application_requests=requests * 2)
-    found = keyed(applications.quarantine_applications(spark, tables, output), "request_id", "errors")
+    found = keyed(
+        applications.quarantine_applications(spark, tables, output), "request_id", "errors"
+    )
     assert found == {number: errors for number, (_, errors) in enumerate(BODIES) if errors}
     stored = spark.read.parquet(str(output / "quarantined_applications/run=000001/requests"))
     assert keyed(stored, "request_id", "body") == {number: BODIES[number][0] for number in found}
@@ -115,7 +117,9 @@ def test_answers_carry_decision_reasons_and_label_date(spark, source):
         "High loan-to-income ratio",
     ]
     assert moderate.top_reasons[2] == "No bureau history"
-    assert (high.decision, high.expected_label_date) == ("HIGH_RISK_MANUAL_REVIEW", date(2027, 1, 18))
+    assert (high.decision, high.expected_label_date) == (
+        "HIGH_RISK_MANUAL_REVIEW", date(2027, 1, 18)
+    )
 
 
 def test_a_rerun_logs_only_the_new_requests(spark, source, output):
@@ -149,7 +153,9 @@ def test_scoring_without_a_model_fails_clearly(spark, source):
 def test_payload_audit_compares_by_value_and_type(spark, source):
     log = [
         prediction("same", input_payload_json=with_fields(age=40.0, extra=1)),
-        prediction("gaps", total_income=math.nan, input_payload_json=with_fields(total_income=None)),
+        prediction(
+            "gaps", total_income=math.nan, input_payload_json=with_fields(total_income=None)
+        ),
         prediction("typed", input_payload_json=with_fields(age="40", gender="female")),
         prediction("blanked", age=None),
         *[prediction("cut", input_payload_json=VALID[:50])] * 2,

@@ -47,7 +47,9 @@ def test_a_single_class_keeps_true_counts_and_its_null_auc_passes(spark):
 
 def test_merging_takes_the_standing_outcome_and_can_be_repeated(spark, source, output):
     tables = source(prediction_log=LOG, loan_outcomes=OUTCOMES)
-    merged = sorted(map(tuple, delayed_labels.merge_outcomes_into_log(spark, tables, output).collect()))
+    merged = sorted(
+        map(tuple, delayed_labels.merge_outcomes_into_log(spark, tables, output).collect())
+    )
     assert merged == [
         ("corrected", True, 0, 89, AS_OF, "servicing"),
         ("logged", True, 1, None, None, "log"),
@@ -63,7 +65,8 @@ def test_merging_takes_the_standing_outcome_and_can_be_repeated(spark, source, o
 def test_the_evaluation_writes_its_decision_with_reasons(spark, source, output):
     tables = source(prediction_log=LOG, loan_outcomes=OUTCOMES)
     report = delayed_labels.evaluate_delayed_labels(spark, tables, output).first()
-    assert (report.false_positive, report.true_positive, report.failed_metrics) == (1, 1, ["auc_roc"])
+    assert (report.false_positive, report.true_positive) == (1, 1)
+    assert report.failed_metrics == ["auc_roc"]
     text = (output / "delayed_evaluation/run=000001/decision.txt").read_text()
     assert "RETRAINING RECOMMENDED" in text and "0.5 < 0.65" in text and "Preliminary" in text
 
@@ -73,7 +76,8 @@ def test_nothing_to_evaluate_fails_and_publishes_nothing(spark, source, output):
     with pytest.raises(EmptyInputError, match="matured label"):
         delayed_labels.evaluate_delayed_labels(spark, tables, output)
     assert not finished_runs(output / "delayed_evaluation")
-    assert [row.recall for row in delayed_labels.threshold_sweep(spark, tables).collect()] == [0] * 6
+    sweep = delayed_labels.threshold_sweep(spark, tables).collect()
+    assert [row.recall for row in sweep] == [0] * 6
 
 
 def test_retraining_uses_only_labels_that_were_known_on_its_day(spark, source):
@@ -83,8 +87,12 @@ def test_retraining_uses_only_labels_that_were_known_on_its_day(spark, source):
 
 
 def test_the_backlog_has_a_row_for_months_without_predictions(spark, source):
-    log = [prediction("corrected"), prediction("x", made="2026-06-30T23:00:00", expected_label_date="")]
-    backlog = delayed_labels.label_backlog_by_month(spark, source(prediction_log=log, loan_outcomes=OUTCOMES))
+    log = [
+        prediction("corrected"), prediction("x", made="2026-06-30T23:00:00", expected_label_date="")
+    ]
+    backlog = delayed_labels.label_backlog_by_month(
+        spark, source(prediction_log=log, loan_outcomes=OUTCOMES)
+    )
     assert sorted(map(tuple, backlog.collect())) == [
         (date(2026, 3, 31), 1, 0, 1, 0, 0),
         (date(2026, 4, 30), 1, 0, 1, 0, 0),

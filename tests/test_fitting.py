@@ -102,7 +102,12 @@ def test_bootstrap_draws_every_row_about_equally_often(spark):
 
 
 def indicator_weights(spark, cells):
-    rows = [(a, b, label) for (a, b), sizes in cells.items() for label in (0, 1) for _ in range(sizes[label])]
+    rows = [
+        (a, b, label)
+        for (a, b), sizes in cells.items()
+        for label in (0, 1)
+        for _ in range(sizes[label])
+    ]
     table = spark.createDataFrame(rows, "a int, b int, target int")
     terms = {"intercept": F.lit(True), "a": F.col("a") == 1, "b": F.col("b") == 1}
     return keyed(fit_indicators(table, terms), "term", "weight")
@@ -131,7 +136,11 @@ def test_indicator_weights_are_null_without_a_single_finite_optimum(spark, cells
 def test_recalibration_solves_the_likelihood_equations_of_each_group(spark):
     random = np.random.default_rng(4)
     scores = random.uniform(0.01, 0.99, 800).tolist()
-    rows = [(g, p, int(random.random() < p**power)) for g, power in (("a", 2), (None, 0.5)) for p in scores]
+    rows = [
+        (g, p, int(random.random() < p**power))
+        for g, power in (("a", 2), (None, 0.5))
+        for p in scores
+    ]
     rows += [("apart", 0.2, 0), ("apart", 0.4, 0), ("apart", 0.4, 1), ("one class", 0.3, 1)]
     table = spark.createDataFrame(rows, "g string, p double, label int")
     fits = keyed(fit_recalibration(table, ["g"], F.col("p")), "g")

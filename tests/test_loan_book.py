@@ -21,7 +21,9 @@ def line(account, **changes):
 
 def delivery(file_id, *lines, name="extract.csv", delivered="2026-07-01T00:00:00", end="\n"):
     content = end.join(lines) if lines else None
-    return {"file_id": file_id, "file_name": name, "delivered_at": at(delivered), "content": content}
+    return {
+        "file_id": file_id, "file_name": name, "delivered_at": at(delivered), "content": content
+    }
 
 
 # Files made up for the test, with deliberately damaged headers, lines and values.
@@ -73,7 +75,9 @@ def test_file_audit(spark, source):
 def test_a_folder_of_csv_files_can_be_ingested(spark, tmp_path):
     (tmp_path / "loan_files").mkdir()
     long_text = '"' + 'a "" b, ' * 20_000 + '"'
-    (tmp_path / "loan_files/july 1+2.csv").write_text(f"{HEADER}\n{line('A', industry=long_text)}\n")
+    (tmp_path / "loan_files/july 1+2.csv").write_text(
+        f"{HEADER}\n{line('A', industry=long_text)}\n"
+    )
     assert ingestion.ingest_loan_files(spark, tmp_path).first().industry == 'a " b, ' * 20_000
     assert ingestion.loan_file_audit(spark, tmp_path).first().file_name == "july 1+2.csv"
 

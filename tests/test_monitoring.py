@@ -40,14 +40,17 @@ def test_status_edges(spark):
         (0.10, 30): "MODERATE_SHIFT",
         (0.25, 30): "SIGNIFICANT_SHIFT",
     }
-    rated = spark.createDataFrame(list(cases), "psi double, n int").select("*", psi_status("psi", "n"))
+    table = spark.createDataFrame(list(cases), "psi double, n int")
+    rated = table.select("*", psi_status("psi", "n"))
     assert {row[:2]: row[2] for row in rated.collect()} == cases
 
 
 def test_numeric_drift_of_constant_missing_and_out_of_range_features(spark, source):
     loans = random_loans(200)
     log = [prediction(str(n), age=99, interest_rate=math.nan) for n in range(30)]
-    report = keyed(monitoring.numeric_drift_report(spark, source(loans=loans, prediction_log=log)), "feature")
+    report = keyed(
+        monitoring.numeric_drift_report(spark, source(loans=loans, prediction_log=log)), "feature"
+    )
     ages = [row["age"] for row in loans]
     outside = histogram_psi(ages, [99], np.quantile(ages, np.arange(11) / 10))
     assert (report["age"].psi, report["age"].status) == (round(outside, 4), "SIGNIFICANT_SHIFT")
@@ -57,7 +60,9 @@ def test_numeric_drift_of_constant_missing_and_out_of_range_features(spark, sour
 
 
 def test_equal_cohorts_are_at_distance_zero(spark):
-    rows = spark.range(300).selectExpr("id * 0.1d AS age", "0.1d AS total_income", "string(id % 3) gender")
+    rows = spark.range(300).selectExpr(
+        "id * 0.1d AS age", "0.1d AS total_income", "string(id % 3) gender"
+    )
     report = keyed(dataset_report(Cohorts(rows, rows.union(rows))), "feature")
     assert tuple(report["age"])[1:] == (0.0, 0.0, False, 0.0, False)
     assert tuple(report["gender"])[1:3] == (None, 0.0)
@@ -144,6 +149,8 @@ def test_branch_quantiles_keep_their_bound_in_large_and_small_branches(spark, so
     found = keyed(estimates, "branch_name")
     for branch, values in incomes.items():
         row = found[branch]
-        assert (row.value_count, row.minimum, row.maximum) == (len(values), min(values), max(values))
+        assert (row.value_count, row.minimum, row.maximum) == (
+            len(values), min(values), max(values)
+        )
         assert_rank_error(values, row.p50, 0.5, 0.005)
         assert_rank_error(values, row.p95, 0.95, 0.005)

@@ -35,7 +35,9 @@ def skewed_groups():
 
 
 def test_running_totals_restart_in_each_group(spark, either_path):
-    rows = [(group, at, at % 5) for group in ("hot", None, "b") for at in range(300 if group else 9)]
+    rows = [
+        (group, at, at % 5) for group in ("hot", None, "b") for at in range(300 if group else 9)
+    ]
     table = spark.createDataFrame(rows, "g string, at int, n int")
     totals = running_totals(table, ["g"], [F.desc("at")], {"n": F.col("n")}).collect()
     assert len(totals) == len(rows)
@@ -76,7 +78,9 @@ def test_selection_narrows_down_values_that_share_one_bucket(spark, monkeypatch)
     crowded = (1e6 + np.random.default_rng(5).random(2000) ** 3).tolist()
     series = [crowded, *skewed_groups().values(), [None]]
     rows = [(number, value) for number, values in enumerate(series) for value in values]
-    found = selection.exact_quantiles(spark.createDataFrame(rows, "series int, value double"), SHARES)
+    found = selection.exact_quantiles(
+        spark.createDataFrame(rows, "series int, value double"), SHARES
+    )
     assert sorted(found) == list(range(len(series) - 1))
     for number, quantiles in found.items():
         assert quantiles == pytest.approx(np.quantile(series[number], SHARES).tolist(), rel=1e-13)
@@ -112,10 +116,13 @@ def test_auc_and_confusion_counts_equal_their_definitions(spark, either_path):
             sum(label == actual and (score >= 0.35) == flagged for score, label in scored)
             for actual, flagged in itertools.product((0, 1), (False, True))
         ]
-        assert [row.true_negative, row.false_positive, row.false_negative, row.true_positive] == cells
+        assert [row.true_negative, row.false_positive] == cells[:2]
+        assert [row.false_negative, row.true_positive] == cells[2:]
     assert (found["one"].precision, found["one"].f1, found["one"].accuracy) == (0.0, 0.0, 1.0)
 
 
 def test_estimated_auc_keeps_its_bound_even_when_scores_crowd_one_cell(spark):
     found = keyed(estimate_auc(scored_table(spark), ["g"], 0.005), "g", "auc_roc")
-    assert found == {g: pytest.approx(pairwise_auc(s), abs=0.005) for g, s in scored_groups().items()}
+    assert found == {
+        g: pytest.approx(pairwise_auc(s), abs=0.005) for g, s in scored_groups().items()
+    }

@@ -88,7 +88,9 @@ def test_the_csv_exchange_is_an_exact_round_trip(spark, source, output):
     log.append(prediction("precise", 0.1 + 0.2, "2026-03-08T02:30:00.000001", total_income=5e-324))
     blanks = prediction("blanks", math.nan, applicant_name="", total_income=math.inf)
     loaded = prediction_log_csv_exchange(spark, source(prediction_log=[*log, blanks]), output)
-    log.append({**blanks, "default_probability": None, "applicant_name": None, "total_income": None})
+    log.append(
+        {**blanks, "default_probability": None, "applicant_name": None, "total_income": None}
+    )
     expected = {row["prediction_id"]: tuple(map(row.get, LOG_COLUMNS)) for row in log}
     assert keyed(loaded, "prediction_id") == expected
     exported = output / "prediction_log_export/run=000001"

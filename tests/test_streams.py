@@ -22,7 +22,9 @@ DELIVERIES = [
         "loan_outcomes": [CORRECTION, outcome(1, None, 3), outcome(2, "gap", 0)],
     },
     {
-        "application_requests": [request(3, received="2020-01-01T00:00:00", age=71), request(2, None)],
+        "application_requests": [
+            request(3, received="2020-01-01T00:00:00", age=71), request(2, None)
+        ],
         "prediction_log": [EARLY, prediction("new", 0.35, channel="KIOSK", total_income=9000.0)],
         "loan_outcomes": [outcome(3, "early", 10, "2025-12-01T00:00:00"), outcome(4, "logged", 5)],
     },

@@ -72,9 +72,12 @@ def test_real_outcomes_stand_and_the_others_follow_their_score(spark, source):
     log += [prediction("real", 0.99), prediction("later", expected_label_date="2027-01-01")]
     tables = source(prediction_log=log, loan_outcomes=[outcome(1, "real", 70)])
     inputs = [read_table(spark, tables, name) for name in ("prediction_log", "loan_outcomes")]
-    rows = keyed(with_projected_outcomes(merge_outcomes(*inputs, date(2026, 10, 15))), "prediction_id")
+    rows = keyed(
+        with_projected_outcomes(merge_outcomes(*inputs, date(2026, 10, 15))), "prediction_id"
+    )
     real = rows.pop("real")
-    assert (real.actual_target, real.actual_days_past_due, real.label_source) == (0, 70, "servicing")
+    assert (real.actual_target, real.actual_days_past_due) == (0, 70)
+    assert real.label_source == "servicing"
     assert all(row.actual_target == (row.actual_days_past_due >= 90) for row in rows.values())
 
     report = keyed(stress.projected_label_performance(spark, tables), "population")

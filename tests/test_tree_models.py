@@ -86,7 +86,9 @@ def test_attributions_average_the_gains_over_all_feature_orders(forest):
     orders = list(itertools.permutations(VALUES))
     subsets = {frozenset(order[:size]) for order in orders for size in range(len(VALUES) + 1)}
     for row in rows:
-        value = {known: sum(worth(t, row, known) for t in model.trees.values()) for known in subsets}
+        value = {
+            known: sum(worth(t, row, known) for t in model.trees.values()) for known in subsets
+        }
         expected = dict.fromkeys(FEATURES, 0.0)
         for order, at in itertools.product(orders, range(len(VALUES))):
             gain = value[frozenset(order[: at + 1])] - value[frozenset(order[:at])]
