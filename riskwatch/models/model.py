@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,21 +28,24 @@ MAX_MODEL_NODES = 1_000_000
 
 @dataclass(frozen=True)
 class Model:
-    """Trees by ``tree_no`` whose leaf values add up to a row's margin.
+    """Trees whose leaf values add up to a row's margin.
 
     The margin is the log-odds of default or, if ``log_odds`` is false, the probability itself.
     A model with ``classes`` splits on the integer codes that they give the categories.
+    ``tree_numbers`` gives each tree's boosting round, ascending; by default they count from 1.
     """
 
-    trees: Mapping[int, Tree]
+    trees: Sequence[Tree]
     version: str = "unregistered"
     features: Sequence[str] = FEATURES
     log_odds: bool = True
     classes: DataFrame | None = None
+    tree_numbers: Sequence[int] = ()
 
     @property
-    def _ordered_trees(self) -> list[Tree]:
-        return [self.trees[number] for number in sorted(self.trees)]
+    def rounds(self) -> Sequence[int]:
+        """The boosting round of each tree."""
+        return self.tree_numbers or range(1, len(self.trees) + 1)
 
     @property
     def inputs(self) -> tuple[str, ...]:
@@ -51,7 +55,6 @@ class Model:
     def _prepared(
         self, rows: DataFrame, names: Sequence[str]
     ) -> tuple[DataFrame, dict[str, Column]]:
-        require_features(rows, self.features)
         if self.classes is not None:
             rows = with_codes(rows, self.classes)
         require_features(rows, names)
@@ -60,35 +63,34 @@ class Model:
 
     def with_margins(self, rows: DataFrame, rounds: Sequence[int]) -> DataFrame:
         """Add ``margins``: the margin from the trees numbered up to each of ``rounds``."""
-        trees = self._ordered_trees
-        prepared, inputs = self._prepared(rows, split_features(trees) or self.inputs[:1])
-        stops = [bisect_right(sorted(self.trees), number) for number in rounds]
-        return prepared.select(*rows.columns, staged_margins(trees, inputs, stops).alias("margins"))
+        prepared, inputs = self._prepared(rows, split_features(self.trees) or self.inputs[:1])
+        stops = [bisect_right(self.rounds, number) for number in rounds]
+        margins = staged_margins(self.trees, inputs, stops)
+        return prepared.select(*rows.columns, margins.alias("margins"))
 
     def score(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Add the unrounded probability of default."""
         margin = F.get("margins", 0)
-        with_margin = self.with_margins(rows, [max(self.trees)])
+        with_margin = self.with_margins(rows, self.rounds[-1:])
         probability = sigmoid(margin) if self.log_odds else F.least(margin, F.lit(1.0))
         return with_margin.withColumn(name, probability).drop("margins")
 
     def explain(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Each row's ``attribution`` per ``feature``; with ``base_margin`` they make its margin."""
-        trees = self._ordered_trees
         prepared, inputs = self._prepared(rows, self.inputs)
-        explained = prepared.select(*keep, shapley.attributions(trees, inputs).alias("values"))
+        explained = prepared.select(*keep, shapley.attributions(self.trees, inputs).alias("values"))
         return explained.select(*keep, F.posexplode("values").alias("at", "attribution")).select(
             *keep,
             F.get(F.lit(list(FEATURES)), "at").alias("feature"),
             "attribution",
-            F.lit(shapley.expected_margin(trees)).alias("base_margin"),
+            F.lit(shapley.expected_margin(self.trees)).alias("base_margin"),
         )
 
     def tree_table(self, spark: SparkSession) -> DataFrame:
         """The trees as rows of ``tree_no`` and ``nodes``."""
         records = (
             {"tree_no": number, "nodes": [node._asdict() for node in tree]}
-            for number, tree in self.trees.items()
+            for number, tree in zip(self.rounds, self.trees, strict=True)
         )
         return small_table(spark, records, {"tree_no": "int", "nodes": TREE_NODES}).coalesce(1)
 
@@ -114,28 +116,31 @@ class Model:
             raise MissingInputError(f"No saved model in {folder}")
         description = (folder / "model.json").read_json()
         classes = folder / "classes"
-        return cls(
-            trees=collect_trees((folder / "trees").read_table()),
+        return cls.from_tree_table(
+            (folder / "trees").read_table(),
             version=description["version"],
             features=tuple(description["features"]),
             log_odds=description["log_odds"],
             classes=classes.read_table() if classes.exists() else None,
         )
 
-
-def collect_trees(tree_table: DataFrame) -> dict[int, Tree]:
-    """One model's trees by ``tree_no``, refusing a model too large to send to every task."""
-    nodes = tree_table.select("tree_no", F.posexplode("nodes").alias("at", "node"))
-    table = nodes.select("tree_no", "at", "node.*").limit(MAX_MODEL_NODES + 1).toArrow()
-    if table.num_rows > MAX_MODEL_NODES:
-        raise RiskwatchError(f"The model has more than {MAX_MODEL_NODES} nodes")
-    columns = table.sort_by([("tree_no", "ascending"), ("at", "ascending")]).to_pydict()
-    trees: dict[int, list[Node]] = {}
-    for number, *fields in zip(
-        *[columns[name] for name in ("tree_no", *Node._fields)], strict=True
-    ):
-        trees.setdefault(number, []).append(Node(*fields))
-    return trees
+    @classmethod
+    def from_tree_table(cls, tree_table: DataFrame, **details: Any) -> Model:
+        """The model of these rows of ``tree_no`` and ``nodes``, unless it is too large to ship."""
+        rows = tree_table.withColumn("tree", F.monotonically_increasing_id())
+        nodes = rows.select("tree_no", "tree", F.posexplode("nodes").alias("at", "node"))
+        table = nodes.select("*", "node.*").drop("node").limit(MAX_MODEL_NODES + 1).toArrow()
+        if table.num_rows > MAX_MODEL_NODES:
+            raise RiskwatchError(f"The model has more than {MAX_MODEL_NODES} nodes")
+        ordered = table.sort_by([(name, "ascending") for name in ("tree_no", "tree", "at")])
+        columns = ordered.select(["tree_no", "at", *Node._fields]).to_pydict()
+        numbers, trees = [], []
+        for number, at, *fields in zip(*columns.values(), strict=True):
+            if at == 0:
+                numbers.append(number)
+                trees.append([])
+            trees[-1].append(Node(*fields))
+        return cls(trees, tree_numbers=numbers, **details)
 
 
 def top_importances(tree_table: DataFrame, count: int = 20) -> DataFrame:

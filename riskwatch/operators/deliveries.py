@@ -63,7 +63,9 @@ def _is_whole_line() -> Column:
 
 def delivered_loans(files: DataFrame) -> DataFrame:
     """A typed loan for each whole line of each file with the declared header."""
-    lines = _data_lines(files).where(_is_whole_line()).withColumn("fields", csv_fields("line"))
+    # Reading a line costs far more than moving it, so one long file is shared among all tasks.
+    spread = _data_lines(files).repartition("file_id", "line_no")
+    lines = spread.where(_is_whole_line()).withColumn("fields", csv_fields("line"))
     fields = {name: F.get("fields", at) for at, name in enumerate(LOAN_COLUMNS)}
     readers = {"int": whole_number, "double": plain_decimal, "string": lambda t: F.when(t != "", t)}
     for kind, read in readers.items():

@@ -58,6 +58,7 @@ def batch_scores(loans: DataFrame, model: Model, scored_at: datetime) -> DataFra
 
 def answer_applications(applications: DataFrame, model: Model) -> DataFrame:
     """Add to accepted applications their score, decision, reasons and expected label date."""
+    require_features(applications, model.features)
     start = F.coalesce("loan_origination_date", F.to_date("received_at"))
     answer = {
         "decision": decision("score"),

@@ -33,7 +33,7 @@ def boosting_round_curve(
 ) -> DataFrame:
     """Show how the serving model's AUC and log loss change as its trees are added."""
     model = serving_model(spark, registry or source)
-    rounds = sorted({number for number in model.trees if number % every == 0} | {max(model.trees)})
+    rounds = sorted({number for number in model.rounds if number % every == 0} | {model.rounds[-1]})
     stages = (
         model.with_margins(_labelled_loans(spark, source), rounds)
         .select("label", F.posexplode("margins").alias("stage", "margin"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from riskwatch import policy
 from riskwatch.errors import MissingInputError
-from riskwatch.models.model import Model, collect_trees
+from riskwatch.models.model import Model
 from riskwatch.schema import TABLES, ddl
 from riskwatch.session import run_time, small_table
 from riskwatch.sources.storage import Location, Output
@@ -83,11 +83,14 @@ class Registry:
 
     def load(self, version: Row) -> Model:
         """A version, ready to score."""
-        label = self.label(version)
-        trees = collect_trees(self.trees_of(version))
-        if not trees:
-            raise MissingInputError(f"The registry holds no trees for {label}")
-        return Model(trees, label, tuple(name for name in version.features if name is not None))
+        model = Model.from_tree_table(
+            self.trees_of(version),
+            version=self.label(version),
+            features=tuple(name for name in version.features if name is not None),
+        )
+        if not model.trees:
+            raise MissingInputError(f"The registry holds no trees for {model.version}")
+        return model
 
     def with_metrics(self, run_id: str, metrics: Mapping[str, Any]) -> Registry:
         """The registry with a training run's metrics logged."""

@@ -46,13 +46,13 @@ def leaf_of(tree, row):
 def test_each_leaf_is_the_newton_step_left_by_all_earlier_trees(examples):
     rows, table = examples
     trees = fit_boosted_trees(table, INPUTS, EVERY_ROW)
-    assert list(trees) == list(range(1, 9))
-    root = trees[1][0]
+    assert len(trees) == 8
+    root = trees[0][0]
     assert (root.feature, root.missing_node) == ("x", root.yes_node) and 1 < root.threshold <= 2
 
     labels, margins = np.array([row["target"] for row in rows]), np.zeros(len(rows))
     weights = np.where(labels, (1 - labels).sum() / labels.sum(), 1)
-    for tree in trees.values():
+    for tree in trees:
         assert len(tree) <= 15
         chance = 1 / (1 + np.exp(-margins))
         gradient, hessian = weights * (chance - labels), weights * chance * (1 - chance)
@@ -75,7 +75,7 @@ def test_the_fit_is_the_same_however_the_work_is_divided(examples, monkeypatch):
 
 def test_no_split_makes_a_leaf_lighter_than_the_least_weight(examples):
     settings = replace(EVERY_ROW, rounds=1, depth=4, min_leaf_weight=20)
-    (tree,) = fit_boosted_trees(examples[1], INPUTS, settings).values()
+    (tree,) = fit_boosted_trees(examples[1], INPUTS, settings)
     assert len(tree) > 3 and min(node.cover for node in tree) >= 20
 
 

@@ -17,7 +17,7 @@ from riskwatch.schema import FEATURE_COLUMNS, FEATURES
 from riskwatch.session import small_table
 from riskwatch.sources.registry import serving_model
 from riskwatch.sources.storage import Location
-from tests.builders import APPLICANT, finished_runs, keyed, loan, pending_loan, registry
+from tests.builders import APPLICANT, TREES, finished_runs, keyed, loan, pending_loan, registry
 
 VALUES = {
     "age": [20, 30, 40, None],
@@ -69,14 +69,14 @@ def forest(spark):
         for at in range(25)
     ]
     table = small_table(spark, rows, {"id": "int", **FEATURE_COLUMNS})
-    return Model(dict(enumerate(trees, start=1))), rows, table
+    return Model(trees), rows, table
 
 
 def test_margins_follow_each_row_down_each_tree(forest):
     model, rows, table = forest
     found = keyed(model.with_margins(table, [2, 5]), "id", "margins")
     for row in rows:
-        leaves = [worth(tree, row, VALUES) for tree in model.trees.values()]
+        leaves = [worth(tree, row, VALUES) for tree in model.trees]
         assert found[row["id"]] == pytest.approx([sum(leaves[:2]), sum(leaves)])
 
 
@@ -87,7 +87,7 @@ def test_attributions_average_the_gains_over_all_feature_orders(forest):
     subsets = {frozenset(order[:size]) for order in orders for size in range(len(VALUES) + 1)}
     for row in rows:
         value = {
-            known: sum(worth(t, row, known) for t in model.trees.values()) for known in subsets
+            known: sum(worth(t, row, known) for t in model.trees) for known in subsets
         }
         expected = dict.fromkeys(FEATURES, 0.0)
         for order, at in itertools.product(orders, range(len(VALUES))):
@@ -117,7 +117,13 @@ def test_attribution_summary_ranks_features_by_mean_absolute_effect(spark, sourc
 def test_a_saved_model_loads_unchanged(spark, forest, output):
     folder = Location(spark, str(output))
     forest[0].save(folder)
-    assert Model.load(folder) == forest[0]
+    assert Model.load(folder).trees == forest[0].trees
+
+
+def test_trees_that_share_a_boosting_round_all_count(spark, source):
+    tables = registry()
+    tables["model_trees"] = [{**tree, "tree_no": 1} for tree in tables["model_trees"]]
+    assert serving_model(spark, source(**tables)).trees == TREES
 
 
 def test_a_model_too_large_to_ship_is_refused(spark, source, monkeypatch):
