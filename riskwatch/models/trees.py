@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,13 +43,20 @@ def split_answers(batch: Mapping[str, pa.Array]) -> Callable[[Node], np.ndarray]
     def numbers(feature: str) -> np.ndarray:
         return batch[feature].to_numpy(zero_copy_only=False).astype(float)
 
+    @cache
+    def codes(feature: str) -> tuple[np.ndarray, dict[str, int]]:
+        encoded = batch[feature].dictionary_encode()
+        code_of = {text: code for code, text in enumerate(encoded.dictionary.to_pylist())}
+        return encoded.indices.fill_null(-1).to_numpy(), code_of
+
     @cache
     def answer(
         feature: str, threshold: float, category: str | None, if_missing: bool
     ) -> np.ndarray:
         if category is not None:
-            matches = pc.equal(batch[feature], category).fill_null(if_missing)
-            return matches.to_numpy(zero_copy_only=False).view(np.int8)
+            row_codes, code_of = codes(feature)
+            matches = row_codes == code_of.get(category, len(code_of))
+            return (matches | (row_codes < 0) if if_missing else matches).view(np.int8)
         # A missing number is NaN here, for which every comparison is false.
         values = numbers(feature)
         return (~(values >= threshold) if if_missing else values < threshold).view(np.int8)

@@ -74,7 +74,14 @@ def newest_loans(loans: DataFrame, count: int) -> DataFrame:
     return materialize(newest)
 
 
-def loans_to_score(loans: DataFrame, fallback_size: int = FALLBACK_BATCH_SIZE) -> DataFrame:
-    """All pending loans or, when no label is pending, the newest ones."""
+def loans_to_score(loans: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """The pending loans or, when no label is pending, the newest ones.
+
+    With ``max_rows``, only that many are taken, pending ones in order of account number.
+    """
     pending = loans.where(is_pending())
-    return newest_loans(loans, fallback_size) if pending.isEmpty() else pending
+    if pending.isEmpty():
+        return newest_loans(loans, max_rows or FALLBACK_BATCH_SIZE)
+    if max_rows:
+        return materialize(pending.orderBy(F.asc_nulls_last("loan_account_no")).limit(max_rows))
+    return pending

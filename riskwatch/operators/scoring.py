@@ -40,10 +40,12 @@ ANSWER_COLUMNS = (
 )
 
 
-def batch_scores(loans: DataFrame, model: Model, scored_at: datetime) -> DataFrame:
+def batch_scores(
+    loans: DataFrame, model: Model, scored_at: datetime, max_rows: int | None = None
+) -> DataFrame:
     """A score and a decision for every loan that awaits its label, or else for the newest."""
     require_features(loans, model.features)
-    return model.score(with_own_median_ratio(loans_to_score(loans))).select(
+    return model.score(with_own_median_ratio(loans_to_score(loans, max_rows))).select(
         *[name for name in _LOAN_IDENTITY if name in loans.columns],
         F.round("score", 4).alias("default_probability"),
         percent_text("score").alias("default_probability_percent"),

@@ -21,10 +21,13 @@ from riskwatch.sources.tables import read_table
 logger = logging.getLogger(__name__)
 
 
-def write_batch_scores(loans: DataFrame, model: Model, folder: Location) -> DataFrame:
+def write_batch_scores(
+    loans: DataFrame, model: Model, folder: Location, max_rows: int | None = None
+) -> DataFrame:
     """Write the scores under a name stamped with the run's time, and the count per decision."""
     now = run_time()
-    scores = (folder / f"scores_{now:%Y%m%d_%H%M%S}").write_table(batch_scores(loans, model, now))
+    stamped = folder / f"scores_{now:%Y%m%d_%H%M%S}"
+    scores = stamped.write_table(batch_scores(loans, model, now, max_rows))
     counts = dict(sorted(scores.groupBy("decision").count().collect()))
     (folder / "decision_counts.json").write_json(counts)
     logger.info("Decisions of %s: %s", model.version, counts)
@@ -48,11 +51,13 @@ def batch_score_pending_loans(
     output: str | None = None,
     registry: str | None = None,
     model_folder: str | None = None,
+    max_rows: int | None = None,
 ) -> DataFrame:
     """Score and decide on every pending loan with the serving model, and publish the scores.
 
     A finished run replaces the latest scores; earlier runs stay as time-stamped copies.
-    ``model_folder`` scores with a saved model instead of the registry's.
+    ``model_folder`` scores with a saved model instead of the registry's, and ``max_rows`` makes
+    a trial run on that many loans.
     """
     if model_folder:
         model = Model.load(Location(spark, model_folder))
@@ -60,7 +65,7 @@ def batch_score_pending_loans(
         model = serving_model(spark, registry or source)
     loans = read_table(spark, source, "loans")
     with publication(spark, output, "batch_scores") as folder:
-        return write_batch_scores(loans, model, folder)
+        return write_batch_scores(loans, model, folder, max_rows)
 
 
 def score_newest_loans(

@@ -147,6 +147,12 @@ def test_without_pending_loans_the_newest_hundred_are_scored(spark, source):
     assert set(keyed(scored, "loan_account_no")) == {"Z", *[f"A{at:03d}" for at in range(99)]}
 
 
+def test_a_trial_run_takes_the_first_pending_accounts(spark, source):
+    tables = source(loans=[loan("A"), *map(pending_loan, ["D", None, "B", "C"])], **registry())
+    scored = scoring.batch_score_pending_loans(spark, tables, max_rows=2)
+    assert set(keyed(scored, "loan_account_no")) == {"B", "C"}
+
+
 def test_a_stopped_run_leaves_the_previous_scores_whole(spark, source, output, monkeypatch):
     tables = source(loans=[pending_loan("first")], **registry())
     scoring.batch_score_pending_loans(spark, tables, output)
