@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskwatch.models import boosting
+from riskwatch.models import boosting, gradient_sums
 from riskwatch.models.boosting import BoostingSettings, fit_boosted_trees
 from riskwatch.models.logistic import fit_indicators, fit_recalibration
 from riskwatch.operators.sampling import bootstrap, with_split
@@ -43,9 +43,16 @@ def leaf_of(tree, row):
     return at
 
 
-def test_each_leaf_is_the_newton_step_left_by_all_earlier_trees(examples):
+@pytest.mark.parametrize(
+    ("settings", "tolerance"),
+    [
+        pytest.param(replace(EVERY_ROW, trees_per_pass=1), 1e-5, id="exactly, one tree per pass"),
+        pytest.param(replace(EVERY_ROW, learning_rate=0.05), 5e-3, id="to first order, several"),
+    ],
+)
+def test_each_leaf_is_the_newton_step_left_by_all_earlier_trees(examples, settings, tolerance):
     rows, table = examples
-    trees = fit_boosted_trees(table, INPUTS, EVERY_ROW)
+    trees = fit_boosted_trees(table, INPUTS, settings)
     assert len(trees) == 8
     root = trees[0][0]
     assert (root.feature, root.missing_node) == ("x", root.yes_node) and 1 < root.threshold <= 2
@@ -57,26 +64,28 @@ def test_each_leaf_is_the_newton_step_left_by_all_earlier_trees(examples):
         chance = 1 / (1 + np.exp(-margins))
         gradient, hessian = weights * (chance - labels), weights * chance * (1 - chance)
         leaves = np.array([leaf_of(tree, row) for row in rows])
-        assert tree[0].cover == pytest.approx(hessian.sum(), abs=1e-3)
+        assert tree[0].cover == pytest.approx(hessian.sum(), rel=10 * tolerance)
         for at in set(leaves):
-            step = -0.3 * gradient[leaves == at].sum() / (hessian[leaves == at].sum() + 1)
-            assert tree[at].leaf_value == pytest.approx(step, abs=1e-5)
+            step = -gradient[leaves == at].sum() / (hessian[leaves == at].sum() + 1)
+            expected = settings.learning_rate * step
+            assert tree[at].leaf_value == pytest.approx(expected, abs=tolerance)
         margins += [tree[at].leaf_value for at in leaves]
 
 
 def test_the_fit_is_the_same_however_the_work_is_divided(examples, monkeypatch):
-    table, settings = examples[1], replace(EVERY_ROW, rounds=5, row_share=0.8, feature_share=0.7)
+    table = examples[1]
+    settings = replace(EVERY_ROW, row_share=0.8, feature_share=0.7, trees_per_pass=2)
     expected = fit_boosted_trees(table, INPUTS, settings)
     monkeypatch.setattr(boosting, "ROWS_PER_TASK", (100, 100))
-    monkeypatch.setattr(boosting, "MERGE_FAN_IN", 2)
+    monkeypatch.setattr(gradient_sums, "MERGE_FAN_IN", 2)
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
     assert fit_boosted_trees(table.orderBy("kind", "y"), INPUTS, settings) == expected
 
 
 def test_no_split_makes_a_leaf_lighter_than_the_least_weight(examples):
-    settings = replace(EVERY_ROW, rounds=1, depth=4, min_leaf_weight=20)
-    (tree,) = fit_boosted_trees(examples[1], INPUTS, settings)
-    assert len(tree) > 3 and min(node.cover for node in tree) >= 20
+    settings = replace(EVERY_ROW, rounds=20, depth=4, min_leaf_weight=20)
+    trees = fit_boosted_trees(examples[1], INPUTS, settings)
+    assert len(trees[0]) > 3 and min(node.cover for tree in trees for node in tree) >= 20
 
 
 def test_the_split_is_exact_unbiased_and_independent_of_storage(spark):

@@ -5,9 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from riskwatch.operators import joins, validation
+from riskwatch.operators import applications, joins, validation
 from riskwatch.operators.features import with_features
-from riskwatch.plans import applications, delayed_labels, portfolio
+from riskwatch.plans import delayed_labels, portfolio
 from riskwatch.sources.registry import serving_model
 from riskwatch.sources.tables import read_table
 
@@ -48,7 +48,8 @@ def test_the_validation_suite_reads_whole_rows_once(spark, small_tables, final_p
 
 
 def test_a_filter_on_accepted_requests_does_not_parse_them_again(spark, small_tables, final_plan):
-    plan = final_plan(applications.application_risk_factors(spark, small_tables))
+    requests = read_table(spark, small_tables, "application_requests")
+    plan = final_plan(applications.accepted(applications.judge_requests(requests)))
     assert plan.count("from_json(") == 1 and "Python" not in plan
 
 
