@@ -61,11 +61,10 @@ def fit_indicators(rows: DataFrame, terms: Mapping[str, Column]) -> DataFrame:
     # Whether an optimum exists depends only on which cells are occupied, not on their sizes.
     exists = _newton(design, np.sign(positives), np.sign(negatives)) is not None
     weights = _newton(design, positives, negatives) if exists else None
+    counts = (positives + negatives) @ design
     records = (
         {"term": name, "row_count": int(count), "weight": None if weights is None else weights[at]}
-        for at, (name, count) in enumerate(
-            zip(terms, (positives + negatives) @ design, strict=True)
-        )
+        for at, (name, count) in enumerate(zip(terms, counts, strict=True))
     )
     return small_table(
         rows.sparkSession, records, {"term": "string", "row_count": "bigint", "weight": "double"}
@@ -92,10 +91,8 @@ def _starting_lines(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     cells = counts.groupBy(*group, _logit(F.round("probability", 4)).alias("x")).agg(
         F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives")
     )
-    lines = cells.select(
-        *group, F.lit(None).cast("double").alias("intercept"), F.col("x").alias("slope")
-    )
-    return cells.groupBy(*group).applyInArrow(fit, lines.schema)
+    schema = cells.selectExpr(*group, "x AS intercept", "x AS slope").schema
+    return cells.groupBy(*group).applyInArrow(fit, schema)
 
 
 def _newton_step(counts: DataFrame, lines: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -104,6 +101,7 @@ def _newton_step(counts: DataFrame, lines: DataFrame, group: Sequence[str]) -> D
     margin = F.col("intercept") + F.col("slope") * x
     residual = F.col("positives") * sigmoid(-margin) - F.col("negatives") * sigmoid(margin)
     weight = F.expr("positives + negatives") * sigmoid(margin) * sigmoid(-margin)
+    # The gradient is (g0, g1) and the curvature [[h0, h1], [h1, h2]], inverted by Cramer's rule.
     g0, g1, h0, h1, h2 = map(F.sum, (residual, residual * x, weight, weight * x, weight * x * x))
     determinant = h0 * h2 - h1 * h1
     shift, turn = (F.try_divide(top, determinant) for top in (h2 * g0 - h1 * g1, h0 * g1 - h1 * g0))

@@ -42,7 +42,8 @@ def append_log_with_backup(
     log, backup = append_with_backup(root, predictions.where(~is_history), batch_name)
 
     before = backup.read().groupBy("prediction_date").agg(F.count("*").alias("backup_rows"))
-    after = log.read().groupBy("prediction_date").agg(
+    days = log.read().groupBy("prediction_date")
+    after = days.agg(
         F.count("*").alias("log_rows"),
         F.avg(finite("default_probability")).alias("average_default_probability"),
     )

@@ -1,7 +1,6 @@
 """The go or no-go check before a release."""
 
 from collections import Counter
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +29,11 @@ ESSENTIAL_LOG_COLUMNS = {
     "actual_target",
 }
 
+_LOAN_CHECKS = ("dataset_rows", "dataset_columns", "default_rule", "mature_share")
+_MODEL_CHECKS = ("leakage_guard", "feature_count", "training_metrics")
+_LOG_CHECKS = ("log_rows", "log_columns", "pending_share", "blank_target_share")
+_FAULT_COUNTS = ("default_rule", "leakage_guard", "training_metrics", "log_columns")
+
 
 def _observe_loans(spark: SparkSession, source: str) -> DataFrame:
     loans = read_table(spark, source, "loans")
@@ -63,22 +67,13 @@ def _observe_log(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _expectations(expected_rows: int) -> dict[str, tuple[Callable[[float], bool], str] | None]:
-    """Each check's test of its observed value and the status if that fails; None only reports."""
-    none_allowed = (lambda found: found == 0, "FAIL")
-    return {
-        "dataset_rows": (lambda rows: rows == expected_rows, "WARN"),
-        "dataset_columns": (lambda columns: columns == len(LOAN_COLUMNS), "WARN"),
-        "default_rule": none_allowed,
-        "mature_share": None,
-        "leakage_guard": none_allowed,
-        "feature_count": None,
-        "training_metrics": none_allowed,
-        "log_rows": (lambda rows: rows > 0, "FAIL"),
-        "log_columns": none_allowed,
-        "pending_share": None,
-        "blank_target_share": None,
-    }
+def _status(check: str, observed: float | None, expected_rows: int) -> str:
+    expected_sizes = {"dataset_rows": expected_rows, "dataset_columns": len(LOAN_COLUMNS)}
+    if check in expected_sizes and observed != expected_sizes[check]:
+        return "WARN"
+    if (check in _FAULT_COUNTS and observed > 0) or (check == "log_rows" and observed == 0):
+        return "FAIL"
+    return "PASS"
 
 
 def release_readiness_checks(
@@ -92,22 +87,22 @@ def release_readiness_checks(
 
     An absent input fails its checks and is named in the report; the other checks still run.
     """
-    observed, absent = {}, []
-    inputs = (
-        (_observe_loans, source), (_observe_model, registry or source), (_observe_log, source)
-    )
-    for observe, location in inputs:
+    inputs = {
+        _LOAN_CHECKS: (_observe_loans, source),
+        _MODEL_CHECKS: (_observe_model, registry or source),
+        _LOG_CHECKS: (_observe_log, source),
+    }
+    checks, absent = [], []
+    for names, (observe, location) in inputs.items():
         try:
-            observed |= observe(spark, location).first().asDict()
+            observed = observe(spark, location).first()
         except MissingInputError as problem:
             absent.append(str(problem))
-
-    checks = []
-    for name, expectation in _expectations(expected_rows).items():
-        status, value = "PASS" if name in observed else "FAIL", observed.get(name)
-        if status == "PASS" and expectation and not expectation[0](value):
-            status = expectation[1]
-        checks.append({"check_name": name, "status": status, "observed": value})
+            checks += [{"check_name": name, "status": "FAIL", "observed": None} for name in names]
+            continue
+        for name in names:
+            status = _status(name, observed[name], expected_rows)
+            checks.append({"check_name": name, "status": status, "observed": observed[name]})
 
     counts = Counter(check["status"] for check in checks)
     with publication(spark, output, "release_readiness") as folder:

@@ -6,11 +6,14 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from riskwatch.models import boosting, gradient_sums
 from riskwatch.models.boosting import BoostingSettings, fit_boosted_trees
+from riskwatch.models.forest import ForestSettings, fit_forest
 from riskwatch.models.logistic import fit_indicators, fit_recalibration
+from riskwatch.models.model import Model
 from riskwatch.operators.sampling import bootstrap, with_split
 from tests.builders import keyed
 
@@ -88,6 +91,20 @@ def test_no_split_makes_a_leaf_lighter_than_the_least_weight(examples):
     assert len(trees[0]) > 3 and min(node.cover for tree in trees for node in tree) >= 20
 
 
+def test_the_converted_forest_scores_as_mllib_does(examples, monkeypatch):
+    table, fit, expected = examples[1], RandomForestClassifier.fit, []
+
+    def fit_and_score(estimator, rows):
+        forest = fit(estimator, rows)
+        expected.extend(row.probability[1] for row in forest.transform(rows).collect())
+        return forest
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", fit_and_score)
+    model = Model(fit_forest(table, INPUTS, ForestSettings(trees=7, depth=5)), log_odds=False)
+    scores = [row.score for row in model.score(table).collect()]
+    assert sorted(scores) == pytest.approx(sorted(expected)) and len(set(scores)) > 10
+
+
 def test_the_split_is_exact_unbiased_and_independent_of_storage(spark):
     rows = spark.range(20_003).selectExpr("id", "int(id % 7 = 0) AS target")
     held_out = sorted(with_split(rows).where("split = 'test'").collect())

@@ -21,7 +21,7 @@ def final_plan(capsys, configure):
     def run(rows):
         rows.collect()
         rows.explain()
-        return capsys.readouterr().out.rpartition("== Initial Plan ==")[0]
+        return capsys.readouterr().out.rsplit("== Initial Plan ==", 1)[0]
 
     return run
 
