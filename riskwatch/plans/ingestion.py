@@ -18,7 +18,7 @@ def ingest_loan_files(spark: SparkSession, source: str, output: str | None = Non
     with publication(spark, output, "ingested_loans") as folder:
         (folder / "refused_files").write_table(deliveries.refused_files(files))
         (folder / "refused_lines").write_table(deliveries.refused_lines(files))
-        return (folder / "loans").write_table(
+        return (folder / "loans.parquet").write_table(
             deliveries.delivered_loans(files).drop("delivered_at")
         )
 
@@ -33,10 +33,15 @@ def upsert_loan_deliveries(
 ) -> DataFrame:
     """Merge new and restated loans into the book; an account's latest delivered row wins.
 
-    Delivered rows without an account number cannot be merged and are set aside.
+    The new book is published with a list of its ``changes``. Delivered rows without an account
+    number cannot be merged and are set aside.
     """
     loans = read_table(spark, source, "loans")
     delivered = materialize(deliveries.delivered_loans(read_table(spark, source, "loan_files")))
+    merged = deliveries.merge_deliveries(loans, delivered)
+    changes = merged.where("action != 'kept'").select("loan_account_no", "action", "file_id")
     with publication(spark, output, "loan_book") as folder:
         (folder / "without_account").write_table(delivered.where(F.isnull("loan_account_no")))
-        return (folder / "loans").write_table(deliveries.merge_deliveries(loans, delivered))
+        (folder / "changes").write_table(changes)
+        (folder / "loans.parquet").write_table(merged.drop("action", "file_id"))
+    return merged

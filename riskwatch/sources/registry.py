@@ -15,7 +15,8 @@ from riskwatch.errors import MissingInputError
 from riskwatch.models.model import Model
 from riskwatch.schema import TABLES, ddl
 from riskwatch.session import run_time, small_table
-from riskwatch.sources.storage import Location, Output
+from riskwatch.sources.storage import Location
+from riskwatch.sources.tables import folder_with
 
 _TABLES = ("model_versions", "run_metrics", "model_trees")
 
@@ -34,11 +35,7 @@ class Registry:
 
         Metrics and trees may be absent and then count as empty.
         """
-        folder = Location(spark, str(source))
-        if not (folder / "model_versions.parquet").exists():
-            if not Output(folder).finished():
-                raise MissingInputError(f"Input table 'model_versions' not found in {source}")
-            folder = Output(folder).latest()
+        folder = folder_with(spark, source, ["model_versions.parquet"])
 
         def table(name: str) -> DataFrame:
             location = folder / f"{name}.parquet"

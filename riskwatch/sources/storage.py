@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from riskwatch.errors import MissingInputError
@@ -97,7 +98,12 @@ class Location:
 
     def read_table(self) -> DataFrame:
         """The Parquet table stored here."""
-        return self.spark.read.parquet(self.path)
+        try:
+            return self.spark.read.parquet(self.path)
+        except AnalysisException as problem:
+            if problem.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            raise MissingInputError(f"No Parquet files in {self.path}") from problem
 
     def write_csv(self, rows: DataFrame) -> DataFrame:
         """Write a new folder of CSV files, each with a header, and return what reading it gives."""

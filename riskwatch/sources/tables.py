@@ -10,7 +10,22 @@ from riskwatch.errors import EmptyInputError, MissingInputError
 from riskwatch.functions.values import whole_number
 from riskwatch.schema import TABLES, ddl
 from riskwatch.sources.growing import prediction_log_at
-from riskwatch.sources.storage import Location
+from riskwatch.sources.storage import Location, Output
+
+
+def folder_with(spark: SparkSession, source: str, entries: Sequence[str]) -> Location:
+    """The first folder of ``source`` that holds one of the entries.
+
+    A source is one folder or several, separated by commas. The folder of a published result stands
+    for its newest finished run, so one job can read what another wrote.
+    """
+    for path in str(source).split(","):
+        folder = Location(spark, path)
+        for candidate in (folder, *[run.folder for run in Output(folder).finished()[-1:]]):
+            if any((candidate / entry).exists() for entry in entries):
+                return candidate
+    table = entries[0].partition(".")[0]
+    raise MissingInputError(f"Input table '{table}' not found in {source}")
 
 
 def locate(spark: SparkSession, source: str, name: str) -> Location:
@@ -19,12 +34,11 @@ def locate(spark: SparkSession, source: str, name: str) -> Location:
     Two tables may also be a plain folder ``NAME``: ``loan_files``, holding the CSV files as they
     were delivered, and ``prediction_log``, as the scoring jobs store it.
     """
-    folder = Location(spark, str(source))
-    plain = [name] if name in ("loan_files", "prediction_log") else []
-    for candidate in (f"{name}.parquet", f"{name}.csv", *plain):
-        if (folder / candidate).exists():
-            return folder / candidate
-    raise MissingInputError(f"Input table '{name}' not found in {source}")
+    entries = [f"{name}.parquet", f"{name}.csv"]
+    if name in ("loan_files", "prediction_log"):
+        entries.append(name)
+    folder = folder_with(spark, source, entries)
+    return next(folder / entry for entry in entries if (folder / entry).exists())
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -75,9 +89,7 @@ def stream_table(
     spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files of a table as a stream with the declared schema, in order of arrival."""
-    folder = Location(spark, str(source))
-    if not (folder / f"{name}.parquet").exists():
-        raise MissingInputError(f"Input table '{name}.parquet' not found in {source}")
+    folder = folder_with(spark, source, [f"{name}.parquet"])
     reader = spark.readStream.schema(ddl(TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -119,6 +119,13 @@ def test_the_split_stays_exact_when_all_rows_are_copies(spark):
     assert Counter(row.split for row in with_split(copies).collect()) == {"test": 21, "train": 80}
 
 
+def test_a_flood_of_copies_does_not_tilt_the_split(spark):
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, -1, id) AS account", "0 AS target")
+    held_out = sorted(with_split(rows).where("split = 'test'").collect())
+    assert len(held_out) == 1800 and 530 < sum(row.account == -1 for row in held_out) < 670
+    assert sorted(with_split(rows.repartition(3)).where("split = 'test'").collect()) == held_out
+
+
 def test_bootstrap_draws_every_row_about_equally_often(spark):
     draws = bootstrap(spark.range(10), 5000).collect()
     assert sorted(row.draw_no for row in draws) == list(range(1, 5001))

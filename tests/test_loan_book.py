@@ -98,6 +98,17 @@ def test_the_latest_delivered_row_replaces_all_stored_rows_of_its_account(spark,
     assert spark.read.parquet(str(output / "loan_book/run=000001/without_account")).count() == 1
 
 
+def test_the_merged_book_is_a_source_for_the_next_jobs(spark, source, output):
+    files = [delivery(1, HEADER, line("A", age=21), line("N"))]
+    tables = source(loans=[*map(loan, "ABC"), pending_loan()], loan_files=files)
+    first = ingestion.upsert_loan_deliveries(spark, tables, output).select(*LOAN_COLUMNS)
+    newest_book_first = f"{output}/loan_book,{tables}"
+    again = ingestion.upsert_loan_deliveries(spark, newest_book_first, output).select(*LOAN_COLUMNS)
+    assert sorted(again.collect()) == sorted(first.collect())
+    checks = quality.validate_loan_dataset(spark, newest_book_first, expected_rows=5)
+    assert Counter(check.status for check in checks.collect()) == {"PASS": 61, "INFO": 1}
+
+
 def test_a_clean_book_passes_as_parquet_and_as_csv(spark, source, output, tmp_path):
     book = [*map(loan, "ABCD"), pending_loan()]
     lines = [",".join(str(row[name]) for name in LOAN_COLUMNS) for row in book]
@@ -144,6 +155,9 @@ def test_an_absent_column_fails_checks_rather_than_the_job(spark, source):
     assert set(keyed(failed, "check_name")) == {"column_order", "not_null:age"}
 
 
-def test_an_absent_book_fails_clearly(spark, source):
+def test_an_absent_book_fails_clearly(spark, source, tmp_path):
     with pytest.raises(MissingInputError, match="'loans' not found"):
         quality.validate_loan_dataset(spark, source())
+    (tmp_path / "loans.parquet").mkdir()
+    with pytest.raises(MissingInputError, match="No Parquet files"):
+        quality.validate_loan_dataset(spark, tmp_path)
