@@ -27,18 +27,22 @@ def append_with_backup(
     """
     log, backup = (prediction_log_at(root / n) for n in ("prediction_log", "prediction_log_backup"))
     log.back_up_to(backup, before_batch=name)
-    log.append(batch, name)
+    log.append(log.unseen(batch), name)
     return log, backup
 
 
 def append_log_with_backup(
     spark: SparkSession, source: str, output: str | None = None, cutover: datetime = LOG_CUTOVER
 ) -> DataFrame:
-    """Store the log up to the cutover, back it up, append the rest and reconcile both by day."""
+    """Store the log up to the cutover, back it up, append the rest and reconcile both by day.
+
+    Run again on a source that has grown, it adds only the predictions that are not stored yet.
+    """
     predictions, root = read_table(spark, source, "prediction_log"), workspace(spark, output)
     is_history = F.col("prediction_timestamp") < timestamp_literal(cutover)
-    prediction_log_at(root / "prediction_log").append(predictions.where(is_history), "history")
     batch_name = fingerprint(spark, source, ["prediction_log"], cutover)
+    stored = prediction_log_at(root / "prediction_log")
+    stored.append(stored.unseen(predictions.where(is_history)), f"before-{batch_name}")
     log, backup = append_with_backup(root, predictions.where(~is_history), batch_name)
 
     before = backup.read().groupBy("prediction_date").agg(F.count("*").alias("backup_rows"))

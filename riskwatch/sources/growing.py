@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskwatch.functions.values import month_of
+from riskwatch.operators.joins import as_lookup
 from riskwatch.schema import LOG_COLUMNS, ddl
 from riskwatch.session import small_table
 from riskwatch.sources.storage import Location, Output, Run
@@ -69,15 +70,20 @@ class EventTable:
         """Add all rows of a named batch, unless a batch of that name is already stored."""
         Output(self.root).publish_once(batch, lambda folder: self._write(events, folder))
 
+    def unseen(self, events: DataFrame) -> DataFrame:
+        """The events whose id is not stored yet; copies among them stay."""
+        runs = Output(self.root).finished()
+        if not runs:
+            return events
+        touched = events.agg(F.collect_set(self._partition(F.col(self.time_column)))).first()[0]
+        nearby = self._read(runs).where(F.col(self.partition_column).isin(touched))
+        stored = as_lookup(nearby.select(self.id_column).distinct())
+        return events.join(stored, self.id_column, "left_anti")
+
     def append_new(self, events: DataFrame) -> None:
         """Add, once each, the events whose id is not stored yet."""
-        output = Output(self.root)
-        new = events.dropDuplicates([self.id_column])
-        if runs := output.finished():
-            touched = events.agg(F.collect_set(self._partition(F.col(self.time_column)))).first()[0]
-            nearby = self._read(runs).where(F.col(self.partition_column).isin(touched))
-            new = new.join(nearby.select(self.id_column), self.id_column, "left_anti")
-        with output.publish() as folder:
+        new = self.unseen(events).dropDuplicates([self.id_column])
+        with Output(self.root).publish() as folder:
             self._write(new, folder)
 
     def back_up_to(self, backup: "EventTable", before_batch: str) -> None:

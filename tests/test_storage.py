@@ -62,12 +62,21 @@ def test_retrying_an_append_changes_neither_log_nor_backup(spark, source, output
     assert len(log.read_between(date(2026, 9, 30), date(2026, 9, 30)).collect()) == 1
 
 
+def test_appending_a_grown_source_adds_only_its_new_predictions(spark, source, output):
+    before, after = "2026-10-01T08:00:00", "2026-10-01T15:00:00"
+    tables = source(prediction_log=[prediction("a", made=before), prediction("b", made=after)])
+    append_log_with_backup(spark, tables, output)
+    source(prediction_log=[prediction("late", made=before), prediction("c", made=after)])
+    (day,) = append_log_with_backup(spark, tables, output).collect()
+    assert (day.backup_rows, day.log_rows) == (3, 4)
+
+
 # Names made up for the test, chosen to break a careless CSV dialect.
 AWKWARD_NAMES = [
     "a,b",
     '"',
     '""',
-    'ends in \\',
+    "ends in \\",
     '\\"',
     "line\nfeed",
     "carriage\rreturn",
@@ -76,7 +85,7 @@ AWKWARD_NAMES = [
     " ",
     "#comment",
     "null",
-    "﻿mark",
+    "\ufeffmark",
     "nul\x00byte",
     "名前 ☂ 😀",
     "long " * 5000,
