@@ -15,7 +15,6 @@ from riskwatch.plans import (
     release,
     retraining,
     scoring,
-    stress,
     study,
     training,
 )
@@ -96,10 +95,6 @@ _JOBS = (
     registry.model_artifact_checks,
     registry.top_feature_importances,
     release.release_readiness_checks,
-    stress.stress_decision_migration,
-    stress.stress_predictions,
-    stress.stress_drift_detection,
-    stress.projected_label_performance,
     requests.stream_validate_requests,
     requests.stream_score_requests,
     predictions.stream_log_dedup,

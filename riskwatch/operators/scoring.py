@@ -76,15 +76,15 @@ def answer_applications(applications: DataFrame, model: Model) -> DataFrame:
     return scored.withColumns(answer).drop("score")
 
 
-def log_records(answers: DataFrame, origin: str = "request") -> DataFrame:
+def log_records(answers: DataFrame) -> DataFrame:
     """The 37-column log row of each answer, with its outcome still empty.
 
-    The id is ``ORIGIN:REQUEST_ID``, so processing a request again gives the same prediction.
+    The id is ``request:REQUEST_ID``, so processing a request again gives the same prediction.
     """
     payload = F.struct("applicant_name", *INPUTS, "loan_origination_date")
     records = answers.withColumns(
         {
-            "prediction_id": F.concat_ws(":", F.lit(origin), "request_id"),
+            "prediction_id": F.concat(F.lit("request:"), "request_id"),
             "prediction_timestamp": whole_seconds("received_at"),
             "top_reasons": F.array_join("top_reasons", LIST_SEPARATOR),
             "risk_factors": F.array_join("risk_factors", LIST_SEPARATOR),
