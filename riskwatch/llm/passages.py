@@ -74,7 +74,7 @@ def anchor_postings(block: Block, buckets: int) -> pa.Table:
     _, anchors = block.windows(word_hashes)
     places = anchors[run_starts(anchors)]
     hashes = window_hashes(word_hashes, places, block.settings.anchor_words)
-    hashes, places = _reduced(block, mixed(hashes), places)
+    hashes, places, _ = _reduced(block, mixed(hashes), places)
     return _packed(
         hashes % np.uint64(buckets),
         fingerprint=(hashes >> np.uint64(32)).astype(np.int32),
@@ -97,10 +97,11 @@ def window_postings(block: Block, anchors: pa.Table, buckets: int) -> pa.Table:
     starts, anchor_places = block.windows(word_hashes)
     places = starts[np.isin(anchor_places, *_unpacked(anchors, "place"))]
     hashes = window_hashes(word_hashes, places, block.settings.window_words)
-    hashes, places = _reduced(block, hashes, places)
+    hashes, places, alone = _reduced(block, hashes, places)
     return _packed(
         hashes % np.uint64(buckets),
         doc_id=block.ids_at(places),
+        alone=alone,
         block=np.full(len(places), block.number),
         place=places.astype(np.int32),
         fingerprint=hashes.view(np.int64),
@@ -113,25 +114,31 @@ def passage_requests(bucket: pa.Table) -> pa.Table:
     Asking the predecessor, not the first, means that no occurrence is asked twice, so a passage
     that is everywhere burdens no block more than any other.
     """
-    columns = _unpacked(bucket, "place", "block", "doc_id", "fingerprint")
+    columns = _unpacked(bucket, "alone", "place", "block", "doc_id", "fingerprint")
     order = np.lexsort(columns)
-    places, blocks, ids, fingerprints = (column[order] for column in columns)
+    alone, places, blocks, ids, fingerprints = (column[order] for column in columns)
     is_first = run_starts(fingerprints)
     later = np.flatnonzero(ids > ids[is_first][is_first.cumsum() - 1])
     later = later[np.lexsort((places[later], blocks[later]))]
     return _packed(
-        blocks[later - 1], asker=blocks[later], asker_place=places[later], place=places[later - 1]
+        blocks[later - 1],
+        place=places[later - 1],
+        asker=blocks[later],
+        asker_place=places[later],
+        alone=alone[later],
     )
 
 
 def requested_passages(block: Block, requests: pa.Table) -> pa.Table:
     """Join the windows that follow each other on both sides, and send their words to the asker."""
-    askers, asker_places, places = _unpacked(requests, "asker", "asker_place", "place")
+    askers, asker_places, places, alone = _unpacked(
+        requests, "asker", "asker_place", "place", "alone"
+    )
+    stretches = np.where(alone, -1 - places, places // block.settings.passage_windows)
     order = np.lexsort((places, asker_places - places, askers))
     askers, asker_places, places = askers[order], asker_places[order], places[order]
-    steps = np.arange(len(places))
-    stretches = places // block.settings.passage_windows
-    firsts = np.flatnonzero(run_starts(askers, asker_places - steps, places - steps, stretches))
+    diagonals, offsets = asker_places - places, places - np.arange(len(places))
+    firsts = np.flatnonzero(run_starts(askers, diagonals, offsets, stretches[order]))
     lengths = np.diff(firsts, append=len(places)) + block.settings.window_words - 1
     words = block.words.vocabulary.take(block.words.codes[ranges(places[firsts], lengths)])
     passages = pc.binary_join(pa.ListArray.from_arrays(offsets_of(lengths), words), " ")
@@ -177,18 +184,25 @@ def _occurrences(block: Block, passages: pa.Array) -> tuple[np.ndarray, np.ndarr
     return spaces.searchsorted(first_spaces), spaces.searchsorted(last_spaces), numbers
 
 
-def _reduced(block: Block, hashes: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Post each hash once per block, for its earliest document.
+def _reduced(block: Block, hashes: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
+    """The hashes and places to post, and which of them must be asked for ``alone``.
 
-    Where the block itself repeats a hash, all its occurrences are posted under a hash salted with
-    the block. So no bucket ever receives more of one hash than one per block, or one block's worth.
+    Each hash is posted once per block, for its earliest document. If that document has it again,
+    the posting stands for all those places, so it must not become part of a longer passage. Where
+    the block repeats a hash, all its occurrences are also posted under a hash salted with the
+    block. So no bucket receives more of one hash than one per block, or one block's worth.
     """
     order = np.argsort(block.ids_at(places), kind="stable")
     hashes, places = hashes[order], places[order]
-    codes = dense_codes(hashes)
+    codes, ids = dense_codes(hashes), block.ids_at(places)
     is_first, repeats = ~seen_before(codes), np.bincount(codes)[codes] > 1
+    alone = np.bincount(codes[ids == ids[is_first][codes]]) > 1
     salted = mixed(hashes[repeats] + np.uint64(block.number + 1))
-    return np.append(hashes[is_first], salted), np.append(places[is_first], places[repeats])
+    return [
+        np.append(hashes[is_first], salted),
+        np.append(places[is_first], places[repeats]),
+        np.append(alone, np.zeros(len(salted), bool)),
+    ]
 
 
 def _packed(keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
@@ -200,4 +214,4 @@ def _packed(keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
 
 
 def _unpacked(table: pa.Table, *names: str) -> list[np.ndarray]:
-    return [table[name].combine_chunks().flatten().to_numpy() for name in names]
+    return [table[name].combine_chunks().flatten().to_numpy(False) for name in names]

@@ -37,8 +37,11 @@ from riskwatch.session import materialize
 
 _PLACES = "key long, place array<int>"
 _ANCHORS = f"{_PLACES}, block array<long>, fingerprint array<int>"
-_WINDOWS = f"{_PLACES}, block array<long>, doc_id array<long>, fingerprint array<long>"
-_REQUESTS = f"{_PLACES}, asker array<long>, asker_place array<int>"
+_WINDOWS = (
+    f"{_PLACES}, alone array<boolean>, block array<long>, doc_id array<long>, "
+    "fingerprint array<long>"
+)
+_REQUESTS = f"{_PLACES}, alone array<boolean>, asker array<long>, asker_place array<int>"
 _PASSAGES = "key long, place int, passage string"
 _RESULT = "doc_id long, n_words long, n_removed long, kept_text string"
 
