@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskwatch.llm.json_schema import Schema, conforms, parse_strictly
+from riskwatch.llm.json_schema import Schema, conforms, evaluated_once, parse_strictly
 from riskwatch.llm.tables import lookup, stored, whole_text
 
 # In the order in which messages of the same turn are placed.
@@ -95,7 +95,7 @@ def format_conversations(
             F.count("*").alias("n_messages"),
             errors.alias("errors"),
             (F.size(errors) == 0).alias("valid"),
-            F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}")).alias("json"),
+            F.format_string('{"messages":[%s]}', F.array_join(in_order, ",")).alias("json"),
         )
     )
 
@@ -200,15 +200,18 @@ def _with_positions(rows: DataFrame) -> DataFrame:
 
 
 def _call_errors(call: Column, tools: Mapping[str, Schema]) -> Column:
-    arguments = parse_strictly(call["arguments"])
-    verdict = F.when(arguments.isNull(), "malformed_arguments")
-    for name, schema in tools.items():
-        invalid = F.when(~conforms(arguments, schema), "invalid_arguments")
-        verdict = verdict.when(call["name"] == name, invalid)
-    return F.array(verdict.otherwise("unknown_tool"), F.when(call["stuck"], "dependency_cycle"))
+    def argument_error(arguments: Column) -> Column:
+        verdict = F.when(arguments.isNull(), "malformed_arguments")
+        for name, schema in tools.items():
+            invalid = F.when(~conforms(arguments, schema), "invalid_arguments")
+            verdict = verdict.when(call["name"] == name, invalid)
+        return verdict.otherwise("unknown_tool")
+
+    error = evaluated_once(parse_strictly(call["arguments"]), argument_error)
+    return F.array(error, F.when(call["stuck"], "dependency_cycle"))
 
 
 def _canonical_call(call: Column) -> Column:
     """A variant keeps its keys sorted. Malformed arguments are kept as a JSON string."""
     arguments = F.coalesce(parse_strictly(call["arguments"]), call["arguments"].cast("variant"))
-    return F.struct(arguments.alias("arguments"), call["id"].alias("id"), call["name"].alias("name"))
+    return F.struct(arguments.alias("arguments"), *[call[key].alias(key) for key in ("id", "name")])

@@ -1,7 +1,7 @@
 """JSON Schema checks as built-in Spark expressions over variant values."""
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import reduce
 from operator import and_, or_
 from typing import Any
@@ -30,16 +30,27 @@ _KEYWORDS = {
 def parse_strictly(text: Column) -> Column:
     """The JSON as a variant; null if it is malformed or some object repeats a key.
 
-    Depending on a session setting, Spark refuses repeated keys or keeps the last. In the second
-    case fewer keys come out than went in.
+    Spark's parser ignores whatever follows the first value, so the text is parsed as the first item
+    of a list that ends with its checksum. Depending on a session setting, repeated keys are refused
+    or the last is kept, in which case fewer keys come out than went in.
     """
 
     def key_count(source: Column) -> Column:
         unescaped = F.regexp_replace(source, r"\\.", "")
         return F.length(F.regexp_replace(unescaped, '"[^"]*"|[^:"]+', ""))
 
-    value = F.try_parse_json(text)
-    return F.when(key_count(F.to_json(value)) == key_count(text), value)
+    def first_if_whole(items: Column) -> Column:
+        value, arrived = F.get(items, 0), F.get(items, 1).try_cast("string") == checksum
+        return F.when(arrived & (key_count(F.to_json(value)) == key_count(text)), value)
+
+    checksum = F.xxhash64(text).cast("string")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
+    return evaluated_once(listed.try_cast("array<variant>"), first_if_whole)
+
+
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def conforms(value: Column, schema: Schema) -> Column:
