@@ -1,4 +1,9 @@
-"""Strict reading of JSON objects that keeps each value's JSON type."""
+"""Strict reading of JSON objects that keeps each value's JSON type.
+
+Spark reads any JSON value as text, but then ``"40"`` and ``40`` look alike; and whether it can read
+a value as a variant depends on a session setting. So every string is given a leading mark before
+the text is parsed, and a value that starts with the mark is known to have been a string.
+"""
 
 from collections.abc import Sequence
 
@@ -12,44 +17,42 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_corrupt",
 }
+_MARK = "s"
+_STRING_AFTER_QUOTE = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
-def json_object(text: ColumnOrName, keys: Sequence[str], as_text: Sequence[str] = ()) -> Column:
-    """A struct with the top-level ``keys`` as variants; null unless the text is one JSON object.
+def json_object(text: ColumnOrName, keys: Sequence[str]) -> Column:
+    """A struct with the values of the top-level ``keys``; null unless the text is one JSON object.
 
-    Keys in ``as_text`` come as strings whatever their type, which is cheaper to read. Of repeated
-    keys the last counts.
+    A value is null if its key is absent or holds null; read it with :func:`json_number` or
+    :func:`json_string`. Of repeated keys the last counts.
 
     Spark's parser stops after the first value and would pass ``{...} trailing text``. So the text
     is parsed as the first item of a list whose second item is a checksum of the text: only a
     whole, single object lets the parser arrive at it.
     """
     checksum = F.xxhash64(text).cast("string")
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"_end":"'), checksum, F.lit('"}]}'))
-    fields = ", ".join(f"`{key}`: {'string' if key in as_text else 'variant'}" for key in keys)
-    schema = f"items array<struct<{fields}, _end: string>>, _corrupt string"
-    parsed = F.from_json(envelope, schema, _STRICT)
+    marked = F.regexp_replace(text, _STRING_AFTER_QUOTE, f'"{_MARK}$1')
+    envelope = F.concat(F.lit('{"items":['), marked, F.lit(',{"_end":"'), checksum, F.lit('"}]}'))
+
+    def fields(prefix: str) -> str:
+        return f"struct<{''.join(f'`{prefix}{key}`: string, ' for key in keys)}_end: string>"
 
     def first_item_if_whole(document: Column) -> Column:
         items = document["items"]
         arrived = F.get(items, 1)["_end"] == checksum
-        return F.when(document["_corrupt"].isNull() & arrived, F.get(items, 0))
+        return F.when(document["_corrupt"].isNull() & arrived, F.get(items, 0).cast(fields("")))
 
     # Passing the document to a lambda parses it once, however often the lambda looks at it.
+    parsed = F.from_json(envelope, f"items array<{fields(_MARK)}>, _corrupt string", _STRICT)
     return F.get(F.transform(F.array(parsed), first_item_if_whole), 0)
 
 
-def json_is_null(value: Column) -> Column:
-    """The key is absent or holds null."""
-    return F.isnull(value) | F.is_variant_null(value)
-
-
 def json_number(value: Column) -> Column:
-    """The value as a double if it is a JSON number."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, value.try_cast("double"))
+    """The value as a double if it is a JSON number. No other value starts like one."""
+    return value.try_cast("double")
 
 
 def json_string(value: Column) -> Column:
     """The decoded text if the value is a JSON string."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskwatch import policy
-from riskwatch.functions.json_text import json_is_null, json_number, json_object, json_string
+from riskwatch.functions.json_text import json_number, json_object, json_string
 from riskwatch.functions.loans import in_range, loan_to_income, worked_before_working_age
 from riskwatch.functions.values import (
     canonical,
@@ -45,21 +45,18 @@ def _number(value: Column) -> Column:
 
 def _with_fields(requests: DataFrame) -> DataFrame:
     """Add each field's value, null if it has the wrong type. Numbers stay doubles until judged."""
-    # No other JSON type prints as a category or a date, so these need no type test.
-    as_text = (*CATEGORICAL_FEATURES, "loan_origination_date")
-    rows = requests.withColumn("_json", json_object("body", (*INPUTS, *OPTIONAL_FIELDS), as_text))
-    cleaned = {name: canonical(_field(name), known) for name, known in policy.CATEGORIES.items()}
-    cleaned["applicant_name"] = json_string(_field("applicant_name"))
-    cleaned["loan_origination_date"] = readable_date(_field("loan_origination_date"))
+    rows = requests.withColumn("_json", json_object("body", (*INPUTS, *OPTIONAL_FIELDS)))
+    texts = {name: _field(name) for name in (*CATEGORICAL_FEATURES, *OPTIONAL_FIELDS)}
+    rows = with_each(rows, texts, json_string)
+    cleaned = {name: canonical(name, known) for name, known in policy.CATEGORIES.items()}
+    cleaned["loan_origination_date"] = readable_date("loan_origination_date")
     numbers = {name: _field(name) for name in NUMERIC_INPUTS}
     return with_each(rows.withColumns(cleaned), numbers, _number)
 
 
 def _is_valid(name: str) -> Column:
     value = F.col(name)
-    if name == "applicant_name":
-        return value.isNotNull() | json_is_null(_field(name))
-    if name == "loan_origination_date":
+    if name in OPTIONAL_FIELDS:
         return value.isNotNull() | _field(name).isNull()
     valid = present(name, FEATURE_COLUMNS[name]).isNotNull()
     if name in policy.APPLICATION_RANGES:
@@ -104,18 +101,28 @@ def judge_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    """The valid applications, typed, with canonical categories and all model features."""
+def as_applications(judged: DataFrame) -> DataFrame:
+    """Give the requests' fields their final types, a default name and all model features."""
     name = F.col("applicant_name")
     finished = {field: F.col(field).try_cast(FEATURE_COLUMNS[field]) for field in NUMERIC_INPUTS}
     finished["applicant_name"] = F.when(name != "", name).otherwise(policy.UNKNOWN_APPLICANT)
     finished[RATIO] = loan_to_income()
-    return judged.where(F.size("errors") == 0).withColumns(finished).select(*ACCEPTED_COLUMNS)
+    return judged.withColumns(finished)
+
+
+def is_accepted() -> Column:
+    """The judged request has no error."""
+    return F.size("errors") == 0
+
+
+def accepted(judged: DataFrame) -> DataFrame:
+    """The valid applications, typed, with canonical categories and all model features."""
+    return as_applications(judged.where(is_accepted())).select(*ACCEPTED_COLUMNS)
 
 
 def rejected(judged: DataFrame) -> DataFrame:
     """The refused requests with their raw body and their errors."""
-    return judged.where(F.size("errors") > 0).select(*REJECTED_COLUMNS)
+    return judged.where(~is_accepted()).select(*REJECTED_COLUMNS)
 
 
 def payload_faults(log: DataFrame) -> DataFrame:
@@ -123,7 +130,7 @@ def payload_faults(log: DataFrame) -> DataFrame:
 
     def differs(name: str) -> Column:
         logged = present(name, FEATURE_COLUMNS[name])
-        both_empty = logged.isNull() & json_is_null(_field(name))
+        both_empty = logged.isNull() & _field(name).isNull()
         return ~F.coalesce(F.col(f"sent_{name}") == logged, both_empty)
 
     rows = log.withColumn("_json", json_object("input_payload_json", INPUTS))

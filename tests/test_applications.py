@@ -45,6 +45,10 @@ BODIES = [
     (with_text('"age": null'), ["age"]),
     (with_text('"\\u0061ge": 17'), ["age"]),
     (with_text('"AGE": 17, "guarantor": {"age": 3, "age": 4}'), []),
+    (with_text('"age": {"a": 1, "a": 2}'), ["age"]),
+    (with_text('"age": {"a": 1, "a": 2}, "age": 40'), []),
+    (with_text('"applicant_name": [{"a": 1, "a": 2}]'), ["applicant_name"]),
+    (with_text('"applicant_name": "back\\\\", "remarks": "\\"age\\": 3"'), []),
     (with_text('"total_income": 2e4'), []),
     (with_text('"down_payment_amount": 1e999'), ["down_payment_amount"]),
     (with_fields(age=38.0, total_income="20000.50", bureau_score="-1"), []),
