@@ -1,23 +1,30 @@
 """What the columns of a loan mean: maturity, the default label, ranges and the income ratio."""
 
 from collections.abc import Mapping
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from riskwatch import policy
-from riskwatch.functions.values import ColumnOrName, as_column, finite, present, spells
+from riskwatch.functions.values import ColumnOrName, as_column, finite, present
 from riskwatch.schema import LOAN_COLUMNS
 
 
+def _is_flag(word: str) -> Column:
+    """Unlike a regular expression, a list of all spellings can be pushed down to Parquet."""
+    spellings = map("".join, product(*zip(word.lower(), word.upper(), strict=True)))
+    return F.expr(f"string(label_is_mature) IN {tuple(spellings)}")
+
+
 def is_matured() -> Column:
     """The loan's outcome can already be observed."""
-    return spells("label_is_mature", "true")
+    return _is_flag("true")
 
 
 def is_pending() -> Column:
     """The loan's outcome is still to come. An unreadable flag is neither pending nor matured."""
-    return spells("label_is_mature", "false")
+    return _is_flag("false")
 
 
 def valid_label(label: ColumnOrName) -> Column:

@@ -150,7 +150,7 @@ class Cohorts:
     def distributions(self) -> DataFrame:
         """Each numeric series' whole distribution on both sides. This sorts distinct values."""
         group = [*self.by, "series"]
-        return distribution(count_cells(self.numbers, group, "value"), group, SIDES)
+        return materialize(distribution(count_cells(self.numbers, group, "value"), group, SIDES))
 
     @cached_property
     def categories(self) -> DataFrame:

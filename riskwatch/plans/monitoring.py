@@ -1,6 +1,6 @@
 """Early warnings: what can be seen in the prediction log long before any label arrives."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskwatch import policy
@@ -26,7 +26,7 @@ from riskwatch.operators.features import with_features
 from riskwatch.operators.joins import with_totals
 from riskwatch.operators.labels import with_logged_score
 from riskwatch.schema import FEATURES, NUMERIC_FEATURES
-from riskwatch.session import run_time, small_table
+from riskwatch.session import materialize, run_time, small_table
 from riskwatch.sources.storage import Location, publication
 from riskwatch.sources.tables import read_filled_table, read_table
 
@@ -87,7 +87,10 @@ def approx_numeric_drift(spark: SparkSession, source: str, rank_error: float = 0
 
 def decision_monitoring(spark: SparkSession, source: str) -> DataFrame:
     """Give the distribution of decisions in the prediction log."""
-    counts = read_table(spark, source, "prediction_log").groupBy("decision").count()
+    return _decision_shares(read_table(spark, source, "prediction_log").groupBy("decision").count())
+
+
+def _decision_shares(counts: DataFrame) -> DataFrame:
     share = F.round(F.expr("count / all_rows"), 4).alias("share")
     return with_totals(counts, [], {"all_rows": F.sum("count")}).select("decision", "count", share)
 
@@ -100,15 +103,29 @@ def write_monitoring(spark: SparkSession, source: str, folder: Location) -> Data
     categorical = (folder / "categorical_drift").write_csv(
         drift_reports.categorical_report(cohorts)
     )
-    (folder / "decisions").write_csv(decision_monitoring(spark, source))
 
     probability, alerts = finite("default_probability"), F.count_if(is_drift_alert("status"))
-    figures = log.agg(
-        F.count("*").alias("current_logged_predictions"),
-        F.round(F.avg(probability), 4).alias("average_default_probability"),
-        F.round(F.max(probability), 4).alias("max_default_probability"),
-        F.round(share_where(awaits_label()), 4).alias("pending_label_share"),
-        F.round(share_where(F.isnull("actual_target")), 4).alias("actual_target_blank_share"),
+    by_decision = materialize(
+        log.groupBy("decision").agg(
+            F.count("*").alias("count"),
+            F.count(probability).alias("scored"),
+            F.sum(probability).alias("score_sum"),
+            F.max(probability).alias("highest"),
+            F.count_if(awaits_label()).alias("pending"),
+            F.count_if(F.isnull("actual_target")).alias("blank"),
+        )
+    )
+    (folder / "decisions").write_csv(_decision_shares(by_decision))
+
+    def ratio(part: str, whole: str) -> Column:
+        return F.round(F.try_divide(F.sum(part), F.sum(whole)), 4)
+
+    figures = by_decision.agg(
+        F.sum("count").alias("current_logged_predictions"),
+        ratio("score_sum", "scored").alias("average_default_probability"),
+        F.round(F.max("highest"), 4).alias("max_default_probability"),
+        ratio("pending", "count").alias("pending_label_share"),
+        ratio("blank", "count").alias("actual_target_blank_share"),
     )
     too_few = F.col("current_logged_predictions") < policy.MIN_RELIABLE_ROWS
     summary = figures.select(
