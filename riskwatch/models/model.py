@@ -18,13 +18,25 @@ from riskwatch.models import shapley
 from riskwatch.models.trees import Node, Tree, split_features, staged_margins
 from riskwatch.operators.encoding import CODED_FEATURES, input_name, with_codes
 from riskwatch.operators.features import require_features
-from riskwatch.schema import FEATURES, NUMERIC_FEATURES, TREE_NODES
+from riskwatch.schema import (
+    CATEGORICAL_FEATURES,
+    FEATURES,
+    LEAKAGE_COLUMNS,
+    NUMERIC_FEATURES,
+    TREE_NODES,
+)
 from riskwatch.session import small_table
 from riskwatch.sources.storage import Location
 
 # A model travels to every task, so its size is checked when it is loaded.
 MAX_MODEL_NODES = 1_000_000
 
+FEATURE_LISTS = {
+    "numeric_features": NUMERIC_FEATURES,
+    "categorical_features": CATEGORICAL_FEATURES,
+    "leakage_columns": LEAKAGE_COLUMNS,
+}
+
 
 @dataclass(frozen=True)
 class Model:
@@ -41,6 +53,8 @@ class Model:
     log_odds: bool = True
     classes: DataFrame | None = None
     tree_numbers: Sequence[int] = ()
+    classifier: str | None = None
+    seed: int | None = None
 
     @property
     def rounds(self) -> Sequence[int]:
@@ -101,11 +115,14 @@ class Model:
             (folder / "classes").write_table(self.classes)
         description = {
             "version": self.version,
+            "classifier": self.classifier,
+            "random_seed": self.seed,
             "features": list(self.features),
+            **FEATURE_LISTS,
             "input_order": list(self.inputs),
             "threshold": policy.DEFAULT_THRESHOLD,
             "log_odds": self.log_odds,
-            "trained_on": "matured_labels_only",
+            "trained_on": policy.TRAINING_RULE,
         }
         (folder / "model.json").write_json(description)
 
@@ -121,6 +138,8 @@ class Model:
             version=description["version"],
             features=tuple(description["features"]),
             log_odds=description["log_odds"],
+            classifier=description.get("classifier"),
+            seed=description.get("random_seed"),
             classes=classes.read_table() if classes.exists() else None,
         )
 

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from riskwatch.functions.values import ColumnOrName
 from riskwatch.session import materialize
 
+COPIES_PER_BATCH = 50_000
+
 
 def running_totals(
     rows: DataFrame,
@@ -87,3 +89,17 @@ def numbered(
     """
     salted = materialize(rows.withColumn("_origin", F.spark_partition_id()))
     return ranked(salted, [*order, "_origin"], name, group).drop("_origin")
+
+
+def numbered_copies(counted: DataFrame, count: str, name: str) -> DataFrame:
+    """Each row as often as its ``count`` says, the copies numbered from 1 as a bigint ``name``.
+
+    A row with very many copies is first dealt out in batches, so no task makes them all.
+    """
+    is_many = F.col(count) > COPIES_PER_BATCH
+    firsts = F.explode(F.sequence(F.lit(1), count, F.lit(COPIES_PER_BATCH)))
+    last = F.least(count, F.col(name) + COPIES_PER_BATCH - 1)
+    tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    few = counted.where(~is_many & (F.col(count) > 0)).withColumn(name, F.lit(1).cast("bigint"))
+    many = counted.where(is_many).withColumn(name, firsts).repartition(tasks)
+    return few.union(many).withColumn(name, F.explode(F.sequence(name, last))).drop(count)

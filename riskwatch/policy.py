@@ -4,6 +4,7 @@ from datetime import date
 
 SEED = 42
 MODEL_NAME = "default-risk"
+TRAINING_RULE = "matured_labels_only"
 
 # A loan defaults at 90 days past due, so its label is expected 90 days after origination.
 DEFAULT_DAYS_PAST_DUE = 90

@@ -14,8 +14,9 @@ from riskwatch.models.boosting import BoostingSettings, fit_boosted_trees
 from riskwatch.models.forest import ForestSettings, fit_forest
 from riskwatch.models.logistic import fit_indicators, fit_recalibration
 from riskwatch.models.model import Model
+from riskwatch.operators import ordering
 from riskwatch.operators.sampling import with_split
-from tests.builders import keyed
+from tests.builders import keyed, pairwise_auc
 
 EVERY_ROW = BoostingSettings(rounds=8, depth=3, learning_rate=0.3, row_share=1, feature_share=1)
 INPUTS = ["x", "y", "kind"]
@@ -46,42 +47,81 @@ def leaf_of(tree, row):
     return at
 
 
-@pytest.mark.parametrize(
-    ("settings", "tolerance"),
-    [
-        pytest.param(replace(EVERY_ROW, trees_per_pass=1), 1e-5, id="exactly, one tree per pass"),
-        pytest.param(replace(EVERY_ROW, learning_rate=0.05), 5e-3, id="to first order, several"),
-    ],
-)
-def test_each_leaf_is_the_newton_step_left_by_all_earlier_trees(examples, settings, tolerance):
-    rows, table = examples
-    trees = fit_boosted_trees(table, INPUTS, settings)
-    assert len(trees) == 8
-    root = trees[0][0]
-    assert (root.feature, root.missing_node) == ("x", root.yes_node) and 1 < root.threshold <= 2
+def candidate_sides(rows):
+    """For every possible split of the rows, which of them go to its yes side."""
+    for feature in INPUTS:
+        values = [row[feature] for row in rows]
+        for level in set(values) - {None}:
+            if isinstance(level, str):
+                yield np.array([value == level for value in values])
+            else:
+                for missing in (False, True):
+                    yield np.array([missing if v is None else v < level for v in values])
+
 
+def sequential_fit(rows, settings):
+    """Boosting by its definition. Per tree, the value of each leaf by the rows that reach it."""
     labels, margins = np.array([row["target"] for row in rows]), np.zeros(len(rows))
     weights = np.where(labels, (1 - labels).sum() / labels.sum(), 1)
-    for tree in trees:
-        assert len(tree) <= 15
+    sides = list(candidate_sides(rows))
+
+    def quality(inside):
+        return gradient[inside].sum() ** 2 / (hessian[inside].sum() + 1)
+
+    def leaves(inside, depth):
+        splits = [(inside & yes, inside & ~yes) for yes in sides]
+        splits = [pair for pair in splits if all(hessian[side].sum() >= 1 for side in pair)]
+        best = max(splits, key=lambda pair: sum(map(quality, pair)), default=())
+        if depth and sum(map(quality, best)) > quality(inside) + 1e-6:
+            return leaves(best[0], depth - 1) | leaves(best[1], depth - 1)
+        step = -gradient[inside].sum() / (hessian[inside].sum() + 1)
+        return {tuple(np.flatnonzero(inside)): settings.learning_rate * step}
+
+    for _ in range(settings.rounds):
         chance = 1 / (1 + np.exp(-margins))
         gradient, hessian = weights * (chance - labels), weights * chance * (1 - chance)
-        leaves = np.array([leaf_of(tree, row) for row in rows])
-        assert tree[0].cover == pytest.approx(hessian.sum(), rel=10 * tolerance)
-        for at in set(leaves):
-            step = -gradient[leaves == at].sum() / (hessian[leaves == at].sum() + 1)
-            expected = settings.learning_rate * step
-            assert tree[at].leaf_value == pytest.approx(expected, abs=tolerance)
-        margins += [tree[at].leaf_value for at in leaves]
+        tree = leaves(np.ones(len(rows), bool), settings.depth)
+        for members, value in tree.items():
+            margins[list(members)] += value
+        yield tree
+
+
+def test_every_tree_splits_and_steps_as_an_independent_sequential_fit(examples):
+    (rows, table), settings = examples, replace(EVERY_ROW, rounds=14)
+    trees = fit_boosted_trees(table, INPUTS, settings)
+    root = trees[0][0]
+    assert (root.feature, root.missing_node) == ("x", root.yes_node) and 1 < root.threshold <= 2
+    for tree, expected in zip(trees, sequential_fit(rows, settings), strict=True):
+        reached = np.array([leaf_of(tree, row) for row in rows])
+        found = {tuple(np.flatnonzero(reached == at)): tree[at].leaf_value for at in set(reached)}
+        assert found == pytest.approx(expected, abs=1e-5) and len(tree) == 2 * len(found) - 1
+        for node in tree:
+            if node.feature:
+                assert node.cover == tree[node.yes_node].cover + tree[node.no_node].cover
+
+
+def test_all_learners_find_a_signal_in_the_rarest_of_300_categories(spark):
+    rows = [(f"c{n}", n, int(n == 150)) for n in range(300) for _ in range(15 if n == 150 else 20)]
+    table = spark.createDataFrame(rows, "kind string, code int, target int")
+    settings = replace(EVERY_ROW, rounds=2, numeric_cuts=4)
+    models = [
+        Model(fit_boosted_trees(table, ["kind"], settings)),
+        Model(fit_boosted_trees(table, ["code"], settings, coded=["code"])),
+        Model(fit_forest(table, ["kind"], ForestSettings(trees=30, depth=4)), log_odds=False),
+    ]
+    for model in models:
+        scored = [(row.score, row.target) for row in model.score(table).collect()]
+        assert pairwise_auc(scored) == 1
 
 
 def test_the_fit_is_the_same_however_the_work_is_divided(examples, monkeypatch):
     table = examples[1]
-    settings = replace(EVERY_ROW, row_share=0.8, feature_share=0.7, trees_per_pass=2)
+    settings = replace(EVERY_ROW, row_share=0.8, feature_share=0.7)
     expected = fit_boosted_trees(table, INPUTS, settings)
     monkeypatch.setattr(boosting, "ROWS_PER_TASK", (100, 100))
     monkeypatch.setattr(gradient_sums, "MERGE_FAN_IN", 2)
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(gradient_sums, "TREES_PER_CACHE", 2)
+    monkeypatch.setattr(gradient_sums, "CACHES_PER_CHECKPOINT", 2)
     assert fit_boosted_trees(table.orderBy("kind", "y"), INPUTS, settings) == expected
 
 
@@ -119,10 +159,17 @@ def test_the_split_stays_exact_when_all_rows_are_copies(spark):
     assert Counter(row.split for row in with_split(copies).collect()) == {"test": 21, "train": 80}
 
 
-def test_a_flood_of_copies_does_not_tilt_the_split(spark):
+@pytest.mark.parametrize("others", [2_000, 400_000])
+def test_copies_are_split_by_one_rule_at_any_table_size(spark, others):
+    rows = spark.range(-200, others).selectExpr("greatest(id, -1) AS account", "0 AS target")
+    assert 28 <= with_split(rows).where("account = -1 AND split = 'test'").count() <= 52
+
+
+def test_a_flood_of_copies_does_not_tilt_the_split(spark, monkeypatch):
     rows = spark.range(9000).selectExpr("if(id % 3 = 0, -1, id) AS account", "0 AS target")
     held_out = sorted(with_split(rows).where("split = 'test'").collect())
     assert len(held_out) == 1800 and 530 < sum(row.account == -1 for row in held_out) < 670
+    monkeypatch.setattr(ordering, "COPIES_PER_BATCH", 70)
     assert sorted(with_split(rows.repartition(3)).where("split = 'test'").collect()) == held_out
 
 
