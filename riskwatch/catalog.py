@@ -18,9 +18,10 @@ from riskwatch.plans import (
     study,
     training,
 )
-from riskwatch.streaming import label_join, outcomes, predictions, requests
+from riskwatch.streaming import label_join, live, outcomes, predictions, requests
 
 _JOBS = (
+    ingestion.import_loan_book,
     ingestion.ingest_loan_files,
     ingestion.loan_file_audit,
     ingestion.upsert_loan_deliveries,
@@ -84,6 +85,7 @@ _JOBS = (
     delayed_labels.risk_factor_default_rates,
     delayed_labels.label_backlog_by_month,
     delayed_labels.label_delay_by_branch,
+    delayed_labels.live_ab_test,
     model_review.boosting_round_curve,
     model_review.champion_challenger_comparison,
     model_review.fairness_audit,
@@ -103,6 +105,7 @@ _JOBS = (
     label_join.stream_label_join,
     outcomes.stream_outcome_upsert,
     outcomes.stream_delayed_performance,
+    live.live_scoring_and_monitoring,
     training.train_default_model,
     training.tracked_training_run,
     training.train_random_forest,
@@ -113,6 +116,10 @@ _JOBS = (
     retraining.retrain_and_promote,
     study.portfolio_study,
     lifecycle.model_lifecycle_run,
+    lifecycle.registry_history_run,
 )
 
 JOBS = {job.__name__: job for job in _JOBS}
+
+# The jobs whose failed checks must stop whatever was to follow them.
+GATES = (quality.validate_loan_dataset, release.release_readiness_checks)

@@ -10,17 +10,20 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from typing import Any
 
-from riskwatch.catalog import JOBS
+from riskwatch.catalog import GATES, JOBS
 from riskwatch.errors import RiskwatchError
 from riskwatch.session import build_session
 from riskwatch.sources.storage import publication
 
+# Apart from 1, for a job that could not run, and 2, for a wrong command line.
+FAILED_CHECK_STATUS = 3
+
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
 def _settings_parser(defaults: Any) -> Callable[[str], Any]:
     """Reads ``rounds=100,depth=4`` as changes to a job's default hyperparameters."""
-    kinds = typing.get_type_hints(type(defaults))
+    kinds = {field.name: field.type for field in dataclasses.fields(defaults)}
 
     def settings(text: str) -> Any:
         changes = dict(pair.split("=") for pair in text.split(","))
@@ -75,4 +78,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(f"riskwatch: {problem}", file=sys.stderr)
         return 1
     result.show()
+    if job in GATES and not result.where("status = 'FAIL'").isEmpty():
+        print("riskwatch: at least one check failed", file=sys.stderr)
+        return FAILED_CHECK_STATUS
     return 0

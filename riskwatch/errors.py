@@ -15,3 +15,11 @@ class EmptyInputError(RiskwatchError, ValueError):
 
 class FeatureError(RiskwatchError, ValueError):
     """A model's features are absent from the data, or would leak the outcome."""
+
+
+class MalformedInputError(RiskwatchError, ValueError):
+    """An input file does not have the format or the columns that it must have."""
+
+
+class RegistryConflictError(RiskwatchError):
+    """The source's registry and the workspace's copy have both changed, so neither is newest."""

@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from riskwatch.functions.decisions import risk_factors
 from riskwatch.models.model import Model
-from riskwatch.operators.applications import REJECTED_COLUMNS, accepted, judge_requests, rejected
+from riskwatch.operators.applications import (
+    REJECTED_COLUMNS,
+    accepted,
+    as_applications,
+    is_accepted,
+    judge_requests,
+    rejected,
+)
 from riskwatch.operators.scoring import ANSWER_COLUMNS, answer_applications, log_records
 from riskwatch.session import materialize
 from riskwatch.sources.growing import EventTable, prediction_log_at
-from riskwatch.sources.registry import serving_model
+from riskwatch.sources.registry import Registry, serving_model
 from riskwatch.sources.storage import Location, publication, workspace
 from riskwatch.sources.tables import read_table
 
@@ -24,11 +31,18 @@ def quarantine_at(root: Location) -> EventTable:
     return EventTable(root, REJECTED_COLUMNS, "request_id", "received_at", "received_on")
 
 
-def answer_and_log(judged: DataFrame, model: Model, root: Location) -> DataFrame:
-    """Answer the valid requests and log them; quarantine the rest. Safe to repeat."""
-    answers = materialize(answer_applications(accepted(judged), model))
-    quarantine_at(root / "unscored_requests").append_new(rejected(judged))
-    prediction_log_at(root / "prediction_log").append_new(log_records(answers))
+def answer_and_log(requests: DataFrame, model: Model, root: Location) -> DataFrame:
+    """Answer the valid requests and log them; quarantine the rest. Safe to repeat.
+
+    Requests are deduplicated, judged and scored in one pass, which is stored once. Rejected ones
+    pass the model too, but nothing is made of their scores.
+    """
+    judged = judge_requests(requests.dropDuplicates(["request_id"]))
+    slim = judged.withColumn("body", F.when(~is_accepted(), F.col("body")))
+    handled = materialize(answer_applications(as_applications(slim), model))
+    answers = handled.where(is_accepted())
+    quarantine_at(root / "unscored_requests").append_unseen(rejected(handled))
+    prediction_log_at(root / "prediction_log").append_unseen(log_records(answers))
     return answers
 
 
@@ -77,9 +91,9 @@ def score_application_requests(
     spark: SparkSession, source: str, output: str | None = None, registry: str | None = None
 ) -> DataFrame:
     """Validate, score and decide on each request, and log every prediction exactly once."""
-    model = serving_model(spark, registry or source)
-    judged = materialize(judged_requests(spark, source))
-    return answer_and_log(judged, model, workspace(spark, output)).select(*ANSWER_COLUMNS)
+    requests, root = read_table(spark, source, "application_requests"), workspace(spark, output)
+    model = Registry.current(source, root, registry).serving_model()
+    return answer_and_log(requests, model, root).select(*ANSWER_COLUMNS)
 
 
 def score_attributions(spark: SparkSession, source: str, registry: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from riskwatch.functions.metrics import CONFUSION_COUNTS, failed_metrics, probab
 from riskwatch.functions.values import clip, month_of, readable_date, rounded, total
 from riskwatch.models.logistic import fit_recalibration
 from riskwatch.operators import labels
+from riskwatch.operators.comparison import compare_concurrent_versions
 from riskwatch.operators.evaluation import performance, score_ladder, sweep_thresholds
 from riskwatch.operators.joins import with_totals
 from riskwatch.operators.quantiles import describe, distribution, quantile
@@ -279,3 +280,11 @@ def label_delay_by_branch(spark: SparkSession, source: str) -> DataFrame:
             F.sum("flips").alias("label_flips"),
         )
     )
+
+
+def live_ab_test(
+    spark: SparkSession, source: str, as_of: date = policy.EVALUATION_DATE
+) -> DataFrame:
+    """Compare versions that shared live traffic, on the days they shared and by real outcomes."""
+    log = read_table(spark, source, "prediction_log")
+    return compare_concurrent_versions(evaluated(spark, source, as_of), log)

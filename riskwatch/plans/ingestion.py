@@ -3,12 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskwatch.errors import MalformedInputError, MissingInputError
 from riskwatch.operators import deliveries
+from riskwatch.schema import LOAN_COLUMNS
 from riskwatch.session import materialize
-from riskwatch.sources.storage import publication
+from riskwatch.sources.csv_files import read_csv
+from riskwatch.sources.storage import Location, publication
 from riskwatch.sources.tables import read_table
 
 
+def import_loan_book(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Load the whole loan book from the CSV file ``source``, of any size, into a typed table.
+
+    The header must name the declared columns in order, in any letter case. Dates and the maturity
+    flag get their real types; unreadable values, missing numbers and empty text become null.
+    """
+    file = Location(spark, str(source))
+    if not file.exists():
+        raise MissingInputError(f"The loan book {source} does not exist")
+    loans = read_csv(file, LOAN_COLUMNS)
+    if loans.columns != list(LOAN_COLUMNS):
+        raise MalformedInputError(f"The header of {source} must be: {','.join(LOAN_COLUMNS)}")
+    with publication(spark, output, "loan_book") as folder:
+        return (folder / "loans.parquet").write_table(deliveries.typed_loans(loans))
+
+
 def ingest_loan_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Read delivered CSV files into a typed loan table, setting bad files and lines aside.
 

@@ -12,23 +12,17 @@ from riskwatch.operators.applications import payload_faults
 from riskwatch.schema import FEATURES, LOG_COLUMNS
 from riskwatch.sources.growing import EventTable, prediction_log_at
 from riskwatch.sources.registry import serving_model
-from riskwatch.sources.storage import Location, publication, workspace
+from riskwatch.sources.storage import Location, Output, publication, workspace
 from riskwatch.sources.tables import fingerprint, read_filled_table, read_table
 
 LOG_CUTOVER = datetime(2026, 10, 1, 12)
 
 
-def append_with_backup(
-    root: Location, batch: DataFrame, name: str
-) -> tuple[EventTable, EventTable]:
-    """Back a workspace's log up, then append the named batch once. Returns log and backup.
-
-    The backup only copies the batches it lacks, so its cost does not grow with the log.
-    """
-    log, backup = (prediction_log_at(root / n) for n in ("prediction_log", "prediction_log_backup"))
-    log.back_up_to(backup, before_batch=name)
-    log.append(log.unseen(batch), name)
-    return log, backup
+def back_up(log: EventTable, backup: EventTable) -> None:
+    """Bring the backup up to the log. Only the days whose row counts differ are read."""
+    log_days, backup_days = (one.read().groupBy("prediction_date").count() for one in (log, backup))
+    behind = [day for day, _ in log_days.subtract(backup_days).collect()]
+    backup.catch_up_with(log.read_days(behind))
 
 
 def append_log_with_backup(
@@ -36,14 +30,20 @@ def append_log_with_backup(
 ) -> DataFrame:
     """Store the log up to the cutover, back it up, append the rest and reconcile both by day.
 
-    Run again on a source that has grown, it adds only the predictions that are not stored yet.
+    Run again on a source that has grown, it adds just the rows that are not stored yet, late copies
+    of stored predictions included. A retry leaves the backup as it was before the append.
     """
     predictions, root = read_table(spark, source, "prediction_log"), workspace(spark, output)
+    log, backup = (prediction_log_at(root / n) for n in ("prediction_log", "prediction_log_backup"))
     is_history = F.col("prediction_timestamp") < timestamp_literal(cutover)
+
+    def store_history(_: Location) -> None:
+        log.catch_up_with(predictions.where(is_history))
+        back_up(log, backup)
+
     batch_name = fingerprint(spark, source, ["prediction_log"], cutover)
-    stored = prediction_log_at(root / "prediction_log")
-    stored.append(stored.unseen(predictions.where(is_history)), f"before-{batch_name}")
-    log, backup = append_with_backup(root, predictions.where(~is_history), batch_name)
+    Output(root / "log_backups").publish_once(batch_name, store_history)
+    log.catch_up_with(predictions.where(~is_history))
 
     before = backup.read().groupBy("prediction_date").agg(F.count("*").alias("backup_rows"))
     days = log.read().groupBy("prediction_date")

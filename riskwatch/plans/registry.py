@@ -1,5 +1,7 @@
 """Reports on the model registry, and the promotion of candidates."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from riskwatch.operators import registry as rules
 from riskwatch.operators.features import available_columns
 from riskwatch.schema import RATIO
 from riskwatch.sources.registry import Registry
-from riskwatch.sources.storage import Location, publication
+from riskwatch.sources.storage import Location, Output, workspace
 from riskwatch.sources.tables import read_table
 
 
@@ -42,7 +44,7 @@ def write_promotions(
     judged = rules.with_promotions(registry.model_versions, registry.run_metrics, only_name)
     stored_columns = registry.model_versions.columns
     promoted = judged.withColumn("stage", F.col("new_stage")).select(*stored_columns)
-    Registry(promoted, registry.run_metrics, registry.model_trees).write(folder)
+    replace(registry, model_versions=promoted).write(folder)
     decisions = judged.select(
         "model_name",
         "version_no",
@@ -57,14 +59,13 @@ def write_promotions(
 
 
 def promote_candidate_models(
-    spark: SparkSession, source: str, output: str | None = None
+    spark: SparkSession, source: str, output: str | None = None, registry: str | None = None
 ) -> DataFrame:
     """Promote the candidates that hold up against production and archive what they replace."""
-    registry = Registry.read(spark, source)
-    with publication(spark, output, "registry") as folder:
-        return write_promotions(registry, folder).drop(
-            "candidate_auc", "production_auc", "promoted"
-        )
+    root = workspace(spark, output)
+    current = Registry.current(source, root, registry)
+    with Output(root / "registry").publish() as folder:
+        return write_promotions(current, folder).drop("candidate_auc", "production_auc", "promoted")
 
 
 def model_artifact_checks(

@@ -15,7 +15,7 @@ from riskwatch.operators.validation import with_all_columns
 from riskwatch.schema import LOAN_COLUMNS, LOG_COLUMNS
 from riskwatch.session import small_table
 from riskwatch.sources.registry import Registry
-from riskwatch.sources.storage import publication
+from riskwatch.sources.storage import Output, workspace
 from riskwatch.sources.tables import read_table
 
 # The columns without which a prediction cannot be traced or evaluated later.
@@ -35,8 +35,7 @@ _LOG_CHECKS = ("log_rows", "log_columns", "pending_share", "blank_target_share")
 _FAULT_COUNTS = ("default_rule", "leakage_guard", "training_metrics", "log_columns")
 
 
-def _observe_loans(spark: SparkSession, source: str) -> DataFrame:
-    loans = read_table(spark, source, "loans")
+def _observe_loans(loans: DataFrame) -> DataFrame:
     consistent = default_label("days_past_due") == F.col("target")
     return with_all_columns(loans, LOAN_COLUMNS).agg(
         F.count("*").alias("dataset_rows"),
@@ -46,8 +45,7 @@ def _observe_loans(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _observe_model(spark: SparkSession, source: str) -> DataFrame:
-    registry = Registry.read(spark, source)
+def _observe_model(registry: Registry) -> DataFrame:
     is_serving = F.col("version_id") == registry.serving_version().version_id
     return with_saved_metrics(registry.model_versions.where(is_serving)).select(
         F.size(leaked_features()).alias("leakage_guard"),
@@ -56,8 +54,7 @@ def _observe_model(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _observe_log(spark: SparkSession, source: str) -> DataFrame:
-    log = read_table(spark, source, "prediction_log")
+def _observe_log(log: DataFrame) -> DataFrame:
     absent = ESSENTIAL_LOG_COLUMNS - {name.lower() for name in log.columns}
     return with_all_columns(log, LOG_COLUMNS).agg(
         F.count("*").alias("log_rows"),
@@ -87,15 +84,16 @@ def release_readiness_checks(
 
     An absent input fails its checks and is named in the report; the other checks still run.
     """
+    root = workspace(spark, output)
     inputs = {
-        _LOAN_CHECKS: (_observe_loans, source),
-        _MODEL_CHECKS: (_observe_model, registry or source),
-        _LOG_CHECKS: (_observe_log, source),
+        _LOAN_CHECKS: lambda: _observe_loans(read_table(spark, source, "loans")),
+        _MODEL_CHECKS: lambda: _observe_model(Registry.current(source, root, registry)),
+        _LOG_CHECKS: lambda: _observe_log(read_table(spark, source, "prediction_log")),
     }
     checks, absent = [], []
-    for names, (observe, location) in inputs.items():
+    for names, observe in inputs.items():
         try:
-            observed = observe(spark, location).first()
+            observed = observe().first()
         except MissingInputError as problem:
             absent.append(str(problem))
             checks += [{"check_name": name, "status": "FAIL", "observed": None} for name in names]
@@ -105,7 +103,7 @@ def release_readiness_checks(
             checks.append({"check_name": name, "status": status, "observed": observed[name]})
 
     counts = Counter(check["status"] for check in checks)
-    with publication(spark, output, "release_readiness") as folder:
+    with Output(root / "release_readiness").publish() as folder:
         (folder / "report.txt").write_lines(
             [
                 "Release readiness",

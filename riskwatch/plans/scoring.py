@@ -14,8 +14,8 @@ from riskwatch.operators.features import FALLBACK_BATCH_SIZE, newest_loans, with
 from riskwatch.operators.ordering import numbered
 from riskwatch.operators.scoring import batch_scores
 from riskwatch.session import run_time
-from riskwatch.sources.registry import serving_model
-from riskwatch.sources.storage import Location, Output, publication, workspace
+from riskwatch.sources.registry import Registry, serving_model
+from riskwatch.sources.storage import Location, Output, workspace
 from riskwatch.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
@@ -56,15 +56,16 @@ def batch_score_pending_loans(
     """Score and decide on every pending loan with the serving model, and publish the scores.
 
     A finished run replaces the latest scores; earlier runs stay as time-stamped copies.
-    ``model_folder`` scores with a saved model instead of the registry's, and ``max_rows`` makes
-    a trial run on that many loans.
+    ``model_folder`` scores with a saved model instead of the newest registry's. ``max_rows`` makes
+    a trial run on that many loans, which is published apart, as ``trial_scores``.
     """
+    root = workspace(spark, output)
     if model_folder:
         model = Model.load(Location(spark, model_folder))
     else:
-        model = serving_model(spark, registry or source)
+        model = Registry.current(source, root, registry).serving_model()
     loans = read_table(spark, source, "loans")
-    with publication(spark, output, "batch_scores") as folder:
+    with Output(root / ("trial_scores" if max_rows else "batch_scores")).publish() as folder:
         return write_batch_scores(loans, model, folder, max_rows)
 
 

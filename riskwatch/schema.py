@@ -141,6 +141,15 @@ TABLES = {
         "metric_value": "double",
         "logged_at": "timestamp_ntz",
     },
+    "training_runs": {
+        "run_id": "string",
+        "added_by": "string",
+        "classifier": "string",
+        "random_seed": "int",
+        "test_size": "double",
+        "threshold": "double",
+        "trained_on": "string",
+    },
     "model_trees": {
         "tree_id": "bigint",
         "version_id": "bigint",

@@ -1,34 +1,41 @@
-"""Tables that grow batch by batch. Each batch is one all-or-nothing publication."""
+"""Tables that grow batch by batch, at a cost per batch that does not grow with them."""
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskwatch.functions.values import month_of
-from riskwatch.operators.joins import as_lookup
+from riskwatch.operators.ordering import numbered_copies
 from riskwatch.schema import LOG_COLUMNS, ddl
 from riskwatch.session import small_table
 from riskwatch.sources.storage import Location, Output, Run
 
+_WHOLE = "_WHOLE"
 
-def _read_runs(root: Location, runs: Sequence[Run], columns: Mapping[str, str]) -> DataFrame:
-    columns = {**columns, "run": "int"}
-    if not runs:
+
+def _read_folders(
+    root: Location, folders: Iterable[Location], columns: Mapping[str, str]
+) -> DataFrame:
+    """Those of the partition folders that exist. No other folder is listed."""
+    paths = [folder.path for folder in folders if folder.exists()]
+    if not paths:
         return small_table(root.spark, [], columns)
     reader = root.spark.read.schema(ddl(columns)).option("basePath", root.path)
-    return reader.parquet(*[run.folder.path for run in runs]).select(*columns)
+    return reader.parquet(*paths).select(*columns)
 
 
 @dataclass(frozen=True)
 class EventTable:
-    """An append-only table of timestamped events, partitioned by day or by month.
+    """A plain, append-only Parquet table of timestamped events, partitioned by day or by month.
 
-    A redelivered event is an exact copy and so lies in the same partition as its original. Copies
-    are found by reading only the partitions that a batch touches, however late they come and
-    without keeping any state besides the table itself.
+    A redelivered event is an exact copy and so lies in the same partition as its original. An
+    append reads only the partitions that its batch touches and adds what they lack. It can
+    therefore be repeated, also after a stop that left half of its files in place, and needs no
+    state besides the table. Files appear whole and never change, so streams can follow the table.
     """
 
     root: Location
@@ -38,60 +45,68 @@ class EventTable:
     partition_column: str
     monthly: bool = False
 
-    def _partition(self, moment: Column) -> Column:
-        return month_of(moment) if self.monthly else F.to_date(moment)
-
-    def _read(self, runs: Sequence[Run]) -> DataFrame:
-        columns = {**self.columns, self.partition_column: "date"}
-        return _read_runs(self.root, runs, columns).drop("run")
-
-    def _write(self, events: DataFrame, folder: Location) -> None:
-        partition = self._partition(F.col(self.time_column)).alias(self.partition_column)
-        writers = int(self.root.spark.conf.get("spark.sql.shuffle.partitions"))
-        # Ranges give a quiet day one file, and spread a busy day or a flood of copies over tasks.
-        (
-            events.select(*self.columns, partition, F.spark_partition_id().alias("_origin"))
-            .repartitionByRange(writers, self.partition_column, self.id_column, "_origin")
-            .drop("_origin")
-            .write.partitionBy(self.partition_column)
-            .parquet(folder.path, mode="append")
-        )
-
     def read(self) -> DataFrame:
         """All stored events with their partition column, on which filters skip files."""
-        return self._read(Output(self.root).finished())
+        return self._read([self.root])
 
-    def read_between(self, first: date, last: date) -> DataFrame:
-        """The partitions that hold the events of these days, both included."""
-        bounds = [self._partition(F.lit(day)) for day in (first, last)]
-        return self.read().where(F.col(self.partition_column).between(*bounds))
+    def read_days(self, days: Iterable[date | None]) -> DataFrame:
+        """The partitions that hold the events of these days; None stands for no time at all."""
+        values = {day.replace(day=1) if day and self.monthly else day for day in days}
+        names = sorted(str(value or "__HIVE_DEFAULT_PARTITION__") for value in values)
+        return self._read(self.root / f"{self.partition_column}={name}" for name in names)
 
-    def append(self, events: DataFrame, batch: str) -> None:
-        """Add all rows of a named batch, unless a batch of that name is already stored."""
-        Output(self.root).publish_once(batch, lambda folder: self._write(events, folder))
+    def read_between(self, first: date, last: date) -> DataFrame:
+        """The partitions that hold the events from one day to another, both included."""
+        return self.read_days(first + timedelta(days) for days in range((last - first).days + 1))
 
     def unseen(self, events: DataFrame) -> DataFrame:
-        """The events whose id is not stored yet; copies among them stay."""
-        runs = Output(self.root).finished()
-        if not runs:
-            return events
-        touched = events.agg(F.collect_set(self._partition(F.col(self.time_column)))).first()[0]
-        nearby = self._read(runs).where(F.col(self.partition_column).isin(touched))
-        stored = as_lookup(nearby.select(self.id_column).distinct())
-        return events.join(stored, self.id_column, "left_anti")
+        """Of events with distinct ids, those that are not stored yet."""
+        return events.join(self._ids_near(events), self.id_column, "left_anti")
+
+    def append_unseen(self, events: DataFrame) -> None:
+        """Of events with distinct ids, add those that are not stored yet."""
+        self._write(self.unseen(events))
 
     def append_new(self, events: DataFrame) -> None:
         """Add, once each, the events whose id is not stored yet."""
-        new = self.unseen(events).dropDuplicates([self.id_column])
-        with Output(self.root).publish() as folder:
-            self._write(new, folder)
-
-    def back_up_to(self, backup: "EventTable", before_batch: str) -> None:
-        """Copy the batches stored before the named one, skipping those that the backup has."""
-        for run in Output(self.root).finished():
-            if run.key == before_batch:
-                break
-            backup.append(self._read([run]), f"copy-of-{run.number}")
+        distinct = events.select(*self.columns).dropDuplicates([self.id_column])
+        self._write(distinct.join(self._ids_near(events), self.id_column, "left_anti"))
+
+    def catch_up_with(self, events: DataFrame) -> None:
+        """Add rows until the table holds each of the events as often as ``events`` does."""
+        counted = events.groupBy(*self.columns).agg(F.count("*").alias("_wanted"))
+        lacking = counted.join(self._ids_near(events), self.id_column, "left").select(
+            *self.columns, (F.col("_wanted") - F.zeroifnull("count")).alias("_lacking")
+        )
+        self._write(numbered_copies(lacking, "_lacking", "_copy"))
+
+    def _partition(self) -> Column:
+        partition = month_of(self.time_column) if self.monthly else F.to_date(self.time_column)
+        return partition.alias(self.partition_column)
+
+    def _read(self, folders: Iterable[Location]) -> DataFrame:
+        return _read_folders(self.root, folders, {**self.columns, self.partition_column: "date"})
+
+    def _ids_near(self, events: DataFrame) -> DataFrame:
+        """The ``count`` of each id stored in the partitions that the events touch."""
+        touched = events.select(self._partition()).distinct()
+        days = [day for (day,) in touched.collect()] if self.root.exists() else []
+        return self.read_days(days).groupBy(self.id_column).count()
+
+    def _write(self, events: DataFrame) -> None:
+        # With an attempt number of its own, a write never commits what a stopped one left behind.
+        options = {
+            "mapreduce.job.application.attempt.id": uuid.uuid4().int % 2**31,
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+        }
+        # Rebalancing gives a quiet day one file, and spreads a busy day over tasks.
+        (
+            events.select(*self.columns, self._partition())
+            .hint("rebalance", self.partition_column)
+            .write.options(**options)
+            .partitionBy(self.partition_column)
+            .parquet(self.root.path, mode="append")
+        )
 
 
 def prediction_log_at(root: Location) -> EventTable:
@@ -99,41 +114,59 @@ def prediction_log_at(root: Location) -> EventTable:
     return EventTable(root, LOG_COLUMNS, "prediction_id", "prediction_timestamp", "prediction_date")
 
 
-@dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, updated by batches that hold only the changed rows.
+    """A table with one row per key, updated by a stream's batches, which hold only changed rows.
 
     Readers take each key from the newest batch that has it. Every ``compact_every`` batches the
-    whole table is written instead, so a reader never opens more batches than that.
+    whole table is written instead, so nobody ever looks at more batches than that.
     """
 
-    root: Location
-    columns: Mapping[str, str]
-    keys: Sequence[str]
-    compact_every: int = 16
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        values = [name for name in self.columns if name not in self.keys]
-        newest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "run").alias("row"))
-        return newest.select(*self.keys, "row.*").select(*self.columns)
-
-    def _live(self, runs: Sequence[Run]) -> Sequence[Run]:
-        return runs[max(len(runs) - 1, 0) // self.compact_every * self.compact_every :]
+    def __init__(
+        self,
+        root: Location,
+        columns: Mapping[str, str],
+        keys: Sequence[str],
+        compact_every: int = 16,
+    ):
+        self._output, self._compact_every = Output(root), compact_every
+        self._columns, self._keys = columns, list(keys)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or of the keys in ``only``."""
-        live = self._live(Output(self.root).finished())
-        versions = _read_runs(self.root, live, self.columns)
+        live = self._live()
+        versions = self._versions(live)
         if only is not None:
-            versions = versions.join(only, list(self.keys), "left_semi")
+            versions = versions.join(only, self._keys, "left_semi")
         return self._newest(versions) if len(live) > 1 else versions.drop("run")
 
     def upsert(self, changed: DataFrame, batch: str) -> None:
-        """Insert or replace rows, one per key, unless a batch of that name is already stored."""
-        output = Output(self.root)
-        runs = output.finished()
-        rows = changed.select(*self.columns)
-        if runs and len(runs) % self.compact_every == 0:
-            stored = _read_runs(self.root, self._live(runs), self.columns)
-            rows = self._newest(stored.union(rows.withColumn("run", F.lit(runs[-1].number + 1))))
-        output.publish_once(batch, lambda folder: rows.write.parquet(folder.path, mode="append"))
+        """Insert or replace rows, one per key, unless the batch is empty or a replay."""
+
+        def write(folder: Location) -> None:
+            live, rows = self._live(), changed.select(*self._columns)
+            if len(live) >= self._compact_every:
+                newer = rows.withColumn("run", F.lit(live[0].number + 1))
+                rows = self._newest(self._versions(live).union(newer))
+                (folder / _WHOLE).write_lines([])
+            rows.write.parquet(folder.path, mode="append")
+
+        if not changed.isEmpty():
+            self._output.publish_batch(batch, write)
+
+    def _live(self) -> list[Run]:
+        """The runs back to the last that holds the whole table, newest first."""
+        live = []
+        for run in self._output.newest_first():
+            live.append(run)
+            if (run.folder / _WHOLE).exists():
+                break
+        return live
+
+    def _versions(self, runs: Sequence[Run]) -> DataFrame:
+        folders = [run.folder for run in runs]
+        return _read_folders(self._output.root, folders, {**self._columns, "run": "int"})
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        values = F.struct(*[name for name in self._columns if name not in self._keys])
+        newest = versions.groupBy(*self._keys).agg(F.max_by(values, "run").alias("row"))
+        return newest.select(*self._keys, "row.*").select(*self._columns)

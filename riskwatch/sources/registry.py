@@ -1,4 +1,4 @@
-"""The model registry as three tables. Jobs never change it in place but publish a changed copy."""
+"""The model registry as four tables. Jobs never change it in place but publish a changed copy."""
 
 from __future__ import annotations
 
@@ -11,29 +11,34 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskwatch import policy
-from riskwatch.errors import MissingInputError
+from riskwatch.errors import MissingInputError, RegistryConflictError
 from riskwatch.models.model import Model
 from riskwatch.schema import TABLES, ddl
 from riskwatch.session import run_time, small_table
-from riskwatch.sources.storage import Location
+from riskwatch.sources.storage import Location, Output
 from riskwatch.sources.tables import folder_with
 
-_TABLES = ("model_versions", "run_metrics", "model_trees")
+_TABLES = ("model_versions", "run_metrics", "model_trees", "training_runs")
 
 
 @dataclass(frozen=True)
 class Registry:
-    """Registered model versions, the metrics of their training runs, and their trees."""
+    """Registered model versions, their trees, and the metrics and records of their training runs.
+
+    A workspace's copy remembers as its ``origin`` the state of the source that it builds on.
+    """
 
     model_versions: DataFrame
     run_metrics: DataFrame
     model_trees: DataFrame
+    training_runs: DataFrame
+    origin: str | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, source: str) -> Registry:
         """The registry in a folder of tables, or the newest copy in a workspace's ``registry``.
 
-        Metrics and trees may be absent and then count as empty.
+        All tables but the versions may be absent and then count as empty.
         """
         folder = folder_with(spark, source, ["model_versions.parquet"])
 
@@ -43,12 +48,54 @@ class Registry:
                 return small_table(spark, [], TABLES[name])
             return spark.read.schema(ddl(TABLES[name])).parquet(location.path)
 
-        return cls(*map(table, _TABLES))
+        origin = folder / "origin.json"
+        return cls(*map(table, _TABLES), origin.read_json() if origin.exists() else None)
+
+    @classmethod
+    def current(
+        cls, source: str, root: Location, chosen: str | None = None, redoing: str | None = None
+    ) -> Registry:
+        """The registry to build on: the ``chosen`` one, else the newer of workspace and source.
+
+        The source's is newer if it has changed since the workspace's copy was made. If the copy
+        then holds versions that the source lacks, other than those of the run that the caller is
+        ``redoing``, either choice would lose history, and the caller has to make it.
+        """
+        spark, copy = root.spark, Output(root / "registry").newest()
+        kept = cls.read(spark, chosen or copy.folder.path) if chosen or copy else None
+        try:
+            given = cls.read(spark, source)
+        except MissingInputError:
+            if kept is None:
+                raise
+            return kept
+        origin = given._digest()
+        if kept and (chosen or kept.origin == origin):
+            return replace(kept, origin=origin)
+        if kept:
+            own = kept.model_versions.select("run_id").subtract(given.model_versions[["run_id"]])
+            if not own.where(~F.col("run_id").eqNullSafe(redoing)).isEmpty():
+                raise RegistryConflictError(
+                    f"Both the registry in {source} and its copy in {copy.folder} have changed; "
+                    "name the one to use as the job's registry."
+                )
+        return replace(given, origin=origin)
+
+    def _digest(self) -> str:
+        """Changes with any version, stage or metric, but not with the files they are stored in."""
+        row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)").alias("hash")
+        hashes = self.model_versions.select(row_hash).union(self.run_metrics.select(row_hash))
+        return str(hashes.agg(F.sum("hash")).first()[0])
 
     def write(self, folder: Location) -> None:
-        """Write all three tables, laid out so that the folder can be read as a registry."""
+        """Write all tables, laid out so that the folder can be read as a registry."""
         for name in _TABLES:
             (folder / f"{name}.parquet").write_table(getattr(self, name))
+        (folder / "origin.json").write_json(self.origin)
+
+    def holds(self, run_id: str) -> bool:
+        """Whether some version comes from this training run."""
+        return not self.model_versions.where(F.col("run_id") == run_id).isEmpty()
 
     def _highest(self, name: str, stage: str | None) -> Row:
         versions = self.model_versions.where(F.col("model_name") == name)
@@ -74,6 +121,12 @@ class Registry:
         """How scores and logs name a version."""
         return f"{version.model_name}_v{version.version_no}"
 
+    def next_label(self, name: str = policy.MODEL_NAME) -> str:
+        """The label that the name's next version will have."""
+        number = F.zeroifnull(F.max(F.when(F.col("model_name") == name, F.col("version_no")))) + 1
+        version = [F.lit(name).alias("model_name"), number.alias("version_no")]
+        return self.label(self.model_versions.agg(*version).first())
+
     def trees_of(self, version: Row) -> DataFrame:
         """The stored trees of a version."""
         return self.model_trees.where(F.col("version_id") == version.version_id)
@@ -89,16 +142,24 @@ class Registry:
             raise MissingInputError(f"The registry holds no trees for {model.version}")
         return model
 
-    def with_metrics(self, run_id: str, metrics: Mapping[str, Any]) -> Registry:
-        """The registry with a training run's metrics logged."""
+    def serving_model(self, name: str = policy.MODEL_NAME) -> Model:
+        """The model in production."""
+        return self.load(self.serving_version(name))
+
+    def with_run(self, record: Mapping[str, Any]) -> Registry:
+        """The registry with a training run's record and its ``metrics``, unless it has them."""
+        spark, run_id = self.run_metrics.sparkSession, record["run_id"]
+        if not self.training_runs.where(F.col("run_id") == run_id).isEmpty():
+            return self
         now = run_time()
-        records = (
+        metrics = (
             {"run_id": run_id, "metric": name, "metric_value": float(value), "logged_at": now}
-            for name, value in metrics.items()
+            for name, value in record["metrics"].items()
             if value is not None
         )
-        logged = small_table(self.run_metrics.sparkSession, records, TABLES["run_metrics"])
-        return replace(self, run_metrics=self.run_metrics.union(logged.coalesce(1)))
+        logged = self.run_metrics.union(small_table(spark, metrics, TABLES["run_metrics"]))
+        runs = self.training_runs.union(small_table(spark, [record], TABLES["training_runs"]))
+        return replace(self, run_metrics=logged.coalesce(1), training_runs=runs.coalesce(1))
 
     def with_version(
         self,
@@ -135,12 +196,10 @@ class Registry:
             "nodes",
         )
         added = small_table(spark, [version], TABLES["model_versions"])
-        return Registry(
-            self.model_versions.union(added), self.run_metrics, self.model_trees.union(trees)
-        )
+        versions, trees = self.model_versions.union(added), self.model_trees.union(trees)
+        return replace(self, model_versions=versions, model_trees=trees)
 
 
 def serving_model(spark: SparkSession, source: str, name: str = policy.MODEL_NAME) -> Model:
     """The model in production, from the registry at ``source``."""
-    registry = Registry.read(spark, source)
-    return registry.load(registry.serving_version(name))
+    return Registry.read(spark, source).serving_model(name)

@@ -1,6 +1,6 @@
 """Where results go.
 
-Nothing is ever overwritten, renamed or deleted. Each attempt to publish writes a new numbered
+No result is ever overwritten or deleted. Each attempt to publish writes a new numbered
 folder and marks it finished last; readers only see marked folders. A stopped job therefore leaves
 earlier results whole, on object stores as well as on HDFS.
 """
@@ -127,33 +127,53 @@ class Run(NamedTuple):
     folder: Location
 
 
-@dataclass(frozen=True)
 class Output:
-    """The successive publications of one result, in ``root/run=000001`` and so on."""
-
-    root: Location
-
-    def finished(self) -> list[Run]:
-        """All finished runs, oldest first."""
-        runs = []
-        for marker in self.root.matches(f"{_RUN}*/{_FINISHED}*"):
-            folder, name = marker.split("/")
-            key = unquote(name.removeprefix(_FINISHED))
-            runs.append(Run(int(folder.removeprefix(_RUN)), key, self.root / folder))
-        return sorted(runs, key=lambda run: run.number)
+    """The successive publications of one result, in ``root/run=000001`` and so on.
+
+    The root is listed once. After that only the newest runs are looked at, so a stream that
+    publishes every few minutes does not slow down as its runs add up.
+    """
+
+    def __init__(self, root: Location):
+        self.root = root
+        self._numbers: list[int] | None = None
+
+    def _folder(self, number: int) -> Location:
+        return self.root / f"{_RUN}{number:06d}"
+
+    def _begun(self) -> list[int]:
+        """The numbers of all runs, finished or not, ascending after a leading 0."""
+        if self._numbers is None:
+            names = self.root.matches(f"{_RUN}*")
+            self._numbers = [0, *sorted(int(name.removeprefix(_RUN)) for name in names)]
+        while self._folder(self._numbers[-1] + 1).exists():
+            self._numbers.append(self._numbers[-1] + 1)
+        return self._numbers
+
+    def newest_first(self) -> Iterator[Run]:
+        """The finished runs, each looked up only when it is asked for."""
+        for number in reversed(self._begun()):
+            for marker in self._folder(number).matches(f"{_FINISHED}*"):
+                yield Run(number, unquote(marker.removeprefix(_FINISHED)), self._folder(number))
+
+    def newest(self) -> Run | None:
+        """The newest finished run, if there is one."""
+        return next(self.newest_first(), None)
 
     def latest(self) -> Location:
-        """The folder of the newest finished run."""
-        runs = self.finished()
-        if not runs:
-            raise MissingInputError(f"No finished run in {self.root}")
-        return runs[-1].folder
+        """The folder of the newest finished run, which must exist."""
+        if run := self.newest():
+            return run.folder
+        raise MissingInputError(f"No finished run in {self.root}")
+
+    def find(self, key: str) -> Location | None:
+        """The folder of the newest finished run with this key, if there is one."""
+        return next((run.folder for run in self.newest_first() if run.key == key), None)
 
     @contextmanager
     def publish(self, key: str = "") -> Iterator[Location]:
         """A new folder that readers see only once the block has ended without an error."""
-        taken = [int(name.removeprefix(_RUN)) for name in self.root.matches(f"{_RUN}*")]
-        folder = self.root / f"{_RUN}{max(taken, default=0) + 1:06d}"
+        folder = self._folder(self._begun()[-1] + 1)
         # Creating a file is exclusive, so of two writers that picked this number one stops here.
         (folder / "_STARTED").write_lines([])
         yield folder
@@ -162,13 +182,18 @@ class Output:
 
     def publish_once(self, key: str, write: Callable[[Location], object]) -> Location:
         """The run with this key, which ``write`` produces only if none has finished yet."""
-        for run in self.finished():
-            if run.key == key:
-                return run.folder
-        with self.publish(key) as folder:
-            write(folder)
+        if not (folder := self.find(key)):
+            with self.publish(key) as folder:
+                write(folder)
         return folder
 
+    def publish_batch(self, batch: str, write: Callable[[Location], object]) -> None:
+        """Publish a stream's batch unless it is a replay, which only the newest batch can be."""
+        newest = self.newest()
+        if not newest or newest.key != batch:
+            with self.publish(batch) as folder:
+                write(folder)
+
 
 @contextmanager
 def publication(spark: SparkSession, output: str | None, name: str) -> Iterator[Location]:

@@ -3,12 +3,12 @@
 import hashlib
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskwatch.errors import EmptyInputError, MissingInputError
-from riskwatch.functions.values import whole_number
 from riskwatch.schema import TABLES, ddl
+from riskwatch.sources.csv_files import read_csv
 from riskwatch.sources.growing import prediction_log_at
 from riskwatch.sources.storage import Location, Output
 
@@ -21,7 +21,8 @@ def folder_with(spark: SparkSession, source: str, entries: Sequence[str]) -> Loc
     """
     for path in str(source).split(","):
         folder = Location(spark, path)
-        for candidate in (folder, *[run.folder for run in Output(folder).finished()[-1:]]):
+        newest = Output(folder).newest()
+        for candidate in (folder, newest.folder) if newest else (folder,):
             if any((candidate / entry).exists() for entry in entries):
                 return candidate
     table = entries[0].partition(".")[0]
@@ -47,7 +48,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     if location.path.endswith(".parquet"):
         return location.read_table()
     if location.path.endswith(".csv"):
-        return _read_csv(location, TABLES[name])
+        return read_csv(location, TABLES[name])
     if name == "loan_files":
         return _read_deliveries(location)
     return prediction_log_at(location).read().select(*TABLES[name])
@@ -61,17 +62,6 @@ def read_filled_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     return table
 
 
-def _read_csv(location: Location, declared: dict[str, str]) -> DataFrame:
-    """Match columns to the declared ones by header, in any case; unreadable values become null."""
-    text = location.spark.read.csv(location.path, header=True, escape='"', multiLine=True)
-
-    def typed(header: str) -> Column:
-        kind, value = declared.get(header.lower(), "string"), text[f"`{header}`"]
-        return whole_number(value) if kind == "int" else value.try_cast(kind)
-
-    return text.select(*[typed(header).alias(header.lower()) for header in text.columns])
-
-
 def _read_deliveries(folder: Location) -> DataFrame:
     return _files(folder).select(
         F.xxhash64("path").alias("file_id"),
@@ -88,13 +78,20 @@ def _files(location: Location) -> DataFrame:
 def stream_table(
     spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files of a table as a stream with the declared schema, in order of arrival."""
-    folder = folder_with(spark, source, [f"{name}.parquet"])
+    """The Parquet files of a table as a stream with the declared schema, in order of arrival.
+
+    The prediction log may also be the folder that the scoring jobs append to.
+    """
+    location = locate(spark, source, name)
+    if location.path.endswith(".csv"):
+        raise MissingInputError(f"Streams read Parquet files, but {location} is CSV")
     reader = spark.readStream.schema(ddl(TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not location.path.endswith(".parquet"):
+        return reader.option("recursiveFileLookup", True).parquet(location.path)
     # Only as a glob pattern does the file source take a single file as well as a folder.
-    return reader.parquet((folder / f"{{{name}.parquet}}").path)
+    return reader.parquet(f"{location.path.removesuffix('parquet')}{{parquet}}")
 
 
 def fingerprint(spark: SparkSession, source: str, names: Sequence[str], *settings: object) -> str:

@@ -14,7 +14,9 @@ from riskwatch.session import materialize
 from riskwatch.sources.growing import EventTable
 from riskwatch.sources.storage import Location, workspace
 from riskwatch.sources.tables import stream_table
-from riskwatch.streaming.runner import run_stream
+from riskwatch.streaming.runner import Stream
+
+WINDOW_DAYS = policy.LABEL_WINDOW_DAYS + policy.REPORTING_GRACE_DAYS
 
 _PREDICTION = {
     "prediction_id": "string",
@@ -89,23 +91,32 @@ class LabelJoin:
         self.pairs.append_new(materialize(pairs.select(*_PAIR)))
 
 
+def label_pairs(
+    source: str, root: Location, files_per_batch: int | None = None, window_days: int = WINDOW_DAYS
+) -> Stream:
+    """The stream that keeps the workspace's pairs of predictions and outcomes."""
+    logged = stream_table(root.spark, source, "prediction_log", files_per_batch)
+    reported = stream_table(root.spark, source, "loan_outcomes", files_per_batch)
+    arrivals = logged.select(*_PREDICTION).unionByName(
+        reported.where(is_complete_report()).select(*_REPORT), allowMissingColumns=True
+    )
+    join = LabelJoin(root / "label_join", timedelta(days=window_days))
+    return Stream(
+        "label_join",
+        arrivals,
+        lambda batch, _: join.add(materialize(batch)),
+        lambda: join.pairs.read().drop("received_at", "month"),
+    )
+
+
 def stream_label_join(
     spark: SparkSession,
     source: str,
     output: str | None = None,
-    window_days: int = policy.LABEL_WINDOW_DAYS + policy.REPORTING_GRACE_DAYS,
+    window_days: int = WINDOW_DAYS,
     files_per_batch: int | None = None,
     trigger_every: str | None = None,
 ) -> DataFrame:
     """Pair predictions with outcomes reported within the label window, whichever arrives first."""
-    logged = stream_table(spark, source, "prediction_log", files_per_batch)
-    reported = stream_table(spark, source, "loan_outcomes", files_per_batch)
-    arrivals = logged.select(*_PREDICTION).unionByName(
-        reported.where(is_complete_report()).select(*_REPORT), allowMissingColumns=True
-    )
     root = workspace(spark, output)
-    join = LabelJoin(root / "label_join", timedelta(days=window_days))
-    run_stream(
-        arrivals, lambda batch, _: join.add(batch), root, "label_join", trigger_every=trigger_every
-    )
-    return join.pairs.read().drop("received_at", "month")
+    return label_pairs(source, root, files_per_batch, window_days).run(root, trigger_every)

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from riskwatch import policy
 from riskwatch.functions.decisions import predicts_default
-from riskwatch.functions.loans import default_label, valid_label
+from riskwatch.functions.loans import default_label
 from riskwatch.functions.metrics import CONFUSION_COUNTS, classification_rates
 from riskwatch.operators import labels
 from riskwatch.operators.evaluation import confusion_counts
 from riskwatch.operators.joins import as_lookup
 from riskwatch.schema import TABLES
-from riskwatch.session import materialize
+from riskwatch.session import materialize, small_table
 from riskwatch.sources.growing import EventTable, KeyedTable
 from riskwatch.sources.storage import Location, Output, workspace
-from riskwatch.sources.tables import fingerprint, read_table, stream_table
-from riskwatch.streaming.runner import run_stream
+from riskwatch.sources.tables import stream_table
+from riskwatch.streaming.runner import Stream
 
 _STANDING_OUTCOME = {
     "prediction_id": "string",
@@ -27,6 +27,14 @@ _STANDING_OUTCOME = {
     "actual_target": "int",
     "first_received_at": "timestamp_ntz",
 }
+_DUE_PREDICTION = {
+    "prediction_id": "string",
+    "prediction_timestamp": "timestamp_ntz",
+    "model_version": "string",
+    "score": "double",
+    "actual_target": "int",
+}
+_COUNTS = {"model_version": "string", **dict.fromkeys(CONFUSION_COUNTS, "bigint")}
 
 
 def standing_outcomes_in(root: Location) -> KeyedTable:
@@ -76,50 +84,60 @@ def stream_outcome_upsert(
         quarantine.append_new(batch.where(~labels.is_complete_report()))
         standing.upsert(_revised_outcomes(standing, batch.where(labels.is_complete_report())), name)
 
-    run_stream(reports, store, root, "outcome_upsert", trigger_every=trigger_every)
-    return standing.read()
+    return Stream("outcome_upsert", reports, store, standing.read).run(root, trigger_every)
 
 
 class LivePerformance:
     """Each model version's confusion counts, adjusted by each batch instead of counted anew.
 
-    The counts start from the labels in the log. A batch takes the predictions that it touches out
-    under their old label (``step`` -1) and puts them back under their new one (``step`` 1).
+    A newly logged prediction enters the counts under the label it has so far (``step`` 1). Reports
+    take the predictions that they touch out under their old label (``step`` -1) and put them back
+    under their new one.
     """
 
-    def __init__(self, root: Location, log: DataFrame, as_of: date):
-        self.standing = standing_outcomes_in(root)
-        self.results = Output(root / "results")
-        scored = labels.with_logged_score(log.where(labels.is_due(as_of)))
-        due = scored.select("prediction_id", "model_version", "score", "actual_target").distinct()
-
-        def start(folder: Location) -> None:
-            entered = {"label": valid_label("actual_target"), "step": F.lit(1)}
-            moves = (folder / "due_predictions").write_table(due).withColumns(entered)
-            self._write(self._net_counts(moves), folder)
-
-        self.due = (self.results.publish_once("start", start) / "due_predictions").read_table()
+    def __init__(self, root: Location):
+        self.standing, self.results = standing_outcomes_in(root), Output(root / "results")
+        self.due = EventTable(
+            root / "due_predictions",
+            _DUE_PREDICTION,
+            id_column="prediction_id",
+            time_column="prediction_timestamp",
+            partition_column="month",
+            monthly=True,
+        )
 
     def read(self) -> DataFrame:
         """The current counts and rates."""
-        return (self.results.latest() / "performance").read_table()
-
-    def add(self, reports: DataFrame, batch: str) -> None:
-        """Apply a named batch of complete reports, once."""
-        revised = _revised_outcomes(self.standing, reports)
-        steps = [
-            F.struct(labels.label_of(days).alias("label"), F.lit(step).alias("step"))
-            for days, step in (("days_before", -1), ("days_past_due", 1))
-        ]
+        if run := self.results.newest():
+            return (run.folder / "performance").read_table()
+        return small_table(self.due.root.spark, [], _COUNTS).withColumns(classification_rates())
+
+    def add(self, arrivals: DataFrame, batch: str) -> None:
+        """Apply a named batch of due predictions and complete reports, once."""
+        logged = arrivals.where(F.isnull("outcome_id")).select(*_DUE_PREDICTION)
+        new = materialize(self.due.unseen(labels.distinct_predictions(logged)))
+        known = self.standing.read(only=new.select("prediction_id"))
+        entries = new.join(known.select("prediction_id", "days_past_due"), "prediction_id", "left")
+
+        revised = _revised_outcomes(self.standing, arrivals.where(F.isnotnull("outcome_id")))
         arrears = as_lookup(revised.select("prediction_id", "days_before", "days_past_due"))
-        moves = self.due.join(arrears, "prediction_id").select("*", F.inline(F.array(*steps)))
-        counts = self.read().unionByName(self._net_counts(moves), allowMissingColumns=True)
-        # The counts go first: a replay needs the outcomes as they stood before this batch.
-        self.results.publish_once(batch, lambda folder: self._write(counts, folder))
+        touched = self.due.read().drop("month").unionByName(new).join(arrears, "prediction_id")
+
+        counts = self.read().select(*_COUNTS)
+        counts = counts.union(self._net_counts(entries, days_past_due=1))
+        counts = counts.union(self._net_counts(touched, days_before=-1, days_past_due=1))
+        # The counts go first: a replay needs the other tables as they stood before this batch.
+        self.results.publish_batch(batch, lambda folder: self._write(counts, folder))
+        self.due.append_unseen(new)
         self.standing.upsert(revised, batch)
 
     @staticmethod
-    def _net_counts(moves: DataFrame) -> DataFrame:
+    def _net_counts(predictions: DataFrame, **step_by_arrears: int) -> DataFrame:
+        steps = [
+            F.struct(labels.label_of(days).alias("label"), F.lit(step).alias("step"))
+            for days, step in step_by_arrears.items()
+        ]
+        moves = predictions.select("*", F.inline(F.array(*steps)))
         positives, negatives = F.expr("label * step"), F.expr("(1 - label) * step")
         counts = confusion_counts(predicts_default("score"), positives, negatives)
         return moves.where(F.isnotnull("label")).groupBy("model_version").agg(*counts)
@@ -140,13 +158,14 @@ def stream_delayed_performance(
 ) -> DataFrame:
     """Keep each version's confusion counts and rates current as outcomes and corrections arrive.
 
-    The counts belong to one state of the stored log and one ``as_of``. If either has changed when
-    the job starts, all reports are counted afresh.
+    The log is followed too, so predictions that are logged later count without any report being
+    read again. Each ``as_of`` has counts of its own.
     """
+    log = stream_table(spark, source, "prediction_log", files_per_batch)
     reports = stream_table(spark, source, "loan_outcomes", files_per_batch)
-    basis = fingerprint(spark, source, ["prediction_log"], as_of)
-    root = workspace(spark, output) / "live_performance" / basis
-    live = LivePerformance(root, read_table(spark, source, "prediction_log"), as_of)
+    due = labels.with_logged_score(log.where(labels.is_due(as_of))).select(*_DUE_PREDICTION)
     counted = reports.where(labels.is_complete_report() & labels.received_by(as_of))
-    run_stream(counted, live.add, root, "delayed_performance", trigger_every=trigger_every)
-    return live.read()
+    arrivals = due.unionByName(counted, allowMissingColumns=True)
+    root = workspace(spark, output) / "live_performance" / as_of.isoformat()
+    live = LivePerformance(root)
+    return Stream("delayed_performance", arrivals, live.add, live.read).run(root, trigger_every)

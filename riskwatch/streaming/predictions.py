@@ -12,7 +12,7 @@ from riskwatch.session import small_table
 from riskwatch.sources.growing import KeyedTable, prediction_log_at
 from riskwatch.sources.storage import Location, Output, workspace
 from riskwatch.sources.tables import read_table, stream_table
-from riskwatch.streaming.runner import run_stream
+from riskwatch.streaming.runner import Stream
 
 _HOURLY_COLUMNS = {
     "window_start": "timestamp_ntz",
@@ -38,20 +38,14 @@ def stream_log_dedup(
     def store(batch: DataFrame, _: str) -> None:
         log.append_new(batch)
 
-    run_stream(records, store, root, "log_dedup", trigger_every=trigger_every)
-    return log.read().select(*LOG_COLUMNS)
+    stream = Stream("log_dedup", records, store, log.read)
+    return stream.run(root, trigger_every).select(*LOG_COLUMNS)
 
 
-def stream_decision_windows(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    files_per_batch: int | None = None,
-    trigger_every: str | None = None,
-) -> DataFrame:
-    """Keep hourly counts of decisions; a late prediction updates the hour it was made in."""
+def hourly_decisions(source: str, root: Location, files_per_batch: int | None = None) -> Stream:
+    """The stream that keeps the workspace's counts of decisions per hour."""
     counts = (
-        stream_table(spark, source, "prediction_log", files_per_batch)
+        stream_table(root.spark, source, "prediction_log", files_per_batch)
         .groupBy(F.window("prediction_timestamp", "1 hour"), "decision")
         .agg(
             F.count("*").alias("prediction_count"),
@@ -59,18 +53,32 @@ def stream_decision_windows(
         )
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
-    root = workspace(spark, output)
     hourly = KeyedTable(root / "hourly_decisions", _HOURLY_COLUMNS, ["window_start", "decision"])
-    run_stream(counts, hourly.upsert, root, "decision_windows", "update", trigger_every)
-    hours = with_totals(hourly.read(), ["window_start"], {"hour_count": F.sum("prediction_count")})
-    return hours.selectExpr(
-        "window_start",
-        "window_end",
-        "decision",
-        "prediction_count",
-        "prediction_count / hour_count AS share",
-        "mean_probability",
-    )
+
+    def with_shares() -> DataFrame:
+        totals = {"hour_count": F.sum("prediction_count")}
+        return with_totals(hourly.read(), ["window_start"], totals).selectExpr(
+            "window_start",
+            "window_end",
+            "decision",
+            "prediction_count",
+            "prediction_count / hour_count AS share",
+            "mean_probability",
+        )
+
+    return Stream("decision_windows", counts, hourly.upsert, with_shares, "update")
+
+
+def stream_decision_windows(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    trigger_every: str | None = None,
+) -> DataFrame:
+    """Keep hourly counts of decisions; a late prediction updates the hour it was made in."""
+    root = workspace(spark, output)
+    return hourly_decisions(source, root, files_per_batch).run(root, trigger_every)
 
 
 def _fixed_baseline(spark: SparkSession, source: str, root: Location) -> Baseline:
@@ -85,17 +93,10 @@ def _fixed_baseline(spark: SparkSession, source: str, root: Location) -> Baselin
     return Baseline(dict((stored / "deciles.json").read_json()), (stored / "cells").read_table())
 
 
-def stream_drift_monitor(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    files_per_batch: int | None = None,
-    trigger_every: str | None = None,
-) -> DataFrame:
-    """Keep every feature's drift from the matured loans current. The state is one count per bin."""
-    records = stream_table(spark, source, "prediction_log", files_per_batch)
-    root = workspace(spark, output)
-    baseline, reports = _fixed_baseline(spark, source, root), Output(root / "live_drift")
+def feature_drift(source: str, root: Location, files_per_batch: int | None = None) -> Stream:
+    """The stream that keeps the workspace's drift report. Its state is one count per bin."""
+    records = stream_table(root.spark, source, "prediction_log", files_per_batch)
+    baseline, reports = _fixed_baseline(root.spark, source, root), Output(root / "live_drift")
 
     def refresh(tally: DataFrame, batch: str) -> None:
         report = baseline.stability(tally).select(
@@ -105,9 +106,23 @@ def stream_drift_monitor(
             "status",
             is_drift_alert("status").alias("alert"),
         )
-        reports.publish_once(batch, lambda folder: (folder / "report").write_table(report))
+        reports.publish_batch(batch, lambda folder: (folder / "report").write_table(report))
 
-    run_stream(baseline.tally(records), refresh, root, "drift_monitor", "complete", trigger_every)
-    if not reports.finished():
-        refresh(baseline.tally(small_table(spark, [], LOG_COLUMNS)), "nothing-logged")
-    return (reports.latest() / "report").read_table()
+    def latest_report() -> DataFrame:
+        if not reports.newest():
+            refresh(baseline.tally(small_table(root.spark, [], LOG_COLUMNS)), "nothing-logged")
+        return (reports.latest() / "report").read_table()
+
+    return Stream("drift_monitor", baseline.tally(records), refresh, latest_report, "complete")
+
+
+def stream_drift_monitor(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    trigger_every: str | None = None,
+) -> DataFrame:
+    """Keep every feature's drift from the matured loans current as predictions are logged."""
+    root = workspace(spark, output)
+    return feature_drift(source, root, files_per_batch).run(root, trigger_every)

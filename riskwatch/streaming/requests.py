@@ -9,11 +9,12 @@ from riskwatch.operators.features import require_features
 from riskwatch.operators.scoring import logged_request_id
 from riskwatch.plans.applications import answer_and_log, quarantine_at
 from riskwatch.schema import LOG_COLUMNS
+from riskwatch.session import materialize, small_table
 from riskwatch.sources.growing import EventTable, prediction_log_at
-from riskwatch.sources.registry import serving_model
-from riskwatch.sources.storage import workspace
+from riskwatch.sources.registry import Registry
+from riskwatch.sources.storage import Location, workspace
 from riskwatch.sources.tables import stream_table
-from riskwatch.streaming.runner import run_stream
+from riskwatch.streaming.runner import Stream
 
 
 def stream_validate_requests(
@@ -31,19 +32,38 @@ def stream_validate_requests(
     )
     quarantine = quarantine_at(root / "rejected_requests")
 
-    def route(judged: DataFrame, _: str) -> None:
-        valid.append_new(accepted(judged))
-        quarantine.append_new(rejected(judged))
+    def route(batch: DataFrame, _: str) -> None:
+        judged = materialize(judge_requests(batch.dropDuplicates(["request_id"])))
+        valid.append_unseen(accepted(judged))
+        quarantine.append_unseen(rejected(judged))
 
-    run_stream(
-        judge_requests(requests), route, root, "validate_requests", trigger_every=trigger_every
-    )
-    passed = valid.read().select(
-        "request_id", "received_at", F.lit("accepted").alias("status"), no_names().alias("errors")
-    )
-    return passed.union(
-        quarantine.read().select("request_id", "received_at", F.lit("rejected"), "errors")
-    )
+    def routed() -> DataFrame:
+        verdict = [F.lit("accepted").alias("status"), no_names().alias("errors")]
+        passed = valid.read().select("request_id", "received_at", *verdict)
+        return passed.union(
+            quarantine.read().select("request_id", "received_at", F.lit("rejected"), "errors")
+        )
+
+    return Stream("validate_requests", requests, route, routed).run(root, trigger_every)
+
+
+def request_scoring(
+    source: str, root: Location, registry: str | None = None, files_per_batch: int | None = None
+) -> Stream:
+    """The stream that scores the source's requests into the workspace's prediction log."""
+    model = Registry.current(source, root, registry).serving_model()
+    requests = stream_table(root.spark, source, "application_requests", files_per_batch)
+    require_features(small_table(root.spark, [], ACCEPTED_COLUMNS), model.features)
+
+    def answer(batch: DataFrame, _: str) -> None:
+        answer_and_log(batch, model, root)
+
+    def answered() -> DataFrame:
+        log = prediction_log_at(root / "prediction_log").read()
+        records = log.select(logged_request_id().alias("request_id"), *LOG_COLUMNS)
+        return records.where(F.isnotnull("request_id"))
+
+    return Stream("score_requests", requests, answer, answered)
 
 
 def stream_score_requests(
@@ -55,16 +75,5 @@ def stream_score_requests(
     trigger_every: str | None = None,
 ) -> DataFrame:
     """Score each arriving request and append it to the prediction log exactly once."""
-    model, root = serving_model(spark, registry or source), workspace(spark, output)
-    judged = judge_requests(stream_table(spark, source, "application_requests", files_per_batch))
-    require_features(accepted(judged), model.features)
-    run_stream(
-        judged,
-        lambda batch, _: answer_and_log(batch, model, root),
-        root,
-        "score_requests",
-        trigger_every=trigger_every,
-    )
-    log = prediction_log_at(root / "prediction_log").read()
-    answered = log.select(logged_request_id().alias("request_id"), *LOG_COLUMNS)
-    return answered.where(F.isnotnull("request_id"))
+    root = workspace(spark, output)
+    return request_scoring(source, root, registry, files_per_batch).run(root, trigger_every)

@@ -1,40 +1,59 @@
-"""Running a stream into tables that ignore a batch they have already stored."""
+"""Running streams into tables that ignore what they have already stored."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from riskwatch.session import materialize
 from riskwatch.sources.storage import Location
 
 
-def run_stream(
-    stream: DataFrame,
-    store: Callable[[DataFrame, str], object],
-    root: Location,
-    name: str,
-    mode: str = "append",
-    trigger_every: str | None = None,
-) -> None:
-    """Call ``store`` with each micro-batch and a name that is the same if the batch is replayed.
+class Stream(NamedTuple):
+    """Streamed ``rows``, how to ``store`` a named micro-batch of them, and the stored ``result``.
 
-    Progress is kept in the workspace ``root``. Without ``trigger_every`` (an interval such as
-    '5 minutes') the stream ends once it has caught up.
+    A batch's name is the same if the batch is replayed. Progress is kept under the stream's name.
     """
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        # A stateful batch must be computed exactly once, even if ``store`` then skips it.
-        store(materialize(batch), f"batch-{batch_id}")
-
-    trigger = {"processingTime": trigger_every} if trigger_every else {"availableNow": True}
-    query = (
-        stream.writeStream.foreachBatch(process)
-        .outputMode(mode)
-        .option("checkpointLocation", (root / "stream_checkpoints" / name).path)
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    name: str
+    rows: DataFrame
+    store: Callable[[DataFrame, str], object]
+    result: Callable[[], DataFrame]
+    mode: str = "append"
+
+    def run(self, root: Location, trigger_every: str | None = None) -> DataFrame:
+        """Run this stream alone, as :func:`run_together` does, and return its result."""
+        run_together([self], root, trigger_every)
+        return self.result()
+
+    def start(self, root: Location, trigger_every: str | None) -> StreamingQuery:
+        """Start the stream, from where it stopped in the workspace ``root``."""
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            # A stateful batch must be computed exactly once, even if ``store`` then skips it.
+            self.store(batch if self.mode == "append" else materialize(batch), f"batch-{batch_id}")
+
+        trigger = {"processingTime": trigger_every} if trigger_every else {"availableNow": True}
+        return (
+            self.rows.writeStream.foreachBatch(process)
+            .outputMode(self.mode)
+            .option("checkpointLocation", (root / "stream_checkpoints" / self.name).path)
+            .trigger(**trigger)
+            .start()
+        )
+
+
+def run_together(streams: Sequence[Stream], root: Location, trigger_every: str | None) -> None:
+    """Run streams side by side until all have ended; if one fails, the others are stopped.
+
+    Without ``trigger_every`` (an interval such as '5 minutes') each ends once it has caught up.
+    """
+    with ExitStack() as running:
+        queries = []
+        for stream in streams:
+            queries.append(stream.start(root, trigger_every))
+            running.callback(queries[-1].stop)
+        while queries:
+            queries = [query for query in queries if not query.awaitTermination(1)]

@@ -22,6 +22,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -62,3 +64,9 @@ def as_if_large(configure, monkeypatch):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.shuffle.partitions", "4")
     monkeypatch.setattr("riskwatch.operators.joins.BROADCAST_BYTES", -1)
+
+
+@pytest.fixture(params=["one range", "many ranges"])
+def either_path(request):
+    if request.param == "many ranges":
+        request.getfixturevalue("as_if_large")

@@ -37,3 +37,9 @@ def test_reports_and_jobs_publish_into_the_workspace(spark, source, output):
 def test_a_missing_input_ends_with_a_message_and_a_failing_status(spark, source, output, capsys):
     assert cli.main(["monitor_predictions", "--source", source(), "--output", str(output)]) == 1
     assert "'prediction_log' not found" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("gate", ["validate_loan_dataset", "release_readiness_checks"])
+def test_a_gate_with_a_failed_check_has_a_failing_status(spark, source, output, gate):
+    tables = source(loans=[loan(days_past_due=120)])
+    assert cli.main([gate, "--source", tables, "--output", str(output)]) == cli.FAILED_CHECK_STATUS

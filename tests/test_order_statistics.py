@@ -18,12 +18,6 @@ from tests.builders import keyed, pairwise_auc
 SHARES = [0, 0.1, 0.3, 0.5, 0.7, 0.95, 1]
 
 
-@pytest.fixture(params=["one range", "many ranges"])
-def either_path(request):
-    if request.param == "many ranges":
-        request.getfixturevalue("as_if_large")
-
-
 def skewed_groups():
     random = np.random.default_rng(3)
     return {

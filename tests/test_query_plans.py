@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskwatch.operators import applications, joins, validation
 from riskwatch.operators.features import with_features
-from riskwatch.plans import delayed_labels, portfolio
+from riskwatch.plans import delayed_labels, monitoring, portfolio
+from riskwatch.plans.applications import score_application_requests
 from riskwatch.sources.registry import serving_model
 from riskwatch.sources.tables import read_table
 
@@ -36,6 +37,30 @@ def test_a_report_reads_only_its_columns(spark, small_tables, final_plan):
     assert scanned_columns(plan) == [{"bureau_score", "label_is_mature", "target"}]
 
 
+def test_the_maturity_filter_reaches_parquet(spark, small_tables, final_plan):
+    plan = final_plan(portfolio.default_rate_by_bureau_bucket(spark, small_tables))
+    assert re.search(r"PushedFilters: \[.*In\(label_is_mature, \[TRUE,", plan)
+
+
+def test_correlations_take_one_scan_and_multiply_no_rows(spark, small_tables, final_plan):
+    plan = final_plan(portfolio.correlation_matrix(spark, small_tables))
+    assert len(scanned_columns(plan)) == 1 and not re.search("Generate|Expand", plan)
+
+
+def test_drift_reports_share_one_stored_distribution(spark, small_tables, final_plan):
+    plan = final_plan(monitoring.logged_against_matured(spark, small_tables).distributions)
+    assert "ExistingRDD" in plan and not re.search("Exchange|Window", plan)
+
+
+def test_requests_are_deduplicated_once_and_stored_once(spark, small_tables, monkeypatch, capsys):
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+    score_application_requests(spark, small_tables)
+    plans = capsys.readouterr().out
+    assert plans.count("== Physical Plan ==") == plans.count("Exchange") == 1
+
+
 def test_late_label_reports_push_down_their_date_and_skip_payloads(spark, small_tables, final_plan):
     plan = final_plan(delayed_labels.threshold_sweep(spark, small_tables))
     assert re.search(r"PushedFilters: \[.*LessThan\(received_at,2026-10-16", plan)

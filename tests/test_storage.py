@@ -1,6 +1,7 @@
 """Publishing, the growing tables and the stored prediction log."""
 
 import math
+import shutil
 from datetime import date
 
 import pytest
@@ -11,7 +12,7 @@ from riskwatch.plans.prediction_log import append_log_with_backup, prediction_lo
 from riskwatch.schema import LOG_COLUMNS
 from riskwatch.session import small_table
 from riskwatch.sources.growing import KeyedTable, prediction_log_at
-from riskwatch.sources.storage import Output, workspace
+from riskwatch.sources.storage import Location, Output, workspace
 from riskwatch.sources.tables import read_table
 from tests.builders import keyed, prediction
 
@@ -24,7 +25,7 @@ def test_only_finished_runs_are_seen_and_each_key_is_written_once(spark, output)
         result.latest()
     for value in ("first", "second"):
         result.publish_once("a/b c", lambda folder, value=value: (folder / "v").write_json(value))
-    assert [(run.number, run.key) for run in result.finished()] == [(2, "a/b c")]
+    assert [(run.number, run.key) for run in result.newest_first()] == [(2, "a/b c")]
     assert (result.latest() / "v").read_json() == "first"
 
 
@@ -56,7 +57,9 @@ def test_retrying_an_append_changes_neither_log_nor_backup(spark, source, output
             (date(2026, 9, 30), 1, 1, 0.5),
             (date(2026, 10, 1), 1, 3, 0.5),
         ]
-    for file in output.glob("prediction_log/*/prediction_date=2026-10-01/*.parquet"):
+    files = list(output.glob("prediction_log/prediction_date=2026-10-01/*.parquet"))
+    assert len(files) == 2
+    for file in files:
         file.write_text("deliberately corrupted, to show that this day is not read")
     log = prediction_log_at(workspace(spark, output) / "prediction_log")
     assert len(log.read_between(date(2026, 9, 30), date(2026, 9, 30)).collect()) == 1
@@ -71,6 +74,55 @@ def test_appending_a_grown_source_adds_only_its_new_predictions(spark, source, o
     assert (day.backup_rows, day.log_rows) == (3, 4)
 
 
+def test_a_copy_that_arrives_after_the_first_run_stays(spark, source, output):
+    old, new = (prediction(time, made=f"2026-10-01T{time}") for time in ("08:00", "15:00"))
+    tables = source(prediction_log=[old, new, new])
+    append_log_with_backup(spark, tables, output)
+    source(prediction_log=[new, old, new])
+    assert append_log_with_backup(spark, tables, output).first().log_rows == 6
+
+
+def log_rows(spark, *days):
+    rows = [prediction(f"p{day}", made=f"2026-03-{day:02d}T10:00:00") for day in days]
+    return small_table(spark, rows, LOG_COLUMNS)
+
+
+def test_an_append_lists_no_untouched_day_and_writes_nothing_if_nothing_is_new(spark, output):
+    log = prediction_log_at(workspace(spark, output))
+    log.append_new(log_rows(spark, 1, 2))
+    # Deliberately corrupted: whoever lists this day finds a partition column too many, and fails.
+    (output / "prediction_date=2026-03-01/trap=1").mkdir()
+    (output / "prediction_date=2026-03-01/trap=1/file").touch()
+    with pytest.raises(Exception, match="(?i)conflicting"):
+        log.read()
+
+    before = sorted(output.rglob("*"))
+    for batch in (log_rows(spark), log_rows(spark, 2, 2)):
+        log.append_new(batch)
+    assert sorted(output.rglob("*")) == before
+    log.append_new(log_rows(spark, 2, 3, 3))
+    assert log.read_between(date(2026, 3, 2), date(2026, 3, 9)).count() == 2
+
+
+def test_an_append_ignores_the_uncommitted_files_of_a_stopped_one(spark, output):
+    log = prediction_log_at(workspace(spark, output))
+    log.append_new(log_rows(spark, 1))
+    day = "prediction_date=2026-03-01"
+    shutil.copytree(output / day, output / "_temporary/0/task_202601010000_0001_m_000000" / day)
+    log.append_new(log_rows(spark, 1, 2))
+    assert sorted(row.prediction_id for row in log.read().collect()) == ["p1", "p2"]
+
+
+def test_publishing_a_batch_looks_only_at_the_newest_run(spark, output, monkeypatch):
+    result, matches, listed = Output(workspace(spark, output)), Location.matches, []
+    for number in range(30):
+        result.publish_batch(f"batch-{number}", lambda folder: None)
+    monkeypatch.setattr(Location, "matches", lambda *call: listed.append(call[0]) or matches(*call))
+    for _ in range(2):
+        result.publish_batch("batch-30", lambda folder: None)
+    assert [folder.path[-6:] for folder in listed] == ["000030", "000031"]
+
+
 # Names made up for the test, chosen to break a careless CSV dialect.
 AWKWARD_NAMES = [
     "a,b",

@@ -1,12 +1,19 @@
 """Streams end where a batch over the same rows would, whatever the order, batching and stops."""
 
 import math
+import time
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
 from riskwatch.catalog import JOBS
 from riskwatch.reference_sql import statements
-from riskwatch.sources.storage import Location
+from riskwatch.schema import FEATURES
+from riskwatch.sources.growing import EventTable
+from riskwatch.sources.storage import Location, Output, workspace
+from riskwatch.sources.tables import read_table
+from riskwatch.streaming.live import live_scoring_and_monitoring
 from tests.builders import outcome, prediction, random_loans, registry, request
 from tests.comparison import assert_same_rows, run_sql
 
@@ -53,6 +60,66 @@ STREAMS = {
     "stream_delayed_performance": (["loan_outcomes"], "standing_outcomes"),
 }
 
+# Some columns of each final result, worked out by hand from the deliveries. All reference loans
+# came through one channel, and six of the seven log rows did.
+CHANNEL_PSI = (6 / 7 - 1) * math.log(6 / 7) + (1 / 7 - 1e-4) * math.log(1 / 7 / 1e-4)
+EXPECTED = {
+    "stream_validate_requests": (
+        ["request_id", "status", "array_join(errors, ',')"],
+        {(1, "accepted", ""), (2, "rejected", "body"), (3, "rejected", "age"), (4, "accepted", "")},
+    ),
+    "stream_score_requests": (
+        ["request_id", "default_probability", "decision", "expected_label_date"],
+        {(1, 0.1192, "APPROVED", "2027-01-18"), (4, 0.1192, "APPROVED", "2020-03-31")},
+    ),
+    "stream_log_dedup": (["prediction_id"], {("logged",), ("gap",), ("early",), ("new",)}),
+    "stream_decision_windows": (
+        ["string(window_end)", "decision", "prediction_count", "round(mean_probability, 9)"],
+        {
+            ("2025-09-01 11:00:00", "APPROVED", 2, 0.2),
+            ("2026-03-01 11:00:00", "APPROVED", 4, 0.5375),
+            ("2026-03-01 11:00:00", None, 1, None),
+        },
+    ),
+    "stream_drift_monitor": (
+        ["feature", "current_rows", "psi", "alert"],
+        {("gender", 7, 0.0, False), ("channel", 7, round(CHANNEL_PSI, 4), False)},
+    ),
+    "stream_label_join": (
+        ["outcome_id", "actual_target", "latency_days"],
+        {(2, 0, 92), (3, 0, 91), (4, 0, 92), (5, 1, 120), (8, 1, 92)},
+    ),
+    "stream_outcome_upsert": (
+        ["prediction_id", "outcome_id", "actual_target", "day(first_received_at)"],
+        {("early", 6, 1, 1), ("gap", 2, 0, 1), ("logged", 8, 1, 1), ("new", 9, 1, 16)},
+    ),
+    "stream_delayed_performance": (
+        ["model_version", "true_negative", "false_positive", "false_negative", "true_positive"],
+        {("v1", 0, 0, 1, 0), (None, 0, 0, 0, 1)},
+    ),
+}
+
+
+def stop_at(patch, result, after_storing):
+    """Fail just before or just after a batch of the result becomes visible."""
+    write_lines, write_events = Location.write_lines, EventTable._write
+
+    def stopping(is_result, store):
+        if after_storing or not is_result:
+            store()
+        if is_result:
+            raise OSError("stopped on purpose")
+
+    def mark(location, lines):
+        is_marker = f"/{result}/" in location.path and "_FINISHED" in location.path
+        stopping(is_marker, lambda: write_lines(location, lines))
+
+    def append(table, events):
+        stopping(table.root.path.endswith(f"/{result}"), lambda: write_events(table, events))
+
+    patch.setattr(Location, "write_lines", mark)
+    patch.setattr(EventTable, "_write", append)
+
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_stopped_around_a_publication_loses_and_repeats_nothing(
@@ -63,26 +130,77 @@ def test_a_stream_stopped_around_a_publication_loses_and_repeats_nothing(
     tables = source(loans=random_loans(200), **registry())
     if "prediction_log" not in streamed:
         source(prediction_log=[row for part in DELIVERIES for row in part["prediction_log"]])
-    write_lines = Location.write_lines
 
     def run():
         return JOBS[name](spark, tables, output, files_per_batch=1)
 
-    for delivery, after_marking in zip(DELIVERIES, (None, False, True), strict=True):
+    for delivery, after_storing in zip(DELIVERIES, (None, False, True), strict=True):
         source(**{table: delivery[table] for table in streamed})
-        if after_marking is None:
+        if after_storing is None:
             run()
             continue
-
-        def stop_at_marker(location, lines, after_marking=after_marking):
-            is_marker = f"/{result}/" in location.path and "_FINISHED" in location.path
-            if after_marking or not is_marker:
-                write_lines(location, lines)
-            if is_marker:
-                raise OSError("stopped on purpose")
-
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-            patch.setattr(Location, "write_lines", stop_at_marker)
+            stop_at(patch, result, after_storing)
             run()
 
-    assert_same_rows(run().toArrow(), run_sql(statements()[name], tables))
+    final = run()
+    assert_same_rows(final.toArrow(), run_sql(statements()[name], tables))
+    columns, expected = EXPECTED[name]
+    found = set(map(tuple, final.selectExpr(*columns).collect()))
+    assert found == expected or (name == "stream_drift_monitor" and found > expected)
+
+
+def test_newly_logged_predictions_count_without_old_reports_being_read_again(spark, source, output):
+    tables = source(prediction_log=[prediction("a", 0.1)], loan_outcomes=[outcome(1, "b", 120)])
+    assert JOBS["stream_delayed_performance"](spark, tables, output).isEmpty()
+    Path(tables, "loan_outcomes.parquet/0.parquet").write_text("deliberately corrupted")
+    source(prediction_log=[prediction("b", 0.9)] * 2, loan_outcomes=[outcome(2, "a", 0)])
+    counts = JOBS["stream_delayed_performance"](spark, tables, output).first()
+    assert counts[:5] == ("v1", 1, 0, 0, 1)
+
+
+def test_the_monitoring_streams_follow_the_log_that_scoring_writes(spark, source, output):
+    report = outcome(1, "request:1", 95, "2027-01-20T00:00:00")
+    tables = source(loans=random_loans(200), loan_outcomes=[report], **registry())
+    source(application_requests=[request(1), request(2, None), request(3), request(1)])
+    JOBS["stream_score_requests"](spark, tables, output)
+
+    def first_row(name):
+        return JOBS[name](spark, f"{output},{tables}", output).first()
+
+    assert first_row("stream_decision_windows")[2:5] == ("APPROVED", 2, 1.0)
+    assert first_row("stream_drift_monitor").current_rows == 2
+    assert tuple(first_row("stream_label_join")) == (1, "request:1", 0.1192, 95, 1, 92)
+
+
+def test_live_monitors_take_up_new_predictions_without_a_restart(spark, source, output, configure):
+    configure("spark.sql.shuffle.partitions", "2")
+    tables = source(loans=random_loans(200), **DELIVERIES[0], **registry())
+
+    def wait_for_drift_over(rows, running):
+        reports, deadline = Output(workspace(spark, output) / "live_drift"), time.monotonic() + 180
+        while not reports.newest() or (reports.latest() / "report").read_table().first()[1] < rows:
+            assert not running.done() and time.monotonic() < deadline, running.result(0)
+            time.sleep(0.5)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(live_scoring_and_monitoring, spark, tables, output, None, "1 second")
+        try:
+            wait_for_drift_over(4, running)
+            source(application_requests=[request(1), request(5, has_existing_loan="Yes")])
+            wait_for_drift_over(5, running)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+    source(loan_outcomes=[outcome(20, "request:5", 100, "2027-01-20T00:00:00")])
+    overview = live_scoring_and_monitoring(spark, tables, output)
+    found = {row[:2]: row[2:4] for row in overview.collect()}
+    assert {found.pop(("drift", feature))[0] for feature in FEATURES} == {5}
+    assert found == {
+        ("decisions", "APPROVED"): (3, 0.6),
+        ("decisions", "HIGH_RISK_MANUAL_REVIEW"): (1, 0.2),
+        ("decisions", None): (1, 0.2),
+        ("labels", "paired"): (2, 0.5),
+    }
+    assert read_table(spark, f"{output},{tables}", "prediction_log").count() == 5

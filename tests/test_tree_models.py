@@ -147,10 +147,14 @@ def test_without_pending_loans_the_newest_hundred_are_scored(spark, source):
     assert set(keyed(scored, "loan_account_no")) == {"Z", *[f"A{at:03d}" for at in range(99)]}
 
 
-def test_a_trial_run_takes_the_first_pending_accounts(spark, source):
+def test_a_trial_run_takes_the_first_pending_accounts_and_never_becomes_the_latest_scores(
+    spark, source, output
+):
     tables = source(loans=[loan("A"), *map(pending_loan, ["D", None, "B", "C"])], **registry())
-    scored = scoring.batch_score_pending_loans(spark, tables, max_rows=2)
+    scoring.batch_score_pending_loans(spark, tables, output)
+    scored = scoring.batch_score_pending_loans(spark, tables, output, max_rows=2)
     assert set(keyed(scored, "loan_account_no")) == {"B", "C"}
+    assert scoring.latest_batch_scores(spark, output).count() == 4
 
 
 def test_a_stopped_run_leaves_the_previous_scores_whole(spark, source, output, monkeypatch):
