@@ -91,7 +91,8 @@ def test_byte_level_ids_decode_to_the_very_text(spark):
     file = tokenizer_file(PACKING_TOKENIZER)
     decoded = bpe.decode(bpe.encode(table(spark, odd_rows()), file), file)
     assert bag(decoded) == Counter((doc_id, text or "") for doc_id, text in odd_rows())
-    odd_ids = table(spark, [(1, None), (2, [64, None, 10**6, 65])], "doc_id int, token_ids array<int>")
+    rows = [(1, None), (2, [64, None, 10**6, 65])]
+    odd_ids = table(spark, rows, "doc_id int, token_ids array<int>")
     assert dict(bpe.decode(odd_ids, file).collect()) == {1: "", 2: "ab"}
 
 

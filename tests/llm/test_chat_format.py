@@ -53,7 +53,8 @@ def test_calls_follow_their_dependencies_and_results_their_calls(spark):
     (found,) = formatted(
         spark,
         [
-            *(says(0, "hi"), says(0, 'be "brief"', "system"), answers(0, "c", "C"), asks(1, *calls)),
+            *(says(0, "hi"), says(0, 'be "brief"', "system"), answers(0, "c", "C")),
+            asks(1, *calls),
             *(says(2, "well?"), answers(3, "b", "B"), answers(9, "a", "A"), says(2, "well?")),
         ],
     )
@@ -74,7 +75,7 @@ def test_calls_follow_their_dependencies_and_results_their_calls(spark):
 
 
 def test_every_problem_is_named_and_no_message_dropped(spark):
-    done = answers(5, "a")
+    done, other_done = answers(5, "a"), answers(6, "b")
     cases = [
         ([], [asks(0, call("b")), answers(1, "b"), asks(2, call("a", "b")), done]),
         (["unanswered_call"], [asks(0, call("a"))]),
@@ -86,9 +87,9 @@ def test_every_problem_is_named_and_no_message_dropped(spark):
         (["malformed_arguments"], [asks(0, call("a", arguments='{"to": ')), done]),
         (["malformed_arguments"], [asks(0, call("a", arguments=None), None), done]),
         (["invalid_arguments"], [asks(0, call("a", name="route")), done]),
-        (["dependency_cycle"], [asks(0, call("a", "b"), call("b", "a")), done, answers(6, "b")]),
+        (["dependency_cycle"], [asks(0, call("a", "b"), call("b", "a")), done, other_done]),
         (["unmet_dependency"], [asks(0, call("a", "nowhere")), done]),
-        (["unmet_dependency"], [asks(0, call("a", "b")), asks(1, call("b")), done, answers(6, "b")]),
+        (["unmet_dependency"], [asks(0, call("a", "b")), asks(1, call("b")), done, other_done]),
         (["orphan_result", "unanswered_call"], [asks(0, call(None)), answers(1, None)]),
         (["missing_field", "unknown_role"], [says(None, None, None), says(0, "long " * 200_000)]),
     ]
@@ -135,6 +136,7 @@ def test_plain_conversations_keep_their_turns_and_run_no_python(spark, small_tab
     linked = link_messages(turns, TOOLS)
     linked.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
-    found = [(r.conv_id, r.position, r.role, json.loads(r.json)["content"]) for r in linked.collect()]
+    rows = linked.select("conv_id", "position", "role", "json").collect()
+    found = [(*place, json.loads(message)["content"]) for *place, message in rows]
     assert sorted(found) == sorted(map(tuple, turns.collect()))
     assert format_conversations(turns.where("false"), TOOLS).collect() == []

@@ -15,8 +15,8 @@ LABELLED = "lang string, text string"
 
 def test_held_out_documents_are_recognised_without_their_labels(spark, data_dir, tmp_path):
     docs = spark.read.parquet(str(data_dir / "sf0.01" / "documents.parquet"))
-    truth, report = dict(docs[["doc_id", "lang"]].collect()), language_report(spark, data_dir / "sf0.01")
-    rows = report.collect()
+    report = language_report(spark, data_dir / "sf0.01")
+    truth, rows = dict(docs[["doc_id", "lang"]].collect()), report.collect()
     held_out = [row for row in rows if row.held_out]
     assert {row.doc_id for row in held_out} == {n for n in truth if zlib.crc32(b"%d" % n) % 4 == 2}
     assert sum(row.lang_pred == truth[row.doc_id] for row in held_out) >= 0.98 * len(held_out)

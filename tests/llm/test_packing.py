@@ -1,7 +1,7 @@
 """Packing as an exact round trip, and its plan against the conditions for an optimum."""
 
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -89,7 +89,8 @@ def test_sequences_are_padded_except_at_a_power_of_two(spark):
         return sequence, offset, len(ids), np.array(ids, "<u4").tobytes()
 
     rows = [piece(0, 2, 7), piece(0, 0, 5, 6), piece(1, 0, 1, 2, 3, 4)]
-    pieces = spark.createDataFrame(rows, "sequence_id int, offset int, length int, token_ids binary")
+    columns = "sequence_id int, offset int, length int, token_ids binary"
+    pieces = spark.createDataFrame(rows, columns)
     found = [
         (row.piece_lengths, np.frombuffer(row.token_ids, "<u4").tolist())
         for row in sorted(sequences(pieces, window=8, pad_id=9).collect())

@@ -39,9 +39,8 @@ def test_the_sample_corpus_is_packed_without_junk_or_copies(spark, small_tables)
     packed = corpus_pipeline.run(spark, small_tables).where("start = 0").select("doc_id")
     docs = spark.read.parquet(f"{small_tables}/documents.parquet")
     assert 0.6 * docs.count() < packed.count() == len(bag(docs.join(packed, "doc_id"), "text"))
-    assert queries.repetition_report(spark, small_tables).join(packed, "doc_id").where(
-        "NOT kept"
-    ).isEmpty()
+    junk = queries.repetition_report(spark, small_tables).where("NOT kept")
+    assert junk.join(packed, "doc_id").isEmpty()
 
 
 @pytest.mark.parametrize(

@@ -14,13 +14,15 @@ def brute_force(doc_id, text):
     def in_repeats(size, first_too):
         grams = [tuple(words[at : at + size]) for at in range(len(words) - size + 1)]
         counts, first = Counter(grams), {gram: at for at, gram in reversed(list(enumerate(grams)))}
-        starts = [at for at, g in enumerate(grams) if counts[g] > 1 and (first_too or at > first[g])]
+        starts = [at for at, gram in enumerate(grams) if counts[gram] > 1]
+        starts = [at for at in starts if first_too or at > first[grams[at]]]
         return {at + step for at in starts for step in range(size)}
 
     chars, repeated = sum(map(len, words)), len(in_repeats(5, True))
     again = [line for at, line in enumerate(lines) if line in lines[:at]]
     return (
-        *(doc_id, len(words), chars, sum(c in "#*$%&|<>" for c in text or ""), len(again), repeated),
+        *(doc_id, len(words), chars, sum(map((text or "").count, "#*$%&|<>"))),
+        *(len(again), repeated),
         len(words) < 10 or 100 * repeated > 20 * len(words),
         sum(map(len, again)) / max(sum(map(len, lines)), 1),
         *[sum(len(words[at]) for at in in_repeats(n, False)) / max(chars, 1) for n in NGRAM_LIMITS],

@@ -30,8 +30,8 @@ def classified(spark, rows):
 
 def hierarchy_of(spark, rows):
     paths = spark.createDataFrame(rows, SITES).withColumn("own", F.col("text").cast("double"))
-    sums = [F.count("*").alias("count"), F.sum("own").alias("total"), F.var_pop("own").alias("spread")]
-    return fit_hierarchy(paths.groupBy("host", "path").agg(*sums))
+    sums = paths.groupBy("host", "path").agg(F.count("*"), F.sum("own"), F.var_pop("own"))
+    return fit_hierarchy(sums.toDF("host", "path", "count", "total", "spread"))
 
 
 def random_sites(hosts):
@@ -71,7 +71,8 @@ def test_a_posterior_is_the_best_linear_prediction_from_all_other_documents(spar
         weights = np.linalg.solve(covariance[others][:, others], own[others] - model.mean)
         prior = model.mean + shared[at, others] @ weights
         odds = own[at] / (1 - own[at]) * prior / (1 - prior)
-        assert (found[at].path_posterior, found[at].score) == pytest.approx((prior, odds / (1 + odds)))
+        assert found[at].path_posterior == pytest.approx(prior)
+        assert found[at].score == pytest.approx(odds / (1 + odds))
 
 
 def test_sites_settle_doubtful_documents_and_sparse_sites_count_less(spark):
