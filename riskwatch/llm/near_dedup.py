@@ -8,7 +8,8 @@
    candidate pair meets in some cell, and a text travels once per cell, not once per pair.
 4. Hubs are compared with their cells. That connects nearly all of a group in linear work.
 5. The strays, still outside their cell's main group, are compared with the rest of the cell,
-   unless they have too many shingles of their own to be linked with anything there.
+   unless they have too many shingles of their own to be linked with anything there. They take
+   their turns in growing waves, since a few of them often connect all the others.
 
 Comparisons run in tiles of bounded size (``bottom_k.link_tile``): list overlaps give candidates,
 the union sketch's estimate filters them, and the exact Jaccard similarity decides. No list or cell
@@ -28,6 +29,7 @@ from riskwatch.llm.components import component_roots
 from riskwatch.llm.tables import ids_and_texts, keep_rows, lookup, stored, whole_text
 
 _SKETCH = "n_shingles long, set_key binary, sketch array<long>"
+_WAVE_GROWTH = 8
 
 
 def near_duplicates(
@@ -127,13 +129,20 @@ def _cells(postings: DataFrame) -> DataFrame:
 def _roots(cells: DataFrame, candidates: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     is_hub = F.col("node") == F.col("hub")
     unlinked = cells.withColumns({"label": F.col("node"), "is_probe": is_hub})
-    roots = component_roots(_links(unlinked, candidates, settings))
+    roots = component_roots(_links(_tiled(unlinked, 1, settings), candidates, settings))
 
-    open_cells = _with_strays(_labelled(cells.where(~is_hub), roots))
-    if open_cells.isEmpty():
+    members, wave = _with_strays(_labelled(cells.where(~is_hub), roots)), 1
+    if members.isEmpty():
         return roots
-    links = _links(_linkable(open_cells, candidates, settings), candidates, settings)
-    return component_roots(links.unionByName(roots.toDF("left", "right")))
+    members = _linkable(members, candidates, settings)
+    while True:
+        tiled = _tiled(members, wave, settings)
+        links = _links(tiled, candidates, settings)
+        roots = component_roots(links.unionByName(roots.toDF("left", "right")))
+        waiting = tiled.where(F.col("has_more") & ~F.col("is_probe")).select(*cells.columns)
+        if waiting.count() == 0:
+            return roots
+        members, wave = _with_strays(_labelled(waiting, roots)), wave * _WAVE_GROWTH
 
 
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -185,25 +194,40 @@ def _linkable(
     )
 
 
-def _links(members: DataFrame, candidates: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
-    """Compare each cell's probes with all its members, one block of each at a time."""
-    weight = F.col("n_shingles") + 2 * settings.sketch_size
+def _tiled(members: DataFrame, wave: int, settings: NearDuplicateSettings) -> DataFrame:
+    """Lay each cell out as a grid: a block of members per ``row``, one of probes per ``column``.
+
+    Only the first ``wave`` blocks of probes take part; ``has_more`` marks cells with others.
+    """
+    weight = F.least(F.col("n_shingles") + 2 * settings.sketch_size, F.lit(settings.block_shingles))
     block_counts = members.groupBy("hub").agg(
         F.ceil(F.sum(F.when(F.col("is_probe"), weight)) / settings.block_shingles).alias("across"),
-        F.ceil(F.sum(weight) / settings.block_shingles).alias("down"),
+        F.ceil(F.sum(weight) / settings.block_shingles).alias("rows"),
         F.count("*").alias("n"),
     )
     sized = lookup(members, block_counts.where((F.col("n") > 1) & (F.col("across") > 0)), "hub")
+    draw = F.xxhash64("node", F.lit(wave))
+    return sized.withColumns(
+        {
+            "row": F.pmod(draw, "rows"),
+            "column": F.pmod(draw, "across"),
+            "columns": F.least("across", F.lit(wave)),
+            "is_probe": F.col("is_probe") & (F.pmod(draw, "across") < wave),
+            "has_more": F.col("across") > wave,
+        }
+    )
+
 
-    across, down = F.col("across"), F.col("down")
-    own_row, own_column = F.pmod(F.xxhash64("node"), down), F.pmod(F.xxhash64("node"), across)
-    as_member = F.sequence(own_row * across, (own_row + 1) * across - 1)
-    as_probe = F.sequence(own_column, down * across - 1, across)
-    tiles = F.when(F.col("is_probe"), F.array_union(as_member, as_probe)).otherwise(as_member)
-    probes_here = F.col("is_probe") & (F.col("tile") % across == own_column)
+def _links(tiled: DataFrame, candidates: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Send each text to the tiles of its row, a probe also to those of its column, and compare."""
+    row, column, rows, columns = map(F.col, ("row", "column", "rows", "columns"))
+    in_row = F.sequence(row * columns, (row + 1) * columns - 1)
+    in_column = F.sequence(column, rows * columns - 1, columns)
+    tiles = F.when(F.col("is_probe"), F.array_union(in_row, in_column)).otherwise(in_row)
+    probes_here = F.col("is_probe") & (F.col("tile") % columns == column)
     return (
-        sized.join(candidates.select("node", "text"), "node")
-        .withColumn("tile", F.explode(tiles))
+        tiled.withColumn("tile", F.explode(tiles))
+        .join(candidates.select("node", "text"), "node")
         .select("hub", "tile", "label", probes_here.alias("is_probe"), "text")
         .groupBy("hub", "tile")
         .applyInArrow(lambda tile: link_tile(settings, tile), "left long, right long")

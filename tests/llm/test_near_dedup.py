@@ -86,21 +86,34 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert bag(kept, "doc_id") == Counter((first_id(rows, group),) for group in groups)
 
 
-def test_neither_a_huge_group_nor_a_common_template_is_compared_pair_by_pair(spark, monkeypatch):
+@pytest.fixture
+def probes(monkeypatch):
+    """How many texts were compared with a whole cell, wave by wave."""
+    links, counts = near_dedup._links, []
+
+    def counting(tiled, *others):
+        counts.append(tiled.where("is_probe").count())
+        return links(tiled, *others)
+
+    monkeypatch.setattr(near_dedup, "_links", counting)
+    return counts
+
+
+def test_neither_a_huge_group_nor_a_common_template_is_compared_pair_by_pair(spark, probes):
     draw, original, template = random.Random(2), random_words(200, 1), random_text(100, 2)
     texts = [" ".join(edited(original, 2, draw)) for _ in range(400)]
     texts += [f"{template} {random_text(22, seed, 10**9)}" for seed in range(400)]
-    links, probes = near_dedup._links, []
-
-    def counting_probes(members, *others):
-        probes.append(members.where("is_probe").count())
-        return links(members, *others)
-
-    monkeypatch.setattr(near_dedup, "_links", counting_probes)
     assert near_duplicates(table(spark, list(enumerate(texts)))).where("kept").count() == 401
     assert sum(probes) < 200
 
 
+def test_a_loosely_knit_group_is_connected_by_a_first_wave_of_strays(spark, probes):
+    ring = random_words(400, 1) * 2
+    rows = [(start, " ".join(ring[start : start + 300])) for start in range(400)]
+    found = near_duplicates(table(spark, rows), NearDuplicateSettings(block_shingles=8000))
+    assert set(bag(found, "component_id")) == {(0,)} and sum(probes) < len(rows)
+
+
 def test_sketches_need_less_overlap_the_rarer_a_miss_must_be():
     overlaps = [NearDuplicateSettings(miss_probability=p).least_overlap() for p in (0.5, 1e-7, 0)]
     assert overlaps == [48, 29, 1]
