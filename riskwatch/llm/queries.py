@@ -1,5 +1,7 @@
 """Each operator applied to a whole table of a source folder, with bulky outputs as digests."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ ENCODING_TOKENIZER = "word_bpe_49k.json"
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 
 
+def statement(query: str) -> str:
+    """The DuckDB SQL that states the result of the named query, if ``sql/`` has it."""
+    return (Path(__file__).parent / "sql" / f"{query}.sql").read_text(encoding="utf-8")
+
+
 def secret_report(spark: SparkSession, source: str) -> DataFrame:
     """Per document its secrets: counts and a digest of the base kinds, and all ``spans``."""
     kinds = [rule.kind for rule in BASE_RULES]
