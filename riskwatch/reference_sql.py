@@ -18,8 +18,8 @@ def _read(pattern: str) -> dict[str, str]:
 
 def statements() -> dict[str, str]:
     """Each job's statement by name, with everything it uses as common table expressions."""
-    jobs = _read("*/sql/*.sql")
-    texts = jobs | _read("*/sql/shared/*.sql")
+    jobs = _read("plans/sql/*.sql") | _read("streaming/sql/*.sql")
+    texts = jobs | _read("plans/sql/shared/*.sql")
 
     def definitions(text: str) -> dict[str, str]:
         found = {}
