@@ -1,5 +1,7 @@
 """Session settings, and the shared folder in which jobs cut their lineage."""
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
@@ -35,7 +37,8 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave the setting unset; it then gets a temporary folder.
+    Only a local session may leave the setting unset; it then gets a new temporary folder, which
+    lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -43,6 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RiskwatchError("Set spark.checkpoint.dir to a folder shared by the cluster.")
         folder = tempfile.mkdtemp(prefix="riskwatch-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

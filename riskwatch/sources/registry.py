@@ -1,4 +1,4 @@
-"""The model registry as four tables. Jobs never change it in place but publish a changed copy."""
+"""The model registry as tables. Jobs never change it in place but publish a changed copy."""
 
 from __future__ import annotations
 
@@ -18,21 +18,22 @@ from riskwatch.session import run_time, small_table
 from riskwatch.sources.storage import Location, Output
 from riskwatch.sources.tables import folder_with
 
-_TABLES = ("model_versions", "run_metrics", "model_trees", "training_runs")
+_NAMES = ("model_versions", "run_metrics", "model_trees", "training_runs")
+_TABLES = {name: TABLES[name] for name in _NAMES} | {"origin": {"digest": "string"}}
 
 
 @dataclass(frozen=True)
 class Registry:
     """Registered model versions, their trees, and the metrics and records of their training runs.
 
-    A workspace's copy remembers as its ``origin`` the state of the source that it builds on.
+    A workspace's copy remembers as its ``origin`` a digest of the source that it builds on.
     """
 
     model_versions: DataFrame
     run_metrics: DataFrame
     model_trees: DataFrame
     training_runs: DataFrame
-    origin: str | None = None
+    origin: DataFrame
 
     @classmethod
     def read(cls, spark: SparkSession, source: str) -> Registry:
@@ -45,11 +46,10 @@ class Registry:
         def table(name: str) -> DataFrame:
             location = folder / f"{name}.parquet"
             if not location.exists():
-                return small_table(spark, [], TABLES[name])
-            return spark.read.schema(ddl(TABLES[name])).parquet(location.path)
+                return small_table(spark, [], _TABLES[name])
+            return spark.read.schema(ddl(_TABLES[name])).parquet(location.path)
 
-        origin = folder / "origin.json"
-        return cls(*map(table, _TABLES), origin.read_json() if origin.exists() else None)
+        return cls(*map(table, _TABLES))
 
     @classmethod
     def current(
@@ -70,7 +70,7 @@ class Registry:
                 raise
             return kept
         origin = given._digest()
-        if kept and (chosen or kept.origin == origin):
+        if kept and (chosen or kept.origin.first() == origin.first()):
             return replace(kept, origin=origin)
         if kept:
             own = kept.model_versions.select("run_id").subtract(given.model_versions[["run_id"]])
@@ -81,17 +81,16 @@ class Registry:
                 )
         return replace(given, origin=origin)
 
-    def _digest(self) -> str:
+    def _digest(self) -> DataFrame:
         """Changes with any version, stage or metric, but not with the files they are stored in."""
         row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38, 0)").alias("hash")
         hashes = self.model_versions.select(row_hash).union(self.run_metrics.select(row_hash))
-        return str(hashes.agg(F.sum("hash")).first()[0])
+        return hashes.agg(F.sum("hash").cast("string").alias("digest"))
 
     def write(self, folder: Location) -> None:
         """Write all tables, laid out so that the folder can be read as a registry."""
         for name in _TABLES:
             (folder / f"{name}.parquet").write_table(getattr(self, name))
-        (folder / "origin.json").write_json(self.origin)
 
     def holds(self, run_id: str) -> bool:
         """Whether some version comes from this training run."""
