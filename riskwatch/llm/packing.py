@@ -29,7 +29,7 @@ from riskwatch.session import small_table
 ID_BYTES = 4
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, rank long, token_ids binary"
-_SLOTS = dict.fromkeys(("length", "first_rank", "repeats", "first_position", "stride"), "bigint")
+_SLOTS = ("length", "first_rank", "end_rank", "abreast", "first_position", "stride")
 
 
 @dataclass(frozen=True)
@@ -65,14 +65,17 @@ def pack(
     histogram = np.zeros(window + 1, np.int64)
     for length, count in counts.groupBy("length").sum("count").collect():
         histogram[length] = count
-    slots = small_table(spark, _slots(plan_patterns(histogram), settings), _SLOTS)
+    records = _slots(plan_patterns(histogram), settings)
+    slots = small_table(spark, records, dict.fromkeys(_SLOTS, "bigint"))
 
-    repeat = F.col("rank") - F.col("first_rank")
+    repeat = F.expr("(rank - first_rank) div abreast")
+    beside = F.expr("(rank - first_rank) % abreast")
+    position = F.col("first_position") + repeat * F.col("stride") + beside * F.col("length")
     placed = (
         _ranked_by_length(pieces, counts, window)
         .join(F.broadcast(slots), "length")
-        .where((repeat >= 0) & (repeat < F.col("repeats")))
-        .withColumn("position", F.col("first_position") + repeat * F.col("stride"))
+        .where("rank >= first_rank AND rank < end_rank")
+        .withColumn("position", position)
     )
     return _cut_at_windows(placed, window)
 
@@ -137,17 +140,20 @@ def _cut_into_pieces(
 
 
 def _ranked_by_length(pieces: DataFrame, counts: DataFrame, window: int) -> DataFrame:
-    """Whole windows need one number per task, which is broadcast; only tails are shuffled."""
+    """Whole windows are looked up apart: one number per task is few enough to spare a shuffle."""
     up_to_task = F.sum("count").over(Window.partitionBy("length").orderBy("task"))
     earlier = counts.select("length", "task", (up_to_task - F.col("count")).alias("earlier"))
     is_whole, keys = F.col("length") == window, ["length", "task"]
-    wholes = pieces.where(is_whole).join(F.broadcast(earlier.where(is_whole)), keys)
+    wholes = lookup(pieces.where(is_whole), earlier.where(is_whole), keys)
     tails = pieces.where(~is_whole).join(earlier, keys)
     return wholes.unionByName(tails).withColumn("rank", F.col("rank") + F.col("earlier"))
 
 
 def _slots(patterns: Sequence[Pattern], settings: PackingSettings) -> Iterator[dict[str, int]]:
-    """For each place in a pattern: the ranks that go there, and their positions among all ids."""
+    """For each length of each pattern: the ranks that go there, and where they lie among all ids.
+
+    So many pieces lie ``abreast`` in one repeat of the pattern, and repeats are a ``stride`` apart.
+    """
 
     def stride(pattern: Pattern) -> int:
         filled = sum(pattern.lengths)
@@ -155,11 +161,12 @@ def _slots(patterns: Sequence[Pattern], settings: PackingSettings) -> Iterator[d
 
     position, used = 0, Counter()
     for pattern in sorted(patterns, key=stride, reverse=True):
-        step, offsets = stride(pattern), offsets_of(pattern.lengths).tolist()
-        for length, offset in zip(pattern.lengths, offsets, strict=False):
-            values = (length, used[length], pattern.repeats, position + offset, step)
+        step, start = stride(pattern), position
+        for length, abreast in Counter(pattern.lengths).items():
+            end_rank = used[length] + abreast * pattern.repeats
+            values = (length, used[length], end_rank, abreast, start, step)
             yield dict(zip(_SLOTS, values, strict=True))
-            used[length] += pattern.repeats
+            used[length], start = end_rank, start + abreast * length
         position += step * pattern.repeats
 
 
