@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskwatch.llm.tables import doc_id, lookup, whole_text
+from riskwatch.llm.tables import doc_id, ids_and_texts, lookup, whole_text
 from riskwatch.llm.trigram_queries import ANY_TEXT, trigram_query
 
 
@@ -61,7 +61,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Data
     rules. A null or empty text has none. Each input row gets one result, whether its id is null or
     repeated; other columns are left out.
     """
-    return _with_spans(docs.select(doc_id(), whole_text()), rules).select("doc_id", "spans")
+    return _with_spans(ids_and_texts(docs), rules).select("doc_id", "spans")
 
 
 def redact_secrets(
@@ -72,7 +72,7 @@ def redact_secrets(
     Where a text changes, ``n_chars`` follows, if there is such a column. Rows without a secret,
     those with a null text among them, stay as they are.
     """
-    scanned = _with_spans(docs.select(F.struct("*").alias("row"), whole_text()), rules)
+    scanned = _with_spans(docs.select(F.struct("*").alias("row"), doc_id(), whole_text()), rules)
     redacted = F.when(F.size("spans") > 0, _redacted(F.col("text"), F.col("spans"), placeholder))
     row = F.col("row").withField("text", F.coalesce("redacted", "row.text"))
     if "n_chars" in docs.columns:
@@ -82,16 +82,16 @@ def redact_secrets(
 
 
 def trigram_postings(rows: DataFrame, trigrams: Collection[str]) -> DataFrame:
-    """The inverted index: a ``trigram`` and a ``text_key`` for each text that contains it."""
-    folded = rows.select("text_key", F.lower("text").alias("folded"))
+    """The inverted index: a ``trigram`` and a ``doc_key`` for each document that has it."""
+    folded = rows.select("doc_key", F.lower("text").alias("folded"))
     present = [F.when(F.col("folded").contains(trigram), trigram) for trigram in sorted(trigrams)]
     listed = F.explode(F.array(*present).cast("array<string>")).alias("trigram")
-    return folded.select(listed, "text_key").dropna()
+    return folded.select(listed, "doc_key").dropna()
 
 
 def _with_spans(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Copies share their postings. Texts whose keys collide only gain candidate rules."""
-    rows = rows.withColumn("text_key", F.xxhash64("text"))
+    """With the id in the key, copies spread over tasks. Colliding keys only add candidates."""
+    rows = rows.withColumn("doc_key", F.xxhash64("doc_id", "text"))
     queries = {number: trigram_query(rule.pattern) for number, rule in enumerate(rules)}
     indexed = {number: query for number, query in queries.items() if query != ANY_TEXT}
     if indexed:
@@ -99,12 +99,12 @@ def _with_spans(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         met = [F.when(query.holds_for(F.col("found")), number) for number, query in indexed.items()]
         candidates = (
             trigram_postings(rows, trigrams)
-            .groupBy("text_key")
+            .groupBy("doc_key")
             .agg(F.collect_set("trigram").alias("found"))
-            .select("text_key", F.array_compact(F.array(*met)).alias("rules"))
+            .select("doc_key", F.array_compact(F.array(*met)).alias("rules"))
             .where(F.size("rules") > 0)
         )
-        rows = lookup(rows, candidates, "text_key", "left")
+        rows = lookup(rows, candidates, "doc_key", "left")
 
     def verified(number: int, rule: Rule) -> Column:
         is_candidate = F.array_contains("rules", number) if number in indexed else F.lit(True)

@@ -10,7 +10,7 @@ PROSE = "the quick brown fox jumps over one lazy dog while seven bright birds wa
 # Names that the operators use for columns of their own.
 CLASHING_COLUMNS = (
     *("kept", "keep_id", "n_words", "count", "row", "rows", "key", "digest", "label", "node"),
-    *("spans", "rules", "text_key", "start", "length", "rank", "task", "score", "size", "a.b"),
+    *("spans", "rules", "doc_key", "start", "length", "rank", "task", "score", "size", "a.b"),
 )
 
 
