@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from riskwatch.llm.batches import SLICE_BYTES, byte_strings, offsets_of, per_worker, ranges, sliced
 from riskwatch.llm.chunks import ChunkEncoder, read_tokenizer
 from riskwatch.llm.packing_plan import Pattern, plan_patterns
-from riskwatch.llm.tables import ids_and_texts, stored
+from riskwatch.llm.tables import ids_and_texts, lookup, stored
 from riskwatch.session import small_table
 
 ID_BYTES = 4
