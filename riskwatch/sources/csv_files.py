@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskwatch.errors import MalformedInputError
 from riskwatch.functions.values import whole_number
+from riskwatch.operators.joins import as_lookup
 from riskwatch.session import materialize
 from riskwatch.sources.storage import Location
 
@@ -77,14 +78,14 @@ def _column_names(location: Location, splits: DataFrame) -> list[str]:
 
 
 def _records(location: Location, splits: DataFrame) -> DataFrame:
-    """Every ``record`` but headers and empty lines. One row per input split is broadcast."""
+    """Every ``record`` but headers and empty lines."""
     is_plain = (F.col("odd_lines") == 0) & (F.col("odd_before") % 2 == 0)
-    whole = _lines(location).join(F.broadcast(splits.where(is_plain)), _SPLIT)
+    whole = _lines(location).join(as_lookup(splits.where(is_plain)), _SPLIT)
     whole = whole.select("line", "header")
 
     if not splits.where(~is_plain).isEmpty():
         in_order = Window.partitionBy(*_SPLIT).orderBy("line_no")
-        lines = _numbered(_lines(location)).join(F.broadcast(splits.where(~is_plain)), _SPLIT)
+        lines = _numbered(_lines(location)).join(as_lookup(splits.where(~is_plain)), _SPLIT)
         before = F.col("odd_before") + F.sum(_is_odd()).over(in_order) - _is_odd()
         lines = lines.withColumn("odd_before", before)
         is_part = (_is_odd() == 1) | (F.col("odd_before") % 2 == 1)
