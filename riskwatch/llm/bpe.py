@@ -15,10 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from riskwatch.llm.batches import map_texts, offsets_of, per_worker
-from riskwatch.llm.chunks import ChunkEncoder, read_tokenizer
+from riskwatch.llm.chunks import ChunkEncoder, read_tokenizer, token_bytes
 from riskwatch.llm.merges import MergeTable
 from riskwatch.llm.tables import doc_id, ids_and_texts
 
@@ -101,7 +101,7 @@ class Codec:
         tokens = definition["model"]["vocab"] | self._special
         self._is_byte_level = definition["decoder"] is not None
         self._known_ids = pa.array(tokens.values(), pa.int64())
-        self._pieces = _token_bytes(list(tokens)) if self._is_byte_level else pa.array(list(tokens))
+        self._pieces = pa.array(token_bytes(tokens) if self._is_byte_level else list(tokens))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
@@ -134,16 +134,3 @@ class Codec:
             else:
                 parts += [word for word, _ in self._split(self._normalise(piece))]
         return parts
-
-
-def _token_bytes(tokens: list[str]) -> pa.Array:
-    """Printable bytes stand for themselves, the others for the characters from U+0100 on."""
-    alphabet = set(pre_tokenizers.ByteLevel.alphabet())
-    unprintable = [byte for byte in range(256) if chr(byte) not in alphabet]
-    restore = dict(enumerate(unprintable, 256))
-
-    def spelt(token: str) -> bytes:
-        is_coded = alphabet.issuperset(token)
-        return token.translate(restore).encode("latin-1") if is_coded else token.encode()
-
-    return pa.array(map(spelt, tokens), pa.binary())

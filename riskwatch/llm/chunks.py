@@ -2,14 +2,16 @@
 
 import json
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from tokenizers import pre_tokenizers
 
 from riskwatch.llm.batches import byte_strings, text_bytes
+from riskwatch.llm.words import hashes_of
 
 CACHE_BYTES = 12 << 20
 
@@ -37,6 +39,16 @@ def read_tokenizer(path: str | Path) -> str:
     return json.dumps(definition | {"truncation": None, "padding": None})
 
 
+def token_bytes(tokens: Iterable[str]) -> list[bytes]:
+    """What byte-level tokens stand for: printable bytes are themselves, others from U+0100 on."""
+    alphabet = set(pre_tokenizers.ByteLevel.alphabet())
+    restore = dict(enumerate([byte for byte in range(256) if chr(byte) not in alphabet], 256))
+    return [
+        token.translate(restore).encode("latin-1") if alphabet.issuperset(token) else token.encode()
+        for token in tokens
+    ]
+
+
 class ChunkEncoder:
     """Encodes texts through a function of strings that sees only chunks not met recently.
 
@@ -54,6 +66,7 @@ class ChunkEncoder:
         self._may_cut = _stops_at_spaces(definition)
         self._chunks = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
+        self._hashes, self._idle_for = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
@@ -66,24 +79,40 @@ class ChunkEncoder:
         return pa.ListArray.from_arrays(ids.offsets.take(borders.searchsorted(offsets)), ids.values)
 
     def _ids_of(self, chunks: pa.Array) -> pa.ListArray:
-        """Look distinct chunks up, encode the new ones, and move all to the front of the cache."""
-        wanted_at = pc.index_in(self._chunks, chunks)
-        is_wanted = wanted_at.is_valid()
-        known = wanted_at.drop_null().to_numpy()
-        new = np.flatnonzero(np.bincount(known, minlength=len(chunks)) == 0)
-        found = [self._ids.filter(is_wanted)]
-        for first in range(0, len(new), _CHUNKS_PER_CALL):
-            texts = chunks.take(new[first : first + _CHUNKS_PER_CALL]).to_pylist()
-            found.append(pa.array(self._encode(texts), self._ids.type))
-        ids = pa.concat_arrays(found).take(np.argsort(np.concatenate([known, new])))
-
-        is_idle = pc.invert(is_wanted)
-        recent = pa.concat_arrays([chunks, self._chunks.filter(is_idle)])
-        room = text_bytes(recent)[1][1:].searchsorted(self._cache_bytes)
-        self._chunks = recent[:room]
-        self._ids = pa.concat_arrays([ids, self._ids.filter(is_idle)])[:room]
+        """Look distinct chunks up by hash, confirm them by their text, and encode the others."""
+        hashes, places = hashes_of(chunks), np.full(len(chunks), -1)
+        wanted_at = pc.index_in(self._hashes, pa.array(hashes))
+        places[wanted_at.drop_null().to_numpy()] = pc.indices_nonzero(wanted_at.is_valid())
+        is_cached = pc.equal(self._chunks.take(pa.array(places, mask=places < 0)), chunks)
+        new = pc.indices_nonzero(pc.invert(is_cached.fill_null(False))).to_numpy()
+
+        places[new] = len(self._chunks) + np.arange(len(new))
+        self._add(chunks.take(new), hashes[new])
+        self._idle_for += 1
+        self._idle_for[places] = 0
+        ids = self._ids.take(places)
+        self._evict()
         return ids
 
+    def _add(self, chunks: pa.Array, hashes: np.ndarray) -> None:
+        encoded = [
+            pa.array(self._encode(chunks[first:][:_CHUNKS_PER_CALL].to_pylist()), self._ids.type)
+            for first in range(0, len(chunks), _CHUNKS_PER_CALL)
+        ]
+        self._ids = pa.concat_arrays([self._ids, *encoded])
+        self._chunks = pa.concat_arrays([self._chunks, chunks])
+        self._hashes = np.append(self._hashes, hashes)
+        self._idle_for = np.pad(self._idle_for, (0, len(chunks)))
+
+    def _evict(self) -> None:
+        """Once the cache is full, free a quarter of it, the longest idle chunks first."""
+        sizes = pc.binary_length(self._chunks).to_numpy()
+        if sizes.sum() > self._cache_bytes:
+            order = np.argsort(self._idle_for, kind="stable")
+            kept = np.sort(order[sizes[order].cumsum() <= 0.75 * self._cache_bytes])
+            self._ids, self._chunks = self._ids.take(kept), self._chunks.take(kept)
+            self._hashes, self._idle_for = self._hashes[kept], self._idle_for[kept]
+
 
 def _after_words(data: np.ndarray) -> np.ndarray:
     """Per byte offset, whether a space or line feed stands there and no white space before it."""

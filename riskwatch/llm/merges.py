@@ -48,6 +48,14 @@ class MergeTable:
         self._final = {text: token for token, text in final.items()}
         self._longest = max(map(len, chain(self._inner, self._final)))
 
+    def follows_from_vocabulary(self) -> bool:
+        """Whether ids rise with the rank of their merge and every token encodes its own text.
+
+        Joining whichever neighbours spell the token with the least id then gives the same result.
+        """
+        ranks = self._born[self._born >= 0]
+        return len(self._inner) == self._size and bool((np.diff(ranks) > 0).all())
+
     def encode(self, words: Sequence[str]) -> list[list[int]]:
         """The token ids of each word."""
         proposals = [self.propose(word) for word in words]

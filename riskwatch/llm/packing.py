@@ -6,8 +6,6 @@ then finds its place from its rank among the pieces of its length. That rank is
 task plus the counts of earlier tasks, so no length is ever gathered or sorted, however common.
 """
 
-import json
-import os
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -18,10 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from riskwatch.llm.batches import SLICE_BYTES, byte_strings, offsets_of, per_worker, ranges, sliced
 from riskwatch.llm.chunks import ChunkEncoder, read_tokenizer
+from riskwatch.llm.library_encoder import library_encoder
 from riskwatch.llm.packing_plan import Pattern, plan_patterns
 from riskwatch.llm.tables import ids_and_texts, lookup, stored
 from riskwatch.session import small_table
@@ -57,7 +55,7 @@ def pack(
     input order.
     """
     spark, window = docs.sparkSession, settings.window
-    encoder = per_worker(spark, _library_encoder, read_tokenizer(tokenizer))
+    encoder = per_worker(spark, library_encoder, read_tokenizer(tokenizer))
     cut = ids_and_texts(docs).mapInArrow(partial(_cut_into_pieces, encoder, settings), _PIECES)
     pieces = stored(cut.withColumn("task", F.spark_partition_id()))
     counts = stored(pieces.groupBy("length", "task").count())
@@ -97,17 +95,6 @@ def sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFra
     )
 
 
-def _library_encoder(source: str) -> ChunkEncoder:
-    # Spark gives a task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(source)
-
-    def encode(chunks: list[str]) -> list[list[int]]:
-        return [one.ids for one in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-
-    return ChunkEncoder(json.loads(source), encode)
-
-
 def _cut_into_pieces(
     encoder: Callable[[], ChunkEncoder],
     settings: PackingSettings,

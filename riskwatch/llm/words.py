@@ -39,8 +39,7 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word that is the same in every task."""
-        distinct = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64)[self.codes]
+        return hashes_of(self.vocabulary)[self.codes]
 
     def remaining(self) -> np.ndarray:
         """How many words its text has from each word on, that word included."""
@@ -56,6 +55,12 @@ class Words(NamedTuple):
         return pc.binary_join(pa.ListArray.from_arrays(offsets_of(self.total(chosen)), words), " ")
 
 
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string."""
+    values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
+
+
 def mixed(hashes: np.ndarray) -> np.ndarray:
     """The hashes with every bit made to depend on all others."""
     for _ in range(2):

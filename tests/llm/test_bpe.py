@@ -66,7 +66,7 @@ def test_the_cache_is_bounded_and_spares_recent_chunks():
         return [[len(chunk)] for chunk in chunks]
 
     definition = json.loads(read_tokenizer(tokenizer_file(PACKING_TOKENIZER)))
-    encoder = ChunkEncoder(definition, lengths, cache_bytes=10)
+    encoder = ChunkEncoder(definition, lengths, cache_bytes=12)
     for text in (" a bb a", " bb ccc", " dddd ccc", " a"):
         assert encoder.encode(pa.array([text]))[0].as_py() == [len(w) + 1 for w in text.split()]
     assert asked == [" a", " bb", " ccc", " dddd", " a"]

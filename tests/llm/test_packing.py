@@ -1,18 +1,21 @@
 """Packing as an exact round trip, and its plan against the conditions for an optimum."""
 
+import json
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from riskwatch.llm.chunks import tokenizer_file
+from riskwatch.llm.chunks import read_tokenizer, tokenizer_file
+from riskwatch.llm.library_encoder import library_encoder, rank_encoder
 from riskwatch.llm.packing import PackingSettings, pack, sequences
 from riskwatch.llm.packing_plan import filling_combinations, plan_patterns, solve_repeats
-from riskwatch.llm.queries import PACKING_TOKENIZER, packing_report
+from riskwatch.llm.queries import ENCODING_TOKENIZER, PACKING_TOKENIZER, packing_report
 from tests.llm.corpus import odd_rows, random_text, table
 
 
@@ -32,6 +35,23 @@ def sequence_lengths(pieces):
     return list(filled.values())
 
 
+@pytest.mark.parametrize("name", [PACKING_TOKENIZER, ENCODING_TOKENIZER])
+def test_the_quick_route_gives_the_ids_of_the_library_for_every_character(name):
+    source = read_tokenizer(tokenizer_file(name))
+    texts = ["{0} a{0}b  {0}{0} 1{0}'s.{0}\n{0} ".format(chr(code)) for code in range(0x3100)]
+    texts += ["a<|endoftext|> b", "=" * 1000, " " * 1_100_000 + "a", "ab" * 150_000]
+    expected = Tokenizer.from_str(source).encode_batch(texts, add_special_tokens=False)
+    assert library_encoder(source).encode(pa.array(texts)).to_pylist() == [e.ids for e in expected]
+
+
+def test_the_quick_route_is_taken_only_if_the_vocabulary_implies_the_merges():
+    definition = json.loads(read_tokenizer(tokenizer_file(PACKING_TOKENIZER)))
+    assert rank_encoder(definition)
+    merges = definition["model"]["merges"]
+    merges[:2] = reversed(merges[:2])
+    assert rank_encoder(definition) is None
+
+
 @settings(deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from([0, 0, 1, 2, 7, 10**12]), min_size=1, max_size=24))
 def test_a_plan_uses_every_piece_once_and_overfills_nothing(counts):
