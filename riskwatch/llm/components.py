@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskwatch.llm.tables import lookup, stored
+from riskwatch.llm.tables import lazy_lookup, stored
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -27,14 +27,14 @@ def _least_roots(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's larger neighbours on to its smallest neighbour."""
-    lifted = lookup(edges, _least_roots(edges).toDF("root", "least"), "root", "left")
+    lifted = lazy_lookup(edges, _least_roots(edges).toDF("root", "least"), "root", "left")
     return lifted.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach every node and its smaller neighbours to the smallest of those."""
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    attached = lookup(edges, _least_roots(edges), "node")
+    attached = lazy_lookup(edges, _least_roots(edges), "node")
     return attached.select(node.alias("node"), F.col("least").alias("root")).distinct()
 
 

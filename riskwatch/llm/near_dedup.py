@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from riskwatch.llm.batches import map_texts
 from riskwatch.llm.bottom_k import NearDuplicateSettings, Shingles, link_tile
 from riskwatch.llm.components import component_roots
-from riskwatch.llm.tables import ids_and_texts, keep_rows, lookup, stored, whole_text
+from riskwatch.llm.tables import ids_and_texts, keep_rows, lazy_lookup, lookup, stored, whole_text
 
 _SKETCH = "n_shingles long, set_key binary, sketch array<long>"
 _WAVE_GROWTH = 8
@@ -44,7 +44,7 @@ def near_duplicates(
     members = _grouped(docs, settings)
     first_ids = members.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    return lookup(members, first_ids, "label").select(
+    return lazy_lookup(members, first_ids, "label").select(
         "doc_id", "n_shingles", "component_id", kept.alias("kept")
     )
 
@@ -78,7 +78,7 @@ def _grouped(docs: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     candidates = stored(wanted.join(distinct_texts, "digest").select("node", "n_shingles", "text"))
 
     labels = _labelled(nodes, _roots(cells, candidates, settings)).select("set_key", "label")
-    return lookup(rows, labels, "set_key", "left").select(
+    return lazy_lookup(rows, labels, "set_key", "left").select(
         "doc_id", "digest", "n_shingles", F.coalesce("label", "row").alias("label")
     )
 
@@ -123,7 +123,8 @@ def _cells(postings: DataFrame) -> DataFrame:
     """Each ``hub`` with every ``node`` in its lists, itself included."""
     hub = F.max(F.struct("typicality", "node"))["node"].alias("hub")
     hubs = postings.groupBy("value").agg(hub, F.count("*").alias("n")).where(F.col("n") > 1)
-    return stored(lookup(postings, hubs, "value").select("hub", "node", "n_shingles").distinct())
+    listed = lazy_lookup(postings, hubs, "value")
+    return stored(listed.select("hub", "node", "n_shingles").distinct())
 
 
 def _roots(cells: DataFrame, candidates: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
@@ -157,7 +158,7 @@ def _with_strays(members: DataFrame) -> DataFrame:
     divided = groups.groupBy("hub").agg(largest, F.count("*").alias("n")).where(F.col("n") > 1)
     is_stray = F.col("label") != F.col("largest")
     return stored(
-        lookup(members, divided, "hub").select(*members.columns, is_stray.alias("is_probe"))
+        lazy_lookup(members, divided, "hub").select(*members.columns, is_stray.alias("is_probe"))
     )
 
 
@@ -187,7 +188,7 @@ def _linkable(
     size, percent = F.col("n_shingles"), settings.percent
     partner = F.greatest("smallest", F.ceil(size * percent / 100))
     return stored(
-        lookup(members, smallest, "hub")
+        lazy_lookup(members, smallest, "hub")
         .join(own_shingles, "node", "left")
         .where((size - F.zeroifnull("own")) * (100 + percent) >= percent * (size + partner))
         .select(*members.columns)
@@ -205,7 +206,7 @@ def _tiled(members: DataFrame, wave: int, settings: NearDuplicateSettings) -> Da
         F.ceil(F.sum(weight) / settings.block_shingles).alias("rows"),
         F.count("*").alias("n"),
     )
-    sized = lookup(members, block_counts.where((F.col("n") > 1) & (F.col("across") > 0)), "hub")
+    sized = lazy_lookup(members, block_counts.where("n > 1 AND across > 0"), "hub")
     draw = F.xxhash64("node", F.lit(wave))
     return sized.withColumns(
         {

@@ -47,6 +47,15 @@ def lookup(
     return rows.join(stored(table), keys, how)
 
 
+def lazy_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Like ``lookup`` but without storing, for ``rows`` so narrow that shuffling them is cheap.
+
+    ``coalesce`` moves nothing here. It makes Spark forget how the table is partitioned.
+    """
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.join(table.coalesce(partitions), key, how)
+
+
 def keep_rows(docs: DataFrame, digest: Column, kept: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``doc_id`` and ``digest`` in ``kept``.
 

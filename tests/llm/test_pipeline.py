@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from riskwatch.llm import queries
-from riskwatch.llm.tables import lookup, stored
+from riskwatch.llm.tables import lazy_lookup, lookup, stored
 from tests.llm.corpus import bag, odd_rows, random_text, table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -65,13 +65,14 @@ def test_an_empty_table_gives_an_empty_result(spark, tmp_path, query):
     assert result.collect() == [] and result.columns[0] == "doc_id"
 
 
-def test_a_lookup_has_its_hot_key_split(spark, configure, capsys):
+@pytest.mark.parametrize("join", [lookup, lazy_lookup])
+def test_a_lookup_has_its_hot_key_split(spark, configure, capsys, join):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.shuffle.partitions", "40")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     rows = spark.range(0, 30_000, numPartitions=6).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    joined = lookup(rows, rows.groupBy("key").agg(F.min("id").alias("first")), "key")
+    joined = join(rows, rows.groupBy("key").agg(F.min("id").alias("first")), "key")
     assert len(joined.collect()) == 30_000
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
