@@ -226,10 +226,13 @@ def _links(tiled: DataFrame, candidates: DataFrame, settings: NearDuplicateSetti
     in_column = F.sequence(column, rows * columns - 1, columns)
     tiles = F.when(F.col("is_probe"), F.array_union(in_row, in_column)).otherwise(in_row)
     probes_here = F.col("is_probe") & (F.col("tile") % columns == column)
+    # Near copies compress so well that Spark, going by bytes, would leave them to very few tasks.
+    tasks = int(tiled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         tiled.withColumn("tile", F.explode(tiles))
         .join(candidates.select("node", "text"), "node")
         .select("hub", "tile", "label", probes_here.alias("is_probe"), "text")
+        .repartition(tasks, "hub", "tile")
         .groupBy("hub", "tile")
         .applyInArrow(lambda tile: link_tile(settings, tile), "left long, right long")
     )
