@@ -5,11 +5,13 @@ topological order: turns follow each other, the calls of one message follow thos
 and each result follows its call directly, wherever the log had it. Arguments are checked against
 the tool's schema. Nothing is dropped for being wrong; each problem is named in ``errors``.
 
-Linking and ordering work on outlines without the texts. Positions come from range partitions and
-long conversations are cut into parts, so no conversation passes through one task.
+Linking works without the texts and yields short notes, which meet their messages in the one shuffle
+that gathers a conversation. A long conversation is first cut into parts through range partitions,
+so that it never passes through one task; only its texts are shuffled twice.
 """
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from riskwatch.llm.json_schema import Schema, conforms, evaluated_once, parse_strictly
 from riskwatch.llm.tables import lookup, stored, whole_text
+from riskwatch.operators.joins import join_groups
 
 # In the order in which messages of the same turn are placed.
 ROLES = ("system", "user", "assistant", "tool")
@@ -27,12 +30,18 @@ MESSAGES = (
     "tool_calls array<struct<id string, name string, arguments string, after array<string>>>"
 )
 
+PART_MESSAGES = 1000
+
+_OWN = ("turn", "role", "text", "tool_call_id", "tool_calls")
 _WITHOUT_NULLS = {"ignoreNullFields": "true"}
 
 
-def link_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
-    """Per message its ``conv_id``, ``position`` from 0, ``turn``, ``role``, ``errors``, ``json``.
+def link_messages(
+    messages: DataFrame, tools: Mapping[str, Schema], part_messages: int = PART_MESSAGES
+) -> DataFrame:
+    """Per message: ``conv_id``, ``part``, ``position``, ``turn``, ``role``, ``errors``, ``json``.
 
+    Positions count from 0 through the conversation, and each ``part_messages`` of them are a part.
     ``messages`` has the columns of ``MESSAGES``; the last two and ``after`` may be absent, and any
     others are ignored. ``tools`` maps each tool's name to the JSON Schema of its arguments. In the
     JSON, keys are sorted at every depth, there is no white space and null fields are left out.
@@ -45,12 +54,16 @@ def link_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame
     ``unanswered_call``, ``duplicate_call``, ``orphan_result`` and ``duplicate_result``.
     """
     rows = _normalised(messages)
-    outlines = stored(rows.drop("text").dropDuplicates(["key"]))
-    own_order = F.struct(F.col("place").alias("anchor"), F.lit(-1).alias("slot"))
-    linked = outlines.join(_linked(outlines), "key", "left").select(
-        "conv_id", "key", "tool", "link_errors", F.coalesce("moved_to", own_order).alias("order")
+    gathered = (
+        _in_parts(rows, _link_notes(stored(_mentions(rows))), part_messages)
+        .repartition("conv_id", "part")
+        .groupBy("conv_id", "part", "key")
+        .agg(
+            *[F.first(name, ignorenulls=True).alias(name) for name in (*_OWN, "moved_to", "tool")],
+            F.collect_set("link_error").alias("link_errors"),
+        )
     )
-    placed = _with_positions(linked).select("key", "position", "tool", "link_errors")
+    within_part = F.row_number().over(Window.partitionBy("conv_id", "part").orderBy(_order()))
 
     calls = F.col("tool_calls")
     own_errors = F.array(
@@ -66,31 +79,28 @@ def link_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame
         "tool_call_id",
         F.when(F.size(calls) > 0, F.transform(calls, _canonical_call)).alias("tool_calls"),
     )
-    return (
-        rows.dropDuplicates(["key"])
-        .join(placed, "key")
-        .select(
-            *("conv_id", "position", "turn", "role"),
-            F.sort_array(F.array_distinct(F.array_compact(errors))).alias("errors"),
-            F.to_json(message, _WITHOUT_NULLS).alias("json"),
-        )
+    return gathered.select(
+        *("conv_id", "part"),
+        (F.col("part") * part_messages + within_part - 1).alias("position"),
+        *("turn", "role"),
+        F.sort_array(F.array_distinct(F.array_compact(errors))).alias("errors"),
+        F.to_json(message, _WITHOUT_NULLS).alias("json"),
     )
 
 
 def format_conversations(
-    messages: DataFrame, tools: Mapping[str, Schema], part_messages: int = 1000
+    messages: DataFrame, tools: Mapping[str, Schema], part_messages: int = PART_MESSAGES
 ) -> DataFrame:
     """Per ``conv_id`` and ``part``: ``n_messages``, ``errors``, ``valid`` and the ``json``.
 
     The JSON is ``{"messages":[...]}`` with the messages of ``link_messages``, which also says how
     odd rows are treated. A conversation of over ``part_messages`` continues in part 1, and so on.
     """
-    part = F.floor(F.col("position") / part_messages).alias("part")
     in_order = F.sort_array(F.collect_list(F.struct("position", "json")))["json"]
     errors = F.sort_array(F.array_distinct(F.flatten(F.collect_set("errors"))))
     return (
-        link_messages(messages, tools)
-        .groupBy("conv_id", part)
+        link_messages(messages, tools, part_messages)
+        .groupBy("conv_id", "part")
         .agg(
             F.count("*").alias("n_messages"),
             errors.alias("errors"),
@@ -101,21 +111,27 @@ def format_conversations(
 
 
 def _normalised(messages: DataFrame) -> DataFrame:
-    """The declared columns, a ``key`` for the message's content, and its ``place`` by turn."""
-    rows = messages.to(StructType.fromDDL(MESSAGES)).withColumn("text", whole_text())
-    place = F.struct(
-        F.col("turn").isNull().alias("lacks_turn"),
-        "turn",
-        F.array_position(F.lit(list(ROLES)), F.col("role")).alias("role"),
-        "key",
-    )
+    """The declared columns and a ``key`` for the message's content."""
     return (
-        rows.withColumn("key", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).substr(1, 16))
-        .withColumns({"place": place, "tool_calls": F.array_compact("tool_calls")})
+        messages.to(StructType.fromDDL(MESSAGES))
+        .withColumn("text", whole_text())
+        .withColumn("key", F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).substr(1, 16))
+        .withColumn("tool_calls", F.array_compact("tool_calls"))
         .withColumn("tool_calls", _in_dependency_order(F.col("tool_calls")))
     )
 
 
+def _place() -> Column:
+    """Where a message stands in its conversation by its own turn."""
+    role = F.array_position(F.lit(list(ROLES)), F.col("role")).alias("role")
+    return F.struct(F.col("turn").isNull().alias("lacks_turn"), "turn", role, "key")
+
+
+def _order() -> Column:
+    """Where a message ends up: after the call that it answers, or else in its own place."""
+    return F.coalesce("moved_to", F.struct(_place().alias("anchor"), F.lit(-1).alias("slot")))
+
+
 def _in_dependency_order(calls: Column) -> Column:
     """Kahn's algorithm: each step places the calls that wait for no unplaced call of the message.
 
@@ -145,25 +161,59 @@ def _in_dependency_order(calls: Column) -> Column:
     )
 
 
-def _linked(outlines: DataFrame) -> DataFrame:
-    """Per message that mentions a call: its ``link_errors``, and for a result its call's place."""
-    calls = outlines.select("*", F.posexplode("tool_calls").alias("slot", "call"))
-    results = outlines.where((F.col("role") == "tool") | F.col("tool_call_id").isNotNull())
-    needs = calls.withColumn("needed", F.explode("call.after"))
+def _mentions(rows: DataFrame) -> DataFrame:
+    """A row for each call, each result and each need of a call that another message makes.
 
-    def mentions(rows: DataFrame, kind: str, identifier: str, *more: str) -> DataFrame:
-        """A mention without an identifier gets a link of its own, and so meets nothing."""
-        nameless = F.when(F.col(identifier).isNull(), F.concat(F.lit(kind), F.hex("key")))
-        link = F.to_json(F.struct("conv_id", F.col(identifier).alias("id"), nameless.alias("own")))
-        return rows.select(link.alias("link"), F.lit(kind).alias("kind"), "key", "place", *more)
+    Mentions of one call share a ``link``. One without an identifier gets a link of its own.
+    """
+
+    def mention(
+        kind: str, identifier: Column, slot: Column | None = None, name: Column | None = None
+    ) -> Column:
+        fields = F.struct(F.lit(kind), identifier, F.lit(slot), F.lit(name))
+        return fields.cast("struct<kind string, id string, slot int, name string>")
+
+    calls, answered = F.col("tool_calls"), F.col("tool_call_id")
+    awaited = F.flatten(F.array_compact(calls["after"]))
+    needed = F.array_except(awaited, F.array_compact(calls["id"]))
+    is_result = (F.col("role") == "tool") | answered.isNotNull()
+    by_kind = F.array(
+        F.transform(calls, lambda call, slot: mention("call", call["id"], slot, call["name"])),
+        F.transform(needed, lambda identifier: mention("need", identifier)),
+        F.when(is_result, F.array(mention("result", answered))),
+    )
+    listed = F.inline(F.flatten(F.array_compact(by_kind)))
+    nameless = F.when(F.col("id").isNull(), F.concat("kind", F.hex("place.key")))
+    link = F.struct("conv_id", "id", nameless.alias("own")).alias("link")
+    placed = rows.select("conv_id", _place().alias("place"), listed)
+    return placed.select(link, "kind", "place", "slot", "name")
 
-    calls = mentions(calls, "call", "call.id", "slot", "call.name")
-    results, needs = mentions(results, "result", "tool_call_id"), mentions(needs, "need", "needed")
-    first_calls = calls.groupBy("link").agg(F.min(F.struct("place", "slot", "name")).alias("call"))
-    first_results = results.groupBy("link").agg(F.min("place").alias("result"))
-    pairs = first_calls.join(first_results.hint("shuffle_hash"), "link", "left")
 
+def _link_notes(mentions: DataFrame) -> DataFrame:
+    """By ``conv_id`` and ``key``: a ``link_error``, or a result's ``tool`` and its ``moved_to``.
+
+    A link with just one call and one result is settled by the join. Only the mentions of the other
+    links are looked at again.
+    """
     kind, place, call, result = map(F.col, ("kind", "place", "call", "result"))
+    first_call = F.min(F.when(kind == "call", F.struct("place", "slot", "name"))).alias("call")
+    asked, answered = mentions.where(kind != "result"), mentions.where(kind == "result")
+    calls = asked.groupBy("link").agg(first_call, F.count("*").alias("asks"))
+    results = answered.groupBy("link").agg(F.min(place).alias("result"), F.count("*").alias("n"))
+    is_settled = call.isNotNull() & (F.col("asks") + F.col("n")).eqNullSafe(2)
+    joined = calls.join(results.hint("shuffle_hash"), "link", "full")
+    pairs = stored(joined.select("link", call, result, is_settled.alias("is_settled")))
+
+    def notes(rows: DataFrame, about: Column, answers: Column, error: Column) -> DataFrame:
+        after_call = F.struct(call["place"].alias("anchor"), call["slot"].alias("slot"))
+        return rows.where(answers | error.isNotNull()).select(
+            "link.conv_id",
+            about["key"].alias("key"),
+            error.cast("string").alias("link_error"),
+            F.when(answers, after_call).alias("moved_to"),
+            F.when(answers, call["name"]).alias("tool"),
+        )
+
     is_first_call = (call["place"] == place) & (call["slot"] == F.col("slot"))
     error = (
         F.when((kind == "need") & (call.isNull() | (call["place"] > place)), "unmet_dependency")
@@ -172,18 +222,32 @@ def _linked(outlines: DataFrame) -> DataFrame:
         .when((kind == "result") & call.isNull(), "orphan_result")
         .when((kind == "result") & (result != place), "duplicate_result")
     )
-    answers = (kind == "result") & (result == place)
-    after_call = F.struct(call["place"].alias("anchor"), call["slot"].alias("slot"))
-    everything = calls.unionByName(results.unionByName(needs), allowMissingColumns=True)
-    return (
-        lookup(everything, pairs, "link", "left")
-        .groupBy("key")
-        .agg(
-            F.collect_set(error).alias("link_errors"),
-            F.min(F.when(answers, after_call)).alias("moved_to"),
-            F.min(F.when(answers, call["name"])).alias("tool"),
-        )
+    answers = (kind == "result") & (result == place) & call.isNotNull()
+    unsettled = lookup(mentions, pairs.where("NOT is_settled"), "link")
+    settled = notes(pairs.where("is_settled"), result, F.lit(True), F.lit(None))
+    return settled.unionByName(notes(unsettled, place, answers, error).distinct())
+
+
+def _in_parts(rows: DataFrame, notes: DataFrame, part_messages: int) -> DataFrame:
+    """The messages and the notes in one table, each with the ``part`` of its message."""
+    sizes = rows.groupBy("conv_id").count()
+    long_ones = stored(sizes.where(F.col("count") > part_messages).select("conv_id"))
+
+    def where_long(table: DataFrame, how: str = "left_semi") -> DataFrame:
+        return join_groups(table, long_ones, ["conv_id"], how)
+
+    to_cut = where_long(rows).dropDuplicates(["key"])
+    moves = where_long(notes).select("key", "moved_to").where(F.col("moved_to").isNotNull())
+    outlines = to_cut.join(moves, "key", "left").select("conv_id", "key", _order().alias("order"))
+    part = F.expr(f"position div {part_messages}").alias("part")
+    parts = stored(_with_positions(outlines).select("key", part))
+    tables = (
+        where_long(rows, "left_anti"),
+        to_cut.join(parts, "key"),
+        notes.join(parts, "key", "left"),
     )
+    together = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+    return together.fillna(0, "part")
 
 
 def _with_positions(rows: DataFrame) -> DataFrame:

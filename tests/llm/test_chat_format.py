@@ -108,6 +108,28 @@ def test_a_huge_conversation_is_numbered_across_tasks_and_cut_into_parts(spark,
     assert texts == [str(n) for n in range(1, 3000, 2)]
 
 
+def test_a_result_without_a_call_stays_at_its_turn(spark):
+    (found,) = formatted(spark, [says(0, "before"), answers(1, "lost", "orphan"), says(2, "after")])
+    texts = [message["content"] for message in json.loads(found.json)["messages"]]
+    assert texts == ["before", "orphan", "after"]
+
+
+def test_the_size_of_parts_changes_no_link_position_or_error(spark, as_if_large):
+    draw, names = random.Random(5), [*"abcdefgh", None]
+
+    def message(turn):
+        calls = [call(*draw.choices(names, k=size)) for size in (1, 2, 2)[: draw.randint(1, 3)]]
+        result = answers(turn, draw.choice(names))
+        return draw.choice([says(turn, "hi"), result, asks(turn, *calls)])
+
+    conversations = [None] * 60 + list(range(30)) * 3 + list(range(10)) * 15
+    rows = [(conv_id, *message(draw.choice([*range(9), None]))) for conv_id in conversations]
+    messages = table(spark, rows + rows[::7], MESSAGES)
+    whole, cut = (link_messages(messages, TOOLS, size).drop("part").collect() for size in (999, 4))
+    assert len(whole) == len({repr(row) for row in rows})
+    assert sorted(cut, key=repr) == sorted(whole, key=repr)
+
+
 @pytest.mark.parametrize("repeats_allowed", ["true", "false"])
 def test_arguments_are_checked_at_every_depth_in_any_session(spark, configure, repeats_allowed):
     configure("spark.sql.variant.allowDuplicateKeys", repeats_allowed)
