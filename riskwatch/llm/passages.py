@@ -4,8 +4,12 @@ A word is addressed by its block and its place among the block's words. Rows tha
 tasks hold a ``key``, which says where they go, and lists of numbers.
 """
 
+from __future__ import annotations
+
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -18,7 +22,10 @@ from riskwatch.llm.words import Words, covered, dense_codes, mixed, seen_before,
 
 @dataclass(frozen=True)
 class SubstringSettings:
-    """A repeat counts from ``window_words`` words. The other settings affect cost, not results."""
+    """A repeat counts from ``window_words`` words. The other settings affect cost, not results.
+
+    ``fan_in`` is about the most postings of one anchor or window that meet in a bucket.
+    """
 
     window_words: int = 13
     anchor_words: int = 6
@@ -26,10 +33,40 @@ class SubstringSettings:
     bucket_bytes: int = 4 << 20
     automaton_bytes: int = 1 << 20
     passage_windows: int = 256
+    fan_in: int = 1 << 15
 
     def __post_init__(self) -> None:
         if not 1 <= self.anchor_words <= self.window_words:
             raise ValueError("An anchor must have at least one word and fit into a window")
+        if self.fan_in < 2:
+            raise ValueError("The fan-in must be at least 2")
+
+
+class Level(NamedTuple):
+    """One level of the tree in which equal postings meet.
+
+    Blocks are dealt into ``groups``, each with so many ``buckets``. On the first level a posting
+    meets only those of its own group. On later ones, ``merged`` groups pool their buckets.
+    """
+
+    groups: int
+    buckets: int
+    merged: int = 1
+
+    @classmethod
+    def tree(cls, blocks: int, size: int, settings: SubstringSettings) -> list[Level]:
+        """The levels for so many blocks with ``size`` bytes of text; on the last, all meet."""
+        groups = math.ceil(blocks / settings.fan_in) or 1
+        levels = [cls(groups, math.ceil(size / groups / settings.bucket_bytes) or 1)]
+        while (merged := levels[-1].merged) < groups:
+            levels.append(levels[-1]._replace(merged=min(merged * settings.fan_in, groups)))
+        return levels
+
+    def posted(self, hashes: np.ndarray, **postings: np.ndarray) -> pa.Table:
+        """The postings by bucket. Their key on the level before may stand in for ``hashes``."""
+        groups = _dealt(postings["block"], self.groups)
+        pooled = groups - groups % self.merged + _dealt(postings["fingerprint"], self.merged)
+        return _packed(pooled * self.buckets + (hashes % self.buckets).astype(np.int64), **postings)
 
 
 class Block:
@@ -68,38 +105,50 @@ def to_blocks(
         yield pa.record_batch({"content": [sink.getvalue().to_pybytes()], "size": [docs.nbytes]})
 
 
-def anchor_postings(block: Block, buckets: int) -> pa.Table:
+def anchor_postings(block: Block, level: Level) -> pa.Table:
     """The block's anchors. Within a bucket 32 bits tell them apart well enough to nominate."""
     word_hashes = block.words.hashes()
     _, anchors = block.windows(word_hashes)
     places = anchors[run_starts(anchors)]
     hashes = window_hashes(word_hashes, places, block.settings.anchor_words)
     hashes, places, _ = _reduced(block, mixed(hashes), places)
-    return _packed(
-        hashes % np.uint64(buckets),
+    return level.posted(
+        hashes,
         fingerprint=(hashes >> np.uint64(32)).astype(np.int32),
         block=np.full(len(places), block.number),
         place=places.astype(np.int32),
     )
 
 
+def earliest_postings(bucket: pa.Table, level: Level) -> pa.Table:
+    """What a bucket passes on to the next ``level``: each anchor once, each window's first id."""
+    names = [name for name in bucket.column_names if name != "key"]
+    postings = dict(zip(names, _unpacked(bucket, *names), strict=True))
+    codes = dense_codes(postings["fingerprint"])
+    ranks, least = postings.get("doc_id", np.arange(len(codes))), np.full(len(codes), LAST_ID)
+    np.minimum.at(least, codes, ranks)
+    chosen = np.flatnonzero(ranks == least[codes])
+    keys = np.full(len(chosen), bucket["key"][0].as_py())
+    return level.posted(keys, **{name: values[chosen] for name, values in postings.items()})
+
+
 def recurring_anchors(bucket: pa.Table) -> pa.Table:
-    """For each block, the places of its anchors that occur more than once in the corpus."""
+    """For each block, the places of its anchors that occur more than once in the bucket."""
     fingerprints, blocks, places = _unpacked(bucket, "fingerprint", "block", "place")
     _, codes, counts = np.unique(fingerprints, return_inverse=True, return_counts=True)
     recurs = counts[codes] > 1
     return _packed(blocks[recurs], place=places[recurs])
 
 
-def window_postings(block: Block, anchors: pa.Table, buckets: int) -> pa.Table:
+def window_postings(block: Block, anchors: pa.Table, level: Level) -> pa.Table:
     """The block's windows whose anchor recurs; no other window can."""
     word_hashes = block.words.hashes()
     starts, anchor_places = block.windows(word_hashes)
     places = starts[np.isin(anchor_places, *_unpacked(anchors, "place"))]
     hashes = window_hashes(word_hashes, places, block.settings.window_words)
     hashes, places, alone = _reduced(block, hashes, places)
-    return _packed(
-        hashes % np.uint64(buckets),
+    return level.posted(
+        hashes,
         doc_id=block.ids_at(places),
         alone=alone,
         block=np.full(len(places), block.number),
@@ -111,8 +160,8 @@ def window_postings(block: Block, anchors: pa.Table, buckets: int) -> pa.Table:
 def passage_requests(bucket: pa.Table) -> pa.Table:
     """For each occurrence of a window after its first document, a request to the one before it.
 
-    Asking the predecessor, not the first, means that no occurrence is asked twice, so a passage
-    that is everywhere burdens no block more than any other.
+    Asking the predecessor, not the first, means that no occurrence is asked twice on a level, so a
+    passage that is everywhere burdens no block more than any other.
     """
     columns = _unpacked(bucket, "alone", "place", "block", "doc_id", "fingerprint")
     order = np.lexsort(columns)
@@ -205,6 +254,10 @@ def _reduced(block: Block, hashes: np.ndarray, places: np.ndarray) -> list[np.nd
     ]
 
 
+def _dealt(numbers: np.ndarray, piles: int) -> np.ndarray:
+    return (mixed(numbers.astype(np.uint64)) % piles).astype(np.int64)
+
+
 def _packed(keys: np.ndarray, **columns: np.ndarray) -> pa.Table:
     order = np.argsort(keys, kind="stable")
     firsts = np.flatnonzero(run_starts(keys[order]))

@@ -10,12 +10,14 @@ The corpus is stored as blocks of a few megabytes, and then:
    them. Only what the automata find, word for word, is removed.
 
 The automata are sharded by the documents that need them, so each document is streamed once and the
-work grows in proportion to the corpus. No step gathers the occurrences of a common passage.
+work grows in proportion to the corpus. No step gathers the occurrences of a common passage: a block
+posts it once, and postings meet in a tree whose levels each pass on only their earliest document.
+With the default settings one level serves 64 GB of text and two serve 2 PB.
 """
 
-import math
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,8 +25,10 @@ from pyspark.sql import functions as F
 
 from riskwatch.llm.passages import (
     Block,
+    Level,
     SubstringSettings,
     anchor_postings,
+    earliest_postings,
     passage_requests,
     recurring_anchors,
     requested_passages,
@@ -60,8 +64,8 @@ def remove_repeated_passages(
     cut = partial(to_blocks, settings)
     blocks = ids_and_texts(docs).mapInArrow(cut, "content binary, size long")
     blocks = materialize(blocks.withColumn("key", F.monotonically_increasing_id()))
-    size = blocks.agg(F.sum("size")).first()[0] or 1
-    buckets = math.ceil(size / settings.bucket_bytes)
+    count, size = blocks.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    first, *later = Level.tree(count, size, settings)
 
     def per_block(
         step: Callable[[Block, pa.Table], pa.Table], received: DataFrame, schema: str
@@ -70,10 +74,24 @@ def remove_repeated_passages(
         return both.applyInArrow(lambda row, rows: step(Block(row, settings), rows), schema)
 
     anchors = blocks.groupBy("key").applyInArrow(
-        lambda row: anchor_postings(Block(row, settings), buckets), _ANCHORS
+        lambda row: anchor_postings(Block(row, settings), first), _ANCHORS
     )
-    recurring = anchors.groupBy("key").applyInArrow(recurring_anchors, _PLACES)
-    windows = per_block(partial(window_postings, buckets=buckets), recurring, _WINDOWS)
-    requests = windows.groupBy("key").applyInArrow(passage_requests, _REQUESTS)
+    recurring = _per_bucket(anchors, later, recurring_anchors, _PLACES)
+    windows = per_block(partial(window_postings, level=first), recurring, _WINDOWS)
+    requests = _per_bucket(windows, later, passage_requests, _REQUESTS)
     passages = per_block(requested_passages, requests, _PASSAGES)
     return per_block(without_passages, passages, _RESULT)
+
+
+def _per_bucket(
+    postings: DataFrame, later: list[Level], step: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """What ``step`` finds in the buckets of the postings and in those of all ``later`` levels."""
+
+    def passed_on(rows: DataFrame, level: Level) -> DataFrame:
+        buckets = rows.groupBy("key")
+        return buckets.applyInArrow(lambda bucket: earliest_postings(bucket, level), rows.schema)
+
+    levels = accumulate(later, passed_on, initial=postings)
+    found = [rows.groupBy("key").applyInArrow(step, schema) for rows in levels]
+    return reduce(DataFrame.union, found)

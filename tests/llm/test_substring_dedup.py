@@ -2,10 +2,14 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from riskwatch.llm.passages import SubstringSettings
+from riskwatch.llm.passages import Level, SubstringSettings, earliest_postings
 from riskwatch.llm.substring_dedup import remove_repeated_passages
 from tests.llm.corpus import bag, id_rank, odd_rows, random_text, random_words, table, words_of
 
@@ -43,7 +47,11 @@ def patchwork_rows():
     return [*zip(draw.sample(range(500), len(texts)), texts, strict=True), *odd_rows()]
 
 
-@pytest.mark.parametrize("settings", [SubstringSettings(), TINY], ids=["production", "tiny shards"])
+@pytest.mark.parametrize(
+    "settings",
+    [SubstringSettings(), TINY, replace(TINY, fan_in=3, bucket_bytes=40_000)],
+    ids=["production", "tiny shards", "several levels"],
+)
 def test_removed_words_equal_those_of_brute_force(spark, settings):
     rows = patchwork_rows()
     rows += rows[:30]
@@ -55,6 +63,19 @@ def test_the_sample_corpus_loses_what_brute_force_removes(spark, data_dir):
     assert bag(remove_repeated_passages(docs)) == brute_force(docs[["doc_id", "text"]].collect())
 
 
+def test_an_anchor_of_every_block_never_gathers_in_one_bucket():
+    blocks = 20_000
+    first, *later = Level.tree(blocks, blocks << 21, SubstringSettings(fan_in=50))
+    same = np.full(blocks, 12345)
+    posted = [first.posted(same.astype(np.uint64), fingerprint=same, block=np.arange(blocks))]
+    for level in [*later, later[-1]]:
+        rows = pa.concat_tables(posted)
+        buckets = [rows.filter(pc.equal(rows["key"], key)) for key in rows["key"].unique()]
+        assert max(len(pc.list_flatten(bucket["block"])) for bucket in buckets) <= 100
+        posted = [earliest_postings(bucket, level) for bucket in buckets]
+    assert len(buckets) == 1
+
+
 def test_a_passage_counts_only_as_whole_words_within_one_document(spark):
     words = random_words(13, 1)
     passage, head, tail = " ".join(words), " ".join(words[:6]), " ".join(words[6:])
