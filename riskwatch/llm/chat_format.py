@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskwatch.llm.json_schema import Schema, conforms, evaluated_once, parse_strictly
-from riskwatch.llm.tables import lookup, stored, whole_text
+from riskwatch.llm.json_schema import Schema, conforms, parse_strictly
+from riskwatch.llm.tables import evaluated_once, lookup, stored, whole_text
 from riskwatch.operators.joins import join_groups
 
 # In the order in which messages of the same turn are placed.

@@ -1,7 +1,7 @@
 """JSON Schema checks as built-in Spark expressions over variant values."""
 
 import json
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from operator import and_, or_
 from typing import Any
@@ -9,6 +9,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from riskwatch.llm.tables import evaluated_once
+
 Schema = Mapping[str, Any] | bool
 
 # How Spark names the type of a variant, for each JSON type.
@@ -48,11 +50,6 @@ def parse_strictly(text: Column) -> Column:
     return evaluated_once(listed.try_cast("array<variant>"), first_if_whole)
 
 
-def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def conforms(value: Column, schema: Schema) -> Column:
     """Whether a variant meets the schema. Raises ``ValueError`` for a keyword it cannot check."""
     if isinstance(schema, bool):

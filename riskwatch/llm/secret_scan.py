@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskwatch.llm.tables import doc_id, ids_and_texts, lookup, whole_text
+from riskwatch.llm.tables import doc_id, evaluated_once, ids_and_texts, lookup, whole_text
 from riskwatch.llm.trigram_queries import ANY_TEXT, trigram_query
 
 
@@ -52,6 +52,8 @@ FORMAT_RULES = (
 DEFAULT_RULES = (*BASE_RULES, *FORMAT_RULES)
 PLACEHOLDER = "[REDACTED]"
 
+_PAGE_CHARS = 256
+
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> DataFrame:
     """Per document its ``spans``: structs of ``kind``, ``start`` and exclusive ``end``.
@@ -163,8 +165,19 @@ def _redacted(text: Column, spans: Column, placeholder: str) -> Column:
     """Each span adds the text since all earlier spans ended, unless it starts inside one."""
     reached = _prefix_scan(F.array_prepend(spans["end"], 0), F.greatest)
 
-    def piece(after: Column, start: Column) -> Column:
-        before_span = F.concat(F.substr(text, after + 1, start - after), F.lit(placeholder))
-        return F.when(start.isNull(), F.substr(text, after + 1)).when(start >= after, before_span)
+    def gaps(pages: Column) -> Column:
+        starts = F.array_append(spans["start"], F.length(text))
+        return F.zip_with(reached, starts, lambda after, start: _stretch(pages, after, start))
+
+    paged = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}"), 0)
+    return F.array_join(evaluated_once(paged, gaps), placeholder)
+
 
-    return F.array_join(F.zip_with(reached, spans["start"], piece), "")
+def _stretch(pages: Column, start: Column, end: Column) -> Column:
+    """A stretch of a text that is cut into pages; null if it ends before it starts.
+
+    ``substr`` on the whole text would count code points from its beginning for every stretch.
+    """
+    first, skipped = (start / _PAGE_CHARS).cast("int"), start % _PAGE_CHARS
+    touched = F.slice(pages, first + 1, (end / _PAGE_CHARS).cast("int") - first + 1)
+    return F.when(end >= start, F.substr(F.array_join(touched, ""), skipped + 1, end - start))
