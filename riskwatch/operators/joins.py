@@ -4,12 +4,16 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from riskwatch.functions.values import named, total
 from riskwatch.session import materialize
 
 BROADCAST_BYTES = 32 * 2**20
 
+# A field's slot in a row, with its share of null flags and padding.
+_FIELD_BYTES = 16
+
 
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -28,10 +32,21 @@ def as_lookup(table: DataFrame) -> DataFrame:
     adaptive execution splits a hot key's partition over many tasks.
     """
     stored = materialize(table)
-    size = stored.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    size = stored.agg(total(_row_bytes(stored))).first()[0]
     return stored.hint("broadcast" if size <= BROADCAST_BYTES else "merge")
 
 
+def _row_bytes(table: DataFrame) -> Column:
+    """A generous estimate of a row's size in memory. Only nested values are encoded for it."""
+    size = F.lit(_FIELD_BYTES * len(table.columns)).cast("long")
+    for at, field in enumerate(table.schema):
+        if isinstance(field.dataType, StringType | BinaryType):
+            size += F.zeroifnull(F.octet_length(table[at]))
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            size += F.zeroifnull(F.octet_length(F.to_json(table[at])))
+    return size
+
+
 def with_totals(rows: DataFrame, group: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
     """Add plain aggregates of each row's group, without gathering a group from several tasks."""
     rows = materialize(rows)

@@ -97,3 +97,10 @@ def test_a_lookup_is_broadcast_if_small_and_else_has_its_hot_key_split(
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
     assert "skew=true" in final_plan(rows.join(joins.as_lookup(lookup), "key", "left"))
+
+
+def test_a_lookup_of_few_but_long_values_is_not_broadcast(spark, final_plan, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    for value in ("repeat('é', 300)", "array(repeat('x', 600))"):
+        lookup = spark.range(3).selectExpr("id", f"if(id > 0, {value}, NULL) AS note")
+        assert "SortMergeJoin" in final_plan(spark.range(50).join(joins.as_lookup(lookup), "id"))
