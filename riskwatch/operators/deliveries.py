@@ -73,17 +73,25 @@ def delivered_loans(files: DataFrame) -> DataFrame:
     return typed_loans(lines.select("file_id", "line_no", "delivered_at", *LOAN_COLUMNS))
 
 
-def refused_files(files: DataFrame) -> DataFrame:
-    """The files that give no loans at all, whole, with the ``reason``."""
-    refused = _opened(files).where("status != 'OK'")
-    return refused.select(*_FILE, F.col("status").alias("reason"), "content")
+def refusals(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The files that give no loans at all, whole, and the damaged lines of the other files.
 
-
-def refused_lines(files: DataFrame) -> DataFrame:
-    """The damaged lines of accepted files, with the ``reason``."""
-    reason = F.when(closes_quotes("line"), "WRONG_FIELD_COUNT").otherwise("UNCLOSED_QUOTE")
-    damaged = _data_lines(files).where(~_is_whole_line())
-    return damaged.select("file_id", "line_no", reason.alias("reason"), "line")
+    Both carry the ``reason``, and one scan finds both.
+    """
+    is_accepted = F.col("status") == "OK"
+    texts = F.when(is_accepted, csv_lines("content")).otherwise(F.array("content"))
+    is_damaged = (F.col("index") > 0) & (F.col("line") != "") & ~_is_whole_line()
+    refused = materialize(
+        _opened(files)
+        .select(*_FILE, "status", F.posexplode(texts).alias("index", "line"))
+        .where(~is_accepted | is_damaged)
+    )
+    whole = refused.where(~is_accepted).selectExpr(*_FILE, "status AS reason", "line AS content")
+    damage = F.when(closes_quotes("line"), "WRONG_FIELD_COUNT").otherwise("UNCLOSED_QUOTE")
+    lines = refused.where(is_accepted).select(
+        "file_id", (F.col("index") + 1).alias("line_no"), damage.alias("reason"), "line"
+    )
+    return whole, lines
 
 
 def audit_files(files: DataFrame) -> DataFrame:

@@ -34,9 +34,10 @@ def ingest_loan_files(spark: SparkSession, source: str, output: str | None = Non
     Every run publishes the table as a whole, so a rerun after a stop adds no row twice.
     """
     files = read_table(spark, source, "loan_files")
+    refused_files, refused_lines = deliveries.refusals(files)
     with publication(spark, output, "ingested_loans") as folder:
-        (folder / "refused_files").write_table(deliveries.refused_files(files))
-        (folder / "refused_lines").write_table(deliveries.refused_lines(files))
+        (folder / "refused_files").write_table(refused_files)
+        (folder / "refused_lines").write_table(refused_lines)
         return (folder / "loans.parquet").write_table(
             deliveries.delivered_loans(files).drop("delivered_at")
         )
