@@ -68,16 +68,20 @@ def split_answers(batch: Mapping[str, pa.Array]) -> Callable[[Node], np.ndarray]
 
 def leaves_reached(tree: Tree, goes_yes: Callable[[Node], np.ndarray]) -> np.ndarray:
     """The position of the leaf that each row reaches; a single number if the tree is one leaf."""
-    position = np.min_scalar_type(-len(tree)).type
+    return _descend(tree, 0, goes_yes, np.min_scalar_type(-len(tree)).type)
 
-    def descend(at: int) -> np.ndarray:
-        node = tree[at]
-        if node.feature is None:
-            return position(at)
-        no = descend(node.no_node)
-        return no + goes_yes(node) * (descend(node.yes_node) - no)
 
-    return descend(0)
+# As a closure this would refer to itself, and the cycle would keep each batch of rows in memory.
+def _descend(
+    tree: Tree, at: int, goes_yes: Callable[[Node], np.ndarray], position: type
+) -> np.ndarray:
+    node = tree[at]
+    if node.feature is None:
+        return position(at)
+    no = _descend(tree, node.no_node, goes_yes, position)
+    reached = goes_yes(node) * (_descend(tree, node.yes_node, goes_yes, position) - no)
+    reached += no
+    return reached
 
 
 def add_leaf_values(

@@ -1,16 +1,19 @@
 """Scoring and explaining stored trees, against row-by-row definitions."""
 
+import gc
 import itertools
 import math
+import weakref
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskwatch.errors import RiskwatchError
 from riskwatch.models import model as model_module
 from riskwatch.models.model import Model
-from riskwatch.models.trees import Node
+from riskwatch.models.trees import Node, add_leaf_values, split_answers
 from riskwatch.plans import scoring
 from riskwatch.plans.applications import score_application_requests, score_attributions
 from riskwatch.schema import FEATURE_COLUMNS, FEATURES
@@ -80,6 +83,19 @@ def test_margins_follow_each_row_down_each_tree(forest):
         assert found[row["id"]] == pytest.approx([sum(leaves[:2]), sum(leaves)])
 
 
+def test_a_scored_batch_is_freed_without_the_garbage_collector():
+    stump = [Node("age", 30.0, None, 1, 2, 1), Node(leaf_value=1.0), Node(leaf_value=2.0)]
+    gc.disable()
+    try:
+        goes_yes = split_answers({"age": pa.array([20, 40, None])})
+        answers = weakref.ref(goes_yes(stump[0]))
+        assert add_leaf_values(np.zeros(3), [stump], goes_yes).tolist() == [1, 2, 1]
+        del goes_yes
+        assert answers() is None
+    finally:
+        gc.enable()
+
+
 def test_attributions_average_the_gains_over_all_feature_orders(forest):
     model, rows, table = forest
     found = {(r.id, r.feature): r for r in model.explain(table, ["id"]).collect()}
