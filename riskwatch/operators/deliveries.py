@@ -20,7 +20,7 @@ from riskwatch.functions.values import (
     whole_number,
 )
 from riskwatch.operators.columns import with_each
-from riskwatch.operators.joins import as_lookup, with_totals
+from riskwatch.operators.joins import as_lookup, split_by_keys, with_totals
 from riskwatch.schema import LOAN_COLUMNS, LOAN_DATE_COLUMNS
 from riskwatch.session import materialize
 
@@ -125,6 +125,7 @@ def merge_deliveries(loans: DataFrame, delivered: DataFrame) -> DataFrame:
     """The typed loan book in which each delivered account's newest row replaces its stored rows.
 
     ``action`` says whether a row was 'kept', 'updated' or 'inserted', and ``file_id`` from where.
+    Stored rows that no delivery can touch are passed on without a shuffle.
     """
     account = "loan_account_no"
     newest = F.max_by(
@@ -134,11 +135,12 @@ def merge_deliveries(loans: DataFrame, delivered: DataFrame) -> DataFrame:
         delivered.dropna(subset=account).groupBy(account).agg(newest.alias("row")).select("row.*")
     )
     restated = as_lookup(winners.select(account))
-    known = loans.select(account).join(restated, account, "left_semi").distinct()
+    touched, untouched = split_by_keys(loans, restated, account)
+    known = touched.select(account).join(restated, account, "left_semi").distinct()
     applied = (
         winners.join(known.withColumn("action", F.lit("updated")), account, "left")
         .fillna("inserted", "action")
         .select(*LOAN_COLUMNS, "action", "file_id")
     )
-    kept = typed_loans(loans.join(restated, account, "left_anti"))
+    kept = typed_loans(touched.join(restated, account, "left_anti").unionByName(untouched))
     return applied.union(kept.select(*LOAN_COLUMNS, F.lit("kept"), F.lit(None)))

@@ -14,6 +14,9 @@ BROADCAST_BYTES = 32 * 2**20
 # A field's slot in a row, with its share of null flags and padding.
 _FIELD_BYTES = 16
 
+# The most 64-bit words of a Bloom filter. With ten million keys it lets 5% of other rows through.
+FILTER_WORDS = 2**20
+
 
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -47,6 +50,24 @@ def _row_bytes(table: DataFrame) -> Column:
     return size
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among ``keys``, and those whose ``key`` is certainly not.
+
+    Only the first part needs an exact join. The test is a broadcast Bloom filter of bounded size,
+    so no row is shuffled for it, however many keys there are.
+    """
+    if rows.select(key).dtypes != keys.select(key).dtypes:
+        # Equal values of different types hash differently, so nothing can be ruled out.
+        return rows, rows.limit(0)
+    digest = f"xxhash64(`{key}`)"
+    word = F.expr(f"({digest} >>> 18) % {FILTER_WORDS}")
+    bits = F.expr(" | ".join(f"(1L << int(({digest} >> {at}) & 63))" for at in (0, 6, 12)))
+    words = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    tested = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.isnotnull(key) & F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tuple(tested.where(side).drop("_word", "_bits") for side in (may_match, ~may_match))
+
+
 def with_totals(rows: DataFrame, group: Sequence[str], totals: Mapping[str, Column]) -> DataFrame:
     """Add plain aggregates of each row's group, without gathering a group from several tasks."""
     rows = materialize(rows)

@@ -8,7 +8,7 @@ from riskwatch.operators import deliveries
 from riskwatch.schema import LOAN_COLUMNS
 from riskwatch.session import materialize
 from riskwatch.sources.csv_files import read_csv
-from riskwatch.sources.storage import Location, publication
+from riskwatch.sources.storage import Location, publication, workspace
 from riskwatch.sources.tables import read_table
 
 
@@ -58,7 +58,8 @@ def upsert_loan_deliveries(
     """
     loans = read_table(spark, source, "loans")
     delivered = materialize(deliveries.delivered_loans(read_table(spark, source, "loan_files")))
-    merged = deliveries.merge_deliveries(loans, delivered)
+    # Three results come from the merge. As Parquet it takes a fraction of a checkpoint's space.
+    merged = workspace(spark, None).write_table(deliveries.merge_deliveries(loans, delivered))
     changes = merged.where("action != 'kept'").select("loan_account_no", "action", "file_id")
     with publication(spark, output, "loan_book") as folder:
         (folder / "without_account").write_table(delivered.where(F.isnull("loan_account_no")))
