@@ -77,7 +77,9 @@ def count_cells(rows: DataFrame, group: Sequence[str], cell: Column | str) -> Da
 def binned_cells(values: DataFrame, edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The cells of numeric values, given the ``edges`` of each of their groups and series."""
     group = [*by, "series"]
-    cells = count_cells(join_groups(values, edges, group), group, bin_number())
+    joined = join_groups(values, edges, group) if by else values.join(edges, "series")
+    # Stored, since Spark would else push later filters on cells down to every single value.
+    cells = materialize(count_cells(joined, group, bin_number()))
     return with_feature_names(cells.withColumn("cell", F.col("cell").cast("string")))
 
 

@@ -52,6 +52,14 @@ def test_drift_reports_share_one_stored_distribution(spark, small_tables, final_
     assert "ExistingRDD" in plan and not re.search("Exchange|Window", plan)
 
 
+def test_bin_detail_finds_the_bin_of_each_value_once(spark, small_tables, monkeypatch, capsys):
+    frame = type(spark.range(0))
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+    monitoring.psi_bin_detail(spark, small_tables).explain()
+    assert capsys.readouterr().out.count("element_at(edges") == 1
+
+
 def test_requests_are_deduplicated_once_and_stored_once(spark, small_tables, monkeypatch, capsys):
     frame = type(spark.range(0))
     checkpoint = frame.checkpoint
