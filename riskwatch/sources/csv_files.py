@@ -84,15 +84,24 @@ def _records(location: Location, splits: DataFrame) -> DataFrame:
     whole = whole.select("line", "header")
 
     if not splits.where(~is_plain).isEmpty():
-        in_order = Window.partitionBy(*_SPLIT).orderBy("line_no")
-        lines = _numbered(_lines(location)).join(as_lookup(splits.where(~is_plain)), _SPLIT)
+        # Both shuffles get as many tasks as the scan, so a task's share stays within bounds.
+        tasks = _lines(location).rdd.getNumPartitions()
+        in_order = Window.partitionBy("task", *_SPLIT).orderBy("line_no")
+        lines = (
+            _numbered(_lines(location))
+            .withColumn("task", F.spark_partition_id())
+            .join(as_lookup(splits.where(~is_plain)), _SPLIT)
+            .repartitionById(tasks, "task")
+        )
         before = F.col("odd_before") + F.sum(_is_odd()).over(in_order) - _is_odd()
         lines = lines.withColumn("odd_before", before)
         is_part = (_is_odd() == 1) | (F.col("odd_before") % 2 == 1)
         parts = F.sort_array(F.collect_list(F.struct("split", "line_no", "line")))["line"]
         joined = (
             lines.where(is_part)
-            .groupBy("file", F.expr("odd_before div 2"))
+            .withColumn("record_no", F.expr("odd_before div 2"))
+            .repartition(tasks, "file", "record_no")
+            .groupBy("file", "record_no")
             .agg(F.array_join(parts, "\n").alias("line"))
         )
         whole = whole.union(lines.where(~is_part).select("line", "header"))

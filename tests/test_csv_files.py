@@ -10,6 +10,8 @@ import pytest
 from riskwatch.errors import MalformedInputError, MissingInputError
 from riskwatch.plans.ingestion import import_loan_book
 from riskwatch.schema import LOAN_COLUMNS
+from riskwatch.sources.csv_files import read_csv
+from riskwatch.sources.storage import Location
 from riskwatch.sources.tables import read_table
 from tests.builders import loan
 
@@ -80,3 +82,17 @@ def test_broken_files_are_refused_clearly(spark, tmp_path):
     (tmp_path / "short.csv").write_text(f"{header}\nA1,too few fields\n")
     with pytest.raises(Exception, match="MALFORMED"):
         import_loan_book(spark, tmp_path / "short.csv")
+
+
+@pytest.mark.parametrize("every", [1, 20])
+def test_a_task_gets_no_more_records_as_a_file_with_line_breaks_grows(
+    spark, configure, tmp_path, every
+):
+    configure("spark.sql.files.maxPartitionBytes", "4096")
+    file, count = tmp_path / "notes.csv", 6000
+    notes = {n: "two\nlines" if n % every == 0 else "one line" for n in range(count)}
+    file.write_text("n,note\n" + "".join(f'{n},"{note}"\n' for n, note in notes.items()))
+    table = read_csv(Location(spark, str(file)), {"n": "int"})
+    rows = table.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted((row.n, row.note) for row in rows) == list(notes.items())
+    assert max(Counter(row.task for row in rows).values()) < 400
