@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskwatch.functions.values import finite
-from riskwatch.session import small_table
+from riskwatch.session import materialize, small_table
 
 # The most buckets that one narrowing scan brings back, over all series.
 BUCKET_BUDGET = 200_000
 
+# Values that need yet more scans are set aside once they are at most this share of those scanned.
+_SET_ASIDE_SHARE = 0.05
+
 # Rises with the value in steps of about 0.8%; all doubles together make under 200,000 steps.
 _LOG_SCALE = "int(signum(value) * log1p(abs(value)) * 128)"
 
@@ -64,9 +67,8 @@ def _holding(buckets: list[_Bucket], rank: int) -> _Bucket:
     return buckets[bisect_right(buckets, rank, key=lambda bucket: bucket.below) - 1]
 
 
-def _subdivide(values: DataFrame, buckets: Sequence[_Bucket]) -> dict[_Bucket, list[_Bucket]]:
-    """Split each bucket into its single values if the budget allows, else into equal widths."""
-    parts = max(2, BUCKET_BUDGET // len(buckets))
+def _inside(values: DataFrame, buckets: Sequence[_Bucket]) -> DataFrame:
+    """The values that lie in the buckets, each with its ``bucket``'s position, ends and size."""
     ranges = small_table(
         values.sparkSession,
         ({"bucket": at, **bucket._asdict()} for at, bucket in enumerate(buckets)),
@@ -81,9 +83,15 @@ def _subdivide(values: DataFrame, buckets: Sequence[_Bucket]) -> dict[_Bucket, l
     )
     # There is at most one range per wanted rank.
     nearby = values.join(F.broadcast(ranges), ["series", "step"])
-    inside = nearby.where("value BETWEEN low AND high")
+    return nearby.where("value BETWEEN low AND high")
+
+
+def _subdivide(
+    values: DataFrame, buckets: Sequence[_Bucket], parts: int
+) -> dict[_Bucket, list[_Bucket]]:
+    """Split each bucket into its single values if ``parts`` allows, else into equal widths."""
     cell = f"if(rows <= {parts}, value, floor((value - low) / (high - low) * {parts}))"
-    finer = _histogram(inside, "bucket", cell, [bucket.below for bucket in buckets])
+    finer = _histogram(_inside(values, buckets), "bucket", cell, [b.below for b in buckets])
     return {bucket: finer[at] for at, bucket in enumerate(buckets)}
 
 
@@ -95,15 +103,21 @@ def exact_quantiles(values: DataFrame, shares: Sequence[float]) -> dict[int, lis
     values = values.where("value IS NOT NULL").selectExpr(
         "series", "value", f"{_LOG_SCALE} AS step"
     )
-    positions, holders = {}, {}
+    positions, holders, scanned = {}, {}, 0
     for series, buckets in _histogram(values, "series", "step").items():
         last = buckets[-1].below + buckets[-1].rows - 1
+        scanned += last + 1
         positions[series] = [last * Fraction(str(share)) for share in shares]
         for rank in {bound(at) for at in positions[series] for bound in (math.floor, math.ceil)}:
             holders[series, rank] = _holding(buckets, rank)
 
     while unsettled := {key: b for key, b in holders.items() if b.value_at(key[1]) is None}:
-        finer = _subdivide(values, sorted(set(unsettled.values())))
+        buckets = sorted(set(unsettled.values()))
+        parts, sizes = max(2, BUCKET_BUDGET // len(buckets)), [b.rows for b in buckets]
+        if max(sizes) > parts and sum(sizes) <= _SET_ASIDE_SHARE * scanned:
+            values = materialize(_inside(values, buckets).select(*values.columns))
+            scanned = sum(sizes)
+        finer = _subdivide(values, buckets, parts)
         holders |= {key: _holding(finer[bucket], key[1]) for key, bucket in unsettled.items()}
 
     def interpolate(series: int, position: Fraction) -> float:

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from riskwatch.models.boosting import BoostingSettings
 from riskwatch.models.training import fit_model
+from riskwatch.operators import selection
 from riskwatch.operators.encoding import learn_classes
 from riskwatch.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
@@ -32,3 +33,11 @@ def test_rows_are_coded_once_for_all_scans_of_a_fit(spark):
     assert 9 < model.trees[0][0].threshold <= 10
     assert 400 <= reads.value <= 2 * 400
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_finer_quantile_buckets_do_not_take_ever_more_scans_of_all_values(spark, monkeypatch):
+    monkeypatch.setattr(selection, "BUCKET_BUDGET", 5)
+    table = spark.range(20_000).selectExpr("0 AS series", "double(1e9 + id) AS value")
+    values, reads = counting_reads(table)
+    assert selection.exact_quantiles(values, [0.25]) == {0: [1e9 + 4999.75]}
+    assert reads.value <= 4 * 20_000
