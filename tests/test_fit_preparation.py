@@ -1,7 +1,9 @@
 """The work that a fit takes before its first tree."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from riskwatch.models.binning import Binning, to_blocks
 from riskwatch.models.boosting import BoostingSettings
 from riskwatch.models.training import fit_model
 from riskwatch.operators import selection
@@ -41,3 +43,26 @@ def test_finer_quantile_buckets_do_not_take_ever_more_scans_of_all_values(spark,
     values, reads = counting_reads(table)
     assert selection.exact_quantiles(values, [0.25]) == {0: [1e9 + 4999.75]}
     assert reads.value <= 4 * 20_000
+
+
+def test_blocks_are_dealt_evenly_without_shuffling_single_rows(spark, monkeypatch):
+    table = spark.range(0, 30_000, 1, 1).selectExpr(
+        "if(id % 7 = 0, NULL, id) AS x", "string(id % 2) AS kind", "int(id % 5 = 0) AS target"
+    )
+    shuffled, repartition = [], type(table).repartition
+
+    def counted(rows, *arguments):
+        shuffled.append(rows.count())
+        return repartition(rows, *arguments)
+
+    monkeypatch.setattr(type(table), "repartition", counted)
+    binning = Binning({"x": list(range(100, 30_000, 100)), "kind": ["0", "1"]}, frozenset(["kind"]))
+    blocks = to_blocks(table, binning, 4).collect()
+    found = [
+        tuple(row)
+        for bins, labels, keys, _ in blocks
+        for row in np.column_stack([keys.view(np.int32), bins["x"], bins["kind"], labels]).tolist()
+    ]
+    expected = table.selectExpr("hash(x, kind)", "nvl(x div 100 + 1, 0)", "int(kind) + 1", "target")
+    assert sorted(found) == sorted(map(tuple, expected.collect()))
+    assert all(7400 < len(labels) < 7600 for _, labels, _, _ in blocks) and sum(shuffled) < 100
